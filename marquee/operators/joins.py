@@ -1,0 +1,50 @@
+"""Equi-joins that stay balanced when one key holds a large share of rows.
+
+A sort-merge join sends every row of a key to one task, so a key that holds
+a third of the links would make one task do a third of the work.  The
+operators here find such hot keys with a partially aggregated count (a
+map-side combine, so the count itself never skews), join the hot rows
+against a broadcast of the matching parent rows, and join the rest with an
+ordinary shuffle join.  The broadcast side is bounded: at most
+``rows / hot_rows`` keys can be hot, and the parent side is unique by key.
+Adaptive execution's skew-join splitting is left on as a second guard.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot once it holds this many rows: well above what one task
+# should sort, far below a third of a large table.
+DEFAULT_HOT_ROWS = 1_000_000
+
+
+def hot_keys(df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Keys of ``df`` holding more than ``hot_rows`` rows (one column, ``key``)."""
+    return (df.where(F.col(key).isNotNull())
+              .groupBy(key).count()
+              .where(F.col("count") > F.lit(hot_rows))
+              .select(key))
+
+
+def join_unique_parent(child: DataFrame, parent: DataFrame, key: str,
+                       how: str = "left", hot_rows: int = DEFAULT_HOT_ROWS,
+                       parent_key: str | None = None) -> DataFrame:
+    """Join ``child`` to a ``parent`` that is unique on ``key``.
+
+    ``how`` is one of ``inner``, ``left``, ``left_semi`` or ``left_anti``;
+    the result has exactly the rows the plain join would give.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
+    if parent_key and parent_key != key:
+        parent = parent.withColumnRenamed(parent_key, key)
+    hot = F.broadcast(hot_keys(child, key, hot_rows))
+    flagged = child.join(hot.withColumn("_hot", F.lit(True)), key, "left")
+    child_hot = flagged.where(F.col("_hot").isNotNull()).drop("_hot")
+    child_cold = flagged.where(F.col("_hot").isNull()).drop("_hot")
+    parent_hot = parent.join(hot, key, "left_semi")
+    hot_part = child_hot.join(F.broadcast(parent_hot), key, how)
+    cold_part = child_cold.join(parent, key, how)
+    return hot_part.unionByName(cold_part)
