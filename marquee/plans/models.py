@@ -210,3 +210,52 @@ FROM films f
 LEFT JOIN casts c ON f.film_id = c.film_id
 ORDER BY f.film_id
 """
+
+# Reference SQL (DuckDB dialect) for the other models of this module.
+FILMS_VIEW_SQL = "SELECT film_id, title, release_date, price, rating, user_rating FROM films"
+ACTORS_VIEW_SQL = "SELECT actor_id, actor_name FROM actors"
+FILM_ACTORS_VIEW_SQL = "SELECT film_id, actor_id FROM film_actors"
+ORDER_BY_KEY_SQL = FILMS_VIEW_SQL + " ORDER BY film_id NULLS LAST"
+SPECIFIC_MOVIE_SQL = FILMS_VIEW_SQL + " WHERE title = 'Lanterns Over Halden'"
+
+JOIN_FILM_LINKS_SQL = """
+SELECT f.film_id, f.title, fa.actor_id
+FROM films f LEFT JOIN film_actors fa ON f.film_id = fa.film_id
+"""
+
+JOIN_LINK_ACTORS_SQL = """
+SELECT fa.film_id, fa.actor_id, a.actor_name
+FROM film_actors fa LEFT JOIN actors a ON fa.actor_id = a.actor_id
+"""
+
+CAST_STRING_AGG_SQL = """
+SELECT f.film_id, f.title,
+       (SELECT string_agg(a.actor_name, ', ' ORDER BY a.actor_id)
+        FROM film_actors fa JOIN actors a ON fa.actor_id = a.actor_id
+        WHERE fa.film_id = f.film_id) AS actors
+FROM films f
+"""
+
+JOIN_BACK_CAST_SQL = """
+SELECT film_id, rating_category, actors FROM (""" + FILM_RATINGS_SQL + ")"
+
+ACTOR_COUNT_SQL = """
+SELECT f.film_id, count(fa.actor_id) AS actor_count
+FROM films f LEFT JOIN film_actors fa ON f.film_id = fa.film_id
+GROUP BY f.film_id
+"""
+
+FILM_RATING_STATS_SQL = """
+SELECT f.film_id, count(fa.actor_id) AS actor_count,
+       CAST(any_value(f.user_rating) AS DOUBLE) AS average_rating
+FROM films f LEFT JOIN film_actors fa ON f.film_id = fa.film_id
+GROUP BY f.film_id
+"""
+
+FILMS_WITHOUT_CAST_SQL = """
+SELECT f.film_id, f.title,
+       (SELECT count(*) FROM film_actors fa WHERE fa.film_id = f.film_id) AS links
+FROM films f
+WHERE NOT EXISTS (SELECT 1 FROM film_actors fa JOIN actors a ON fa.actor_id = a.actor_id
+                  WHERE fa.film_id = f.film_id)
+"""
