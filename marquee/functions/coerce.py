@@ -24,7 +24,7 @@ def parse_iso_date(text: Column | str) -> Column:
     forms such as ``2020`` or ``2020-1-5``; the pattern rules those out.
     """
     t = _col(text)
-    parsed = F.try_to_date(t, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(t, "yyyy-MM-dd")
     ok = t.rlike(ISO_DATE_PATTERN) & parsed.isNotNull() & (F.year(parsed) >= 1)
     return F.when(ok, parsed)
 
