@@ -63,17 +63,25 @@ def table_exists(spark: SparkSession, database: str, table: str) -> bool:
     return spark.catalog.tableExists(f"{database}.{table}")
 
 
-def insert(df: DataFrame, table: str, overwrite: bool = False) -> None:
+def insert(df: DataFrame, table: str, overwrite: bool = False,
+           only_present_partitions: bool = True) -> None:
     """Insert into a catalog table, matching columns by name first.
 
     ``insertInto`` is positional, so the frame is reordered to the table's
-    columns.  Partitioned tables overwrite only the partitions present.
+    columns.  An overwrite of a partitioned table replaces only the
+    partitions present in the frame unless ``only_present_partitions`` is
+    false, in which case the whole table is replaced.
     """
     spark = df.sparkSession
     columns = spark.table(table).columns
     ordered = df.select(*[f"`{c}`" for c in columns])
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    ordered.write.insertInto(table, overwrite=overwrite)
+    mode = "dynamic" if only_present_partitions else "static"
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        ordered.write.insertInto(table, overwrite=overwrite)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
 def table_for_spec(spark: SparkSession, database: str, location_root: str,
