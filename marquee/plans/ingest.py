@@ -76,8 +76,13 @@ def ingest_log_name(route: Route) -> str:
 class Ingestor:
     """Runs ingest loads of the three routes against one destination."""
 
-    def __init__(self, dest: Destination, hot_rows: int = DEFAULT_HOT_ROWS):
+    def __init__(self, dest: Destination, hot_rows: int = DEFAULT_HOT_ROWS,
+                 apply: bool = True):
+        """With ``apply=False`` loads are judged and logged but targets are
+        left unchanged; link keys then also count the pairs accepted by
+        earlier loads of the log."""
         self.dest = dest
+        self.apply = apply
         self.spark = dest.spark
         self.hot_rows = hot_rows
         checkpoint_root(self.spark)
@@ -87,18 +92,28 @@ class Ingestor:
 
     # -- steps -------------------------------------------------------------
 
-    def _judge(self, route: Route, fresh: DataFrame) -> DataFrame:
+    def _judge(self, route: Route, fresh: DataFrame, load_id: str) -> DataFrame:
         if route is FILM_ROUTE:
             return RQ.judge_films(fresh)
         if route is ACTOR_ROUTE:
             return RQ.judge_actors(fresh)
+        pairs = self.dest.table("film_actors").select("film_id", "actor_id")
+        if not self.apply:
+            earlier = (self.dest.table(ingest_log_name(route))
+                       .where((F.col("load_id") != F.lit(load_id)) &
+                              (F.col("outcome") == F.lit(RQ.ACCEPTED)))
+                       .select("film_id", "actor_id"))
+            pairs = pairs.unionByName(earlier)
         return RQ.judge_links(fresh, self.dest.table("films"), self.dest.table("actors"),
-                              self.dest.table("film_actors"), self.hot_rows)
+                              pairs, self.hot_rows)
 
     def _with_ids(self, route: Route, judged: DataFrame) -> DataFrame:
         if route.id_column is None:
             return judged
         base = max_key(self.dest.table(route.target), route.id_column)
+        if not self.apply:
+            logged = self.dest.table(ingest_log_name(route)).where(F.col("load_id") != F.lit(self._load))
+            base = max(base, max_key(logged, route.id_column))
         accepted = judged.where(F.col("outcome") == F.lit(RQ.ACCEPTED))
         rejected = judged.where(F.col("outcome") != F.lit(RQ.ACCEPTED))
         numbered = assign_dense_ids(accepted, "request_id", base, route.id_column)
@@ -109,10 +124,11 @@ class Ingestor:
         marker = f"judged:{route.name}:{load_id}"
         if self.dest.has_marker(marker):
             return
+        self._load = load_id
         log_table = ingest_log_name(route)
         earlier = self.dest.table(log_table).where(F.col("load_id") != F.lit(load_id)).select("request_id")
         fresh = RQ.distinct_requests(log).join(earlier, "request_id", "left_anti")
-        judged = self._with_ids(route, self._judge(route, fresh))
+        judged = self._with_ids(route, self._judge(route, fresh, load_id))
         outcomes = judged.withColumn("load_id", F.lit(load_id))
         self.dest.insert(outcomes, log_table, overwrite=True)
         stored = self.dest.table(log_table).where(F.col("load_id") == F.lit(load_id))
@@ -138,11 +154,18 @@ class Ingestor:
         self.dest.insert(new_rows, route.target)
         self.dest.write_marker(marker)
 
+    def judge_load_by_name(self, route_name: str, log: DataFrame, load_id: str) -> None:
+        self.judge_load(ROUTES[route_name], log, load_id)
+
+    def apply_load_by_name(self, route_name: str, load_id: str) -> None:
+        self.apply_load(ROUTES[route_name], load_id)
+
     def run(self, route_name: str, log: DataFrame, load_id: str) -> DataFrame:
         """Judge and apply one load; returns its stored outcomes."""
         route = ROUTES[route_name]
         self.judge_load(route, log, load_id)
-        self.apply_load(route, load_id)
+        if self.apply:
+            self.apply_load(route, load_id)
         return self.outcomes(route_name, load_id)
 
     def outcomes(self, route_name: str, load_id: str | None = None) -> DataFrame:
