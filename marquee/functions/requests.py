@@ -59,43 +59,66 @@ def first_missing(required: list[str]) -> Column:
     return F.try_element_at(F.array_except(wanted, F.col(KEYS_COL)), F.lit(1))
 
 
+def with_fields(df: DataFrame, keys: list[str], payload: str = "payload") -> DataFrame:
+    """Add, once per key, the value, its kind and its string form.
+
+    Derived checks then read these columns instead of re-extracting the
+    value from the variant for every rule that looks at it.
+    """
+    cols = {}
+    for key in keys:
+        value = F.expr(f"variant_get({VARIANT_COL}, '$.{key}')")
+        cols[f"_{key}_v"] = value
+    df = df.withColumns(cols)
+    extra = {}
+    for key in keys:
+        v = F.col(f"_{key}_v")
+        extra[f"_{key}_kind"] = F.schema_of_variant(v)
+        extra[f"_{key}_str"] = F.try_variant_get(v, "$", "string")
+        extra[f"_{key}_present"] = F.array_contains(F.col(KEYS_COL), F.lit(key))
+        extra[f"_{key}_null"] = F.is_variant_null(v)
+    return df.withColumns(extra)
+
+
 class JsonField:
-    """Typed views of one top-level key of a parsed body."""
+    """Typed views of one top-level key of a body prepared by :func:`with_fields`."""
 
     def __init__(self, key: str, payload: str = "payload"):
         self.key = key
         self.payload = payload
-        self.value = F.expr(f"variant_get({VARIANT_COL}, '$.{key}')")
+        self.value = F.col(f"_{key}_v")
+        self._kind = F.col(f"_{key}_kind")
+        self._str = F.col(f"_{key}_str")
 
     @property
     def present(self) -> Column:
-        return F.array_contains(F.col(KEYS_COL), F.lit(self.key))
+        return F.col(f"_{self.key}_present")
 
     @property
     def kind(self) -> Column:
-        return F.schema_of_variant(self.value)
+        return self._kind
 
     @property
     def is_null(self) -> Column:
         """Present with JSON null."""
-        return self.present & F.is_variant_null(self.value)
+        return self.present & F.col(f"_{self.key}_null")
 
     @property
     def is_string(self) -> Column:
-        return self.kind == F.lit("STRING")
+        return self._kind == F.lit("STRING")
 
     @property
     def is_number(self) -> Column:
-        return self.kind.rlike(_NUMBER_KIND)
+        return self._kind.rlike(_NUMBER_KIND)
 
     @property
     def is_boolean(self) -> Column:
-        return self.kind == F.lit("BOOLEAN")
+        return self._kind == F.lit("BOOLEAN")
 
     @property
     def string_value(self) -> Column:
         """The value when it is a JSON string, with escapes resolved."""
-        return F.when(self.is_string, F.try_variant_get(self.value, "$", "string"))
+        return F.when(self.is_string, self._str)
 
     @property
     def raw_number(self) -> Column:
@@ -103,37 +126,37 @@ class JsonField:
         key = re.escape(self.key)
         pattern = r'[{,]\s*"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
         raw = F.regexp_extract(F.col(self.payload), pattern, 1)
-        same = raw.try_cast("double") == F.try_variant_get(self.value, "$", "double")
-        return F.when(self.is_number,
-                      F.when((raw != F.lit("")) & same, raw)
-                       .otherwise(F.try_variant_get(self.value, "$", "string")))
+        same = raw.try_cast("double") == self._str.try_cast("double")
+        return F.when(self.is_number, F.when((raw != F.lit("")) & same, raw).otherwise(self._str))
 
     @property
     def text(self) -> Column:
         """The value as text: strings unquoted, numbers as written, other
         values as their JSON text; NULL when absent or JSON null."""
-        return (F.when(self.is_string, self.string_value)
+        return (F.when(self.is_string, self._str)
                  .when(self.is_number, self.raw_number)
-                 .when(self.is_boolean, F.try_variant_get(self.value, "$", "string"))
-                 .when(self.present & ~F.is_variant_null(self.value),
-                       F.to_json(self.value)))
+                 .when(self.is_boolean, self._str)
+                 .when(self.present & ~F.col(f"_{self.key}_null"), F.to_json(self.value)))
 
     def decimal(self, precision: int, scale: int) -> Column:
         """A number or plain numeric string, rounded half away from zero;
         NULL when it is neither or overflows."""
-        number = F.when(self.is_number,
-                        coerce_decimal(F.try_variant_get(self.value, "$", "string"),
-                                       precision, scale))
-        text = F.when(self.is_string & self.string_value.rlike(PLAIN_DECIMAL_PATTERN),
-                      coerce_decimal(self.string_value, precision, scale))
+        number = F.when(self.is_number, coerce_decimal(self._str, precision, scale))
+        text = F.when(self.is_string & self._str.rlike(PLAIN_DECIMAL_PATTERN),
+                      coerce_decimal(self._str, precision, scale))
         return F.coalesce(number, text)
 
     @property
     def whole_number(self) -> Column:
         """A whole number, or the text of one, that fits in BIGINT; else NULL."""
-        as_decimal = F.try_variant_get(self.value, "$", "string").try_cast("decimal(38,10)")
+        as_decimal = self._str.try_cast("decimal(38,10)")
         number = F.when(self.is_number & (as_decimal == F.floor(as_decimal)),
                         as_decimal.try_cast("bigint"))
-        text = F.when(self.is_string & self.string_value.rlike(WHOLE_NUMBER_PATTERN),
-                      self.string_value.try_cast("bigint"))
+        text = F.when(self.is_string & self._str.rlike(WHOLE_NUMBER_PATTERN),
+                      self._str.try_cast("bigint"))
         return F.coalesce(number, text)
+
+
+def field_columns(keys: list[str]) -> list[str]:
+    """The helper columns :func:`with_fields` adds for ``keys``."""
+    return [f"_{k}_{s}" for k in keys for s in ("v", "kind", "str", "present", "null")]

@@ -16,18 +16,25 @@ from marquee.operators.joins import DEFAULT_HOT_ROWS, join_unique_parent
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
-def assign_dense_ids(df: DataFrame, order_by: str, start: int, alias: str) -> DataFrame:
+def assign_dense_ids(df: DataFrame, order_by: str | list[str], start: int, alias: str,
+                     only: Column | None = None) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ascending ``order_by`` order.
 
-    ``order_by`` must be unique.  The rows are range-partitioned and sorted
+    ``order_by`` (one column or several) must be unique.  With ``only``, just
+    the rows where it holds are numbered (densely, in the same order) and
+    the others get NULL; the frame is still read once.  The rows are range-partitioned and sorted
     within each partition; a row's id is the number of rows in earlier
     partitions plus its position in its own.  The partitioned, sorted frame
     is checkpointed so that its layout is fixed while the per-partition
     counts are taken, and the counts (one row per partition) are joined back
     by broadcast.  No step moves all rows into one task.
     """
-    ranged = (df.repartitionByRange(F.col(order_by))
-                .sortWithinPartitions(F.col(order_by))
+    keys = [order_by] if isinstance(order_by, str) else list(order_by)
+    if only is not None:
+        df = df.withColumn("_skip", ~F.coalesce(only, F.lit(False)))
+        keys = ["_skip"] + keys
+    ranged = (df.repartitionByRange(*[F.col(k) for k in keys])
+                .sortWithinPartitions(*[F.col(k) for k in keys])
                 .withColumn("_mono", F.monotonically_increasing_id()))
     tagged = ranged.select("*",
                            F.shiftright("_mono", _POS_BITS).alias("_part"),
@@ -39,9 +46,12 @@ def assign_dense_ids(df: DataFrame, order_by: str, start: int, alias: str) -> Da
         "_part",
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
-    return (tagged.join(F.broadcast(offsets), "_part")
-                  .withColumn(alias, (F.lit(start) + F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
-                  .drop("_part", "_pos", "_offset"))
+    numbered = (tagged.join(F.broadcast(offsets), "_part")
+                      .withColumn(alias, (F.lit(start) + F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
+                      .drop("_part", "_pos", "_offset"))
+    if only is not None:
+        numbered = numbered.withColumn(alias, F.when(~F.col("_skip"), F.col(alias))).drop("_skip")
+    return numbered
 
 
 def max_key(df: DataFrame, column: str) -> int:

@@ -114,10 +114,8 @@ class Ingestor:
         if not self.apply:
             logged = self.dest.table(ingest_log_name(route)).where(F.col("load_id") != F.lit(self._load))
             base = max(base, max_key(logged, route.id_column))
-        accepted = judged.where(F.col("outcome") == F.lit(RQ.ACCEPTED))
-        rejected = judged.where(F.col("outcome") != F.lit(RQ.ACCEPTED))
-        numbered = assign_dense_ids(accepted, "request_id", base, route.id_column)
-        return numbered.unionByName(rejected.withColumn(route.id_column, F.lit(None).cast("bigint")))
+        return assign_dense_ids(judged, "request_id", base, route.id_column,
+                                only=F.col("outcome") == F.lit(RQ.ACCEPTED))
 
     def judge_load(self, route: Route, log: DataFrame, load_id: str) -> None:
         """Steps 1-2: judge the requests not judged before and store outcomes."""
@@ -127,13 +125,13 @@ class Ingestor:
         self._load = load_id
         log_table = ingest_log_name(route)
         earlier = self.dest.table(log_table).where(F.col("load_id") != F.lit(load_id)).select("request_id")
-        fresh = RQ.distinct_requests(log).join(earlier, "request_id", "left_anti")
+        fresh = log.select("request_id", "received_at", "payload").join(earlier, "request_id", "left_anti")
         judged = self._with_ids(route, self._judge(route, fresh, load_id))
         outcomes = judged.withColumn("load_id", F.lit(load_id))
         self.dest.insert(outcomes, log_table, overwrite=True)
         stored = self.dest.table(log_table).where(F.col("load_id") == F.lit(load_id))
         quarantine = (stored.where(F.col("outcome") != F.lit(RQ.ACCEPTED))
-                            .join(fresh.select("request_id", "payload"), "request_id")
+                            .join(RQ.distinct_requests(fresh).select("request_id", "payload"), "request_id")
                             .select("request_id", "received_at", "payload",
                                     F.col("outcome").alias("reason"),
                                     F.lit(route.name).alias("route"), "load_id"))

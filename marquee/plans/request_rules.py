@@ -7,21 +7,32 @@ checks, key assignment and key constraints -- over the request logs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.coerce import fit_varchar, parse_iso_date, varchar_overflow
-from marquee.functions.requests import KEYS_COL, JsonField, body_status, first_missing, with_parsed_body
+from marquee.functions.requests import (
+    KEYS_COL, JsonField, body_status, first_missing, with_fields, with_parsed_body,
+)
 from marquee.operators.constraints import assign_dense_ids, flag_missing_parent, flag_repeated_keys, max_key
 from marquee.operators.joins import DEFAULT_HOT_ROWS
-from marquee.plans.requests import FILM_FIELDS, TITLE_LIMIT, distinct_requests
+from marquee.plans.requests import FILM_FIELDS, TITLE_LIMIT
 from marquee.session import checkpoint_root
 from marquee.sources.tables import read_table
 
 
-def _parsed(log: DataFrame) -> DataFrame:
-    p = with_parsed_body(distinct_requests(log))
-    return p.withColumn("_status", body_status())
+def _rule(log: DataFrame, keys: list[str], keep: Column | None, *columns: Column) -> DataFrame:
+    """Parse each body once, keep the rows ``keep`` selects, one per request_id.
+
+    The parsed columns are projected before the de-duplication, so the
+    filter sits above an aggregate and is not pushed down into (and
+    repeated inside) the JSON parsing.
+    """
+    p = with_fields(with_parsed_body(log.select("request_id", "received_at", "payload")), keys)
+    p = p.withColumn("_status", body_status())
+    keep = F.lit(True) if keep is None else keep
+    out = p.select("request_id", keep.alias("_keep"), *columns).dropDuplicates(["request_id"])
+    return out.where(F.col("_keep")).drop("_keep")
 
 
 def _is_object():
@@ -31,71 +42,62 @@ def _is_object():
 
 def request_parse(log: DataFrame) -> DataFrame:
     """Status of each body and its five film fields as text."""
-    p = _parsed(log)
     ok = F.col("_status") == F.lit("ok")
-    return p.select("request_id", F.col("_status").alias("status"),
-                    *[F.when(ok, JsonField(k).text).alias(k) for k in FILM_FIELDS])
+    return _rule(log, FILM_FIELDS, None, F.col("_status").alias("status"),
+                 *[F.when(ok, JsonField(k).text).alias(k) for k in FILM_FIELDS])
 
 
 def required_fields(log: DataFrame) -> DataFrame:
     """The first required film key each non-empty object lacks (NULL if none)."""
-    p = _parsed(log)
-    return (p.where(F.col("_status") == F.lit("ok"))
-             .select("request_id", first_missing(FILM_FIELDS).alias("missing")))
+    return _rule(log, [], F.col("_status") == F.lit("ok"), first_missing(FILM_FIELDS).alias("missing"))
 
 
 def parse_release_dates(log: DataFrame) -> DataFrame:
-    p = _parsed(log)
     date = JsonField("release_date")
-    return (p.where(_is_object() & date.is_string)
-             .select("request_id", date.string_value.alias("raw_date"),
-                     parse_iso_date(date.string_value).alias("parsed_date")))
+    return _rule(log, ["release_date"], _is_object() & date.is_string,
+                 date.string_value.alias("raw_date"),
+                 parse_iso_date(date.string_value).alias("parsed_date"))
 
 
 def coerce_prices(log: DataFrame) -> DataFrame:
-    p = _parsed(log)
     price = JsonField("price")
     value = price.decimal(5, 2)
-    return (p.where(_is_object() & price.present & ~price.is_null)
-             .select("request_id", value.alias("price"), value.isNotNull().alias("ok")))
+    return _rule(log, ["price"], _is_object() & price.present & ~price.is_null,
+                 value.alias("price"), value.isNotNull().alias("ok"))
 
 
 def enforce_title_length(log: DataFrame) -> DataFrame:
-    p = _parsed(log)
     title = JsonField("title")
     text = title.string_value
-    return (p.where(_is_object() & title.is_string)
-             .select("request_id", fit_varchar(text, TITLE_LIMIT).alias("stored_title"),
-                     varchar_overflow(text, TITLE_LIMIT).alias("rejected")))
+    return _rule(log, ["title"], _is_object() & title.is_string,
+                 fit_varchar(text, TITLE_LIMIT).alias("stored_title"),
+                 varchar_overflow(text, TITLE_LIMIT).alias("rejected"))
 
 
 def enforce_title_not_null(log: DataFrame) -> DataFrame:
-    p = _parsed(log)
     title = JsonField("title")
-    return (p.where((F.col("_status") == F.lit("ok")) & title.present)
-             .select("request_id", title.is_null.alias("rejected")))
+    return _rule(log, ["title"], (F.col("_status") == F.lit("ok")) & title.present,
+                 title.is_null.alias("rejected"))
 
 
 def enforce_score_check(log: DataFrame) -> DataFrame:
-    p = _parsed(log)
     score = JsonField("user_rating")
     value = score.decimal(2, 1)
     considered = _is_object() & score.present & (score.is_null | value.isNotNull())
-    return (p.where(considered)
-             .select("request_id", value.alias("user_rating"),
-                     F.coalesce(value.between(1, 5), F.lit(True)).alias("passes")))
+    return _rule(log, ["user_rating"], considered, value.alias("user_rating"),
+                 F.coalesce(value.between(1, 5), F.lit(True)).alias("passes"))
 
 
 def _link_ids(log: DataFrame, allow_null: bool) -> DataFrame:
-    p = _parsed(log)
     film, actor = JsonField("film_id"), JsonField("actor_id")
     if allow_null:
         usable = lambda f: f.present & (f.is_null | f.whole_number.isNotNull())
     else:
         usable = lambda f: f.whole_number.isNotNull()
-    return (p.where(_is_object() & usable(film) & usable(actor))
-             .select("request_id", film.whole_number.alias("film_id"),
-                     actor.whole_number.alias("actor_id")))
+    # The key checks read these rows more than once: parse them once.
+    return _rule(log, ["film_id", "actor_id"], _is_object() & usable(film) & usable(actor),
+                 film.whole_number.alias("film_id"),
+                 actor.whole_number.alias("actor_id")).checkpoint(eager=True)
 
 
 def enforce_link_primary_key(log: DataFrame, film_actors: DataFrame) -> DataFrame:

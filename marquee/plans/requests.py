@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.coerce import fit_varchar, parse_iso_date, varchar_overflow
 from marquee.functions.requests import (
-    KEYS_COL, VARIANT_COL, JsonField, body_status, first_missing, with_parsed_body,
+    KEYS_COL, VARIANT_COL, JsonField, body_status, first_missing, with_fields, with_parsed_body,
 )
 from marquee.operators.constraints import check_violation, first_of_key, flag_missing_parent
 from marquee.operators.joins import DEFAULT_HOT_ROWS
@@ -32,7 +32,10 @@ ACTOR_NAME_LIMIT = 255
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
-    """One row per request_id; redeliveries are copies, so any copy will do."""
+    """One row per request_id; redeliveries are copies, so any copy will do.
+
+    The judges parse first and de-duplicate the parsed fields; this is for
+    callers that need the raw bodies once each."""
     return log.select("request_id", "received_at", "payload").dropDuplicates(["request_id"])
 
 
@@ -52,11 +55,15 @@ def _cleanup(df: DataFrame) -> DataFrame:
 # -- films ---------------------------------------------------------------
 
 def film_fields(requests: DataFrame) -> DataFrame:
-    """Parsed, coerced film fields and every rule's verdict, per request."""
-    p = with_parsed_body(requests)
+    """Parsed, coerced film fields, one row per request_id.
+
+    Bodies are parsed before the de-duplication, so the shuffle moves the
+    narrow parsed fields rather than raw bodies.
+    """
+    p = with_fields(with_parsed_body(requests), FILM_FIELDS)
     title, date, price, rating, score = (JsonField(k) for k in FILM_FIELDS)
     return p.select(
-        "request_id", "received_at", "payload",
+        "request_id", "received_at",
         body_status().alias("status"),
         first_missing(FILM_FIELDS).alias("missing"),
         title.present.alias("_title_present"),
@@ -71,9 +78,7 @@ def film_fields(requests: DataFrame) -> DataFrame:
         score.text.alias("user_rating_text"),
         score.decimal(2, 1).alias("user_rating"),
         (score.present & ~score.is_null).alias("_score_sent"),
-        score.present.alias("_score_present"),
-        F.col(KEYS_COL).alias("_keys"),
-    )
+    ).dropDuplicates(["request_id"])
 
 
 def judge_films(requests: DataFrame) -> DataFrame:
@@ -84,7 +89,7 @@ def judge_films(requests: DataFrame) -> DataFrame:
     column in order title, price, rating, user_rating: too_long or
     bad_number; then not_null (title) and check (score within 1-5).
     """
-    f = film_fields(distinct_requests(requests))
+    f = film_fields(requests)
     ok = F.col("status") == F.lit("ok")
     outcome = (F.when(~ok, F.col("status"))
                 .otherwise(_first(
@@ -100,7 +105,7 @@ def judge_films(requests: DataFrame) -> DataFrame:
     accepted = outcome == F.lit(ACCEPTED)
     keep = lambda c: F.when(accepted, c)
     return f.select(
-        "request_id", "received_at", "payload", outcome.alias("outcome"),
+        "request_id", "received_at", outcome.alias("outcome"),
         keep(fit_varchar("title_text", TITLE_LIMIT)).alias("title"),
         keep(F.col("release_date")).alias("release_date"),
         keep(F.col("price")).alias("price"),
@@ -115,7 +120,7 @@ def judge_actors(requests: DataFrame) -> DataFrame:
     """Outcome and stored name of each add-actor request: malformed_json,
     empty_body, missing_field, too_long, not_null, else accepted.  A number
     or boolean name is stored as its JSON text; blank names are accepted."""
-    p = with_parsed_body(distinct_requests(requests))
+    p = with_fields(with_parsed_body(requests), ACTOR_FIELDS)
     name = JsonField("actor_name")
     text = name.text
     ok = body_status() == F.lit("ok")
@@ -125,27 +130,27 @@ def judge_actors(requests: DataFrame) -> DataFrame:
                     (F.coalesce(varchar_overflow(text, ACTOR_NAME_LIMIT), F.lit(False)), "too_long"),
                     (name.is_null, "not_null"),
                 )))
-    out = p.select("request_id", "received_at", "payload", outcome.alias("outcome"),
-                   fit_varchar(text, ACTOR_NAME_LIMIT).alias("_name"))
-    return out.select("request_id", "received_at", "payload", "outcome",
+    out = p.select("request_id", "received_at", outcome.alias("outcome"),
+                   fit_varchar(text, ACTOR_NAME_LIMIT).alias("_name")).dropDuplicates(["request_id"])
+    return out.select("request_id", "received_at", "outcome",
                       F.when(F.col("outcome") == ACCEPTED, F.col("_name")).alias("actor_name"))
 
 
 # -- links ---------------------------------------------------------------
 
 def link_fields(requests: DataFrame) -> DataFrame:
-    p = with_parsed_body(requests)
+    p = with_fields(with_parsed_body(requests), LINK_FIELDS)
     film, actor = JsonField("film_id"), JsonField("actor_id")
     bad = lambda fld: fld.present & ~fld.is_null & fld.whole_number.isNull()
     return _cleanup(p.select(
-        "request_id", "received_at", "payload", VARIANT_COL, KEYS_COL,
+        "request_id", "received_at", VARIANT_COL, KEYS_COL,
         body_status().alias("status"),
         first_missing(LINK_FIELDS).alias("missing"),
         (bad(film) | bad(actor)).alias("_bad_number"),
         (film.is_null | actor.is_null).alias("_null_id"),
         film.whole_number.alias("film_id"),
         actor.whole_number.alias("actor_id"),
-    ))
+    )).dropDuplicates(["request_id"])
 
 
 def judge_links(requests: DataFrame, films: DataFrame, actors: DataFrame,
@@ -159,14 +164,18 @@ def judge_links(requests: DataFrame, films: DataFrame, actors: DataFrame,
     of a pair that passes every earlier rule is the one that may be
     accepted; later ones, or any when the pair is stored, are primary_key.
     """
-    f = link_fields(distinct_requests(requests))
+    f = link_fields(requests)
     pre = (F.when(F.col("status") != F.lit("ok"), F.col("status"))
             .when(F.col("missing").isNotNull(), F.lit("missing_field"))
             .when(F.col("_bad_number"), F.lit("bad_number"))
             .when(F.col("_null_id"), F.lit("not_null")))
-    staged = f.withColumn("_pre", pre)
+    # Parse once: the key checks below read the narrow parsed rows several
+    # times, so they are checkpointed rather than re-parsed.
+    staged = f.select("request_id", "received_at", pre.alias("_pre"),
+                      "film_id", "actor_id").checkpoint(eager=True)
     checked = flag_missing_parent(staged, "film_id", films, "film_id", "_no_film", hot_rows)
     checked = flag_missing_parent(checked, "actor_id", actors, "actor_id", "_no_actor", hot_rows)
+    checked = checked.checkpoint(eager=True)
     fk_failed = F.col("_no_film") | F.col("_no_actor")
     candidates = checked.where(F.col("_pre").isNull() & ~fk_failed)
     winners = first_of_key(candidates, ["film_id", "actor_id"], "request_id", film_actors)
@@ -176,6 +185,6 @@ def judge_links(requests: DataFrame, films: DataFrame, actors: DataFrame,
                 .when(F.col("_first").isNull() | F.col("_stored"), F.lit("primary_key"))
                 .otherwise(F.lit(ACCEPTED)))
     accepted = outcome == F.lit(ACCEPTED)
-    return judged.select("request_id", "received_at", "payload", outcome.alias("outcome"),
+    return judged.select("request_id", "received_at", outcome.alias("outcome"),
                          F.when(accepted, F.col("film_id")).alias("film_id"),
                          F.when(accepted, F.col("actor_id")).alias("actor_id"))
