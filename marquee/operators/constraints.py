@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import DEFAULT_HOT_ROWS, join_unique_parent
+from marquee.session import materialize
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
@@ -25,21 +26,27 @@ def assign_dense_ids(df: DataFrame, order_by: str | list[str], start: int, alias
     the others get NULL; the frame is still read once.  The rows are range-partitioned and sorted
     within each partition; a row's id is the number of rows in earlier
     partitions plus its position in its own.  The partitioned, sorted frame
-    is checkpointed so that its layout is fixed while the per-partition
+    is written out (a lineage cut) so that its layout is fixed while the per-partition
     counts are taken, and the counts (one row per partition) are joined back
     by broadcast.  No step moves all rows into one task.
+
+    The input is written out first, so it is computed once although the
+    range sampling and the partitioning both read it.
     """
     keys = [order_by] if isinstance(order_by, str) else list(order_by)
     if only is not None:
         df = df.withColumn("_skip", ~F.coalesce(only, F.lit(False)))
         keys = ["_skip"] + keys
+    # Sampling for the range bounds and the partitioning itself must see the
+    # same rows in the same order, so the input is fixed first.
+    df = materialize(df, "ids-input")
     ranged = (df.repartitionByRange(*[F.col(k) for k in keys])
                 .sortWithinPartitions(*[F.col(k) for k in keys])
                 .withColumn("_mono", F.monotonically_increasing_id()))
     tagged = ranged.select("*",
                            F.shiftright("_mono", _POS_BITS).alias("_part"),
                            F.col("_mono").bitwiseAND((1 << _POS_BITS) - 1).alias("_pos"))
-    tagged = tagged.drop("_mono").checkpoint(eager=True)
+    tagged = materialize(tagged.drop("_mono"), "ids-ranked")
     # One row per partition: ordering the counts in a single window is cheap.
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

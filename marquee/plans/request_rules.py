@@ -17,7 +17,7 @@ from marquee.functions.requests import (
 from marquee.operators.constraints import assign_dense_ids, flag_missing_parent, flag_repeated_keys, max_key
 from marquee.operators.joins import DEFAULT_HOT_ROWS
 from marquee.plans.requests import FILM_FIELDS, TITLE_LIMIT
-from marquee.session import checkpoint_root
+from marquee.session import checkpoint_root, materialize
 from marquee.sources.tables import read_table
 
 
@@ -95,9 +95,9 @@ def _link_ids(log: DataFrame, allow_null: bool) -> DataFrame:
     else:
         usable = lambda f: f.whole_number.isNotNull()
     # The key checks read these rows more than once: parse them once.
-    return _rule(log, ["film_id", "actor_id"], _is_object() & usable(film) & usable(actor),
-                 film.whole_number.alias("film_id"),
-                 actor.whole_number.alias("actor_id")).checkpoint(eager=True)
+    return materialize(_rule(log, ["film_id", "actor_id"], _is_object() & usable(film) & usable(actor),
+                             film.whole_number.alias("film_id"),
+                             actor.whole_number.alias("actor_id")), "link-ids")
 
 
 def enforce_link_primary_key(log: DataFrame, film_actors: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from marquee.functions.requests import (
 )
 from marquee.operators.constraints import check_violation, first_of_key, flag_missing_parent
 from marquee.operators.joins import DEFAULT_HOT_ROWS
+from marquee.session import materialize
 
 ACCEPTED = "accepted"
 
@@ -170,12 +171,12 @@ def judge_links(requests: DataFrame, films: DataFrame, actors: DataFrame,
             .when(F.col("_bad_number"), F.lit("bad_number"))
             .when(F.col("_null_id"), F.lit("not_null")))
     # Parse once: the key checks below read the narrow parsed rows several
-    # times, so they are checkpointed rather than re-parsed.
-    staged = f.select("request_id", "received_at", pre.alias("_pre"),
-                      "film_id", "actor_id").checkpoint(eager=True)
+    # times, so they are written out once rather than re-parsed.
+    staged = materialize(f.select("request_id", "received_at", pre.alias("_pre"),
+                                  "film_id", "actor_id"), "links-parsed")
     checked = flag_missing_parent(staged, "film_id", films, "film_id", "_no_film", hot_rows)
     checked = flag_missing_parent(checked, "actor_id", actors, "actor_id", "_no_actor", hot_rows)
-    checked = checked.checkpoint(eager=True)
+    checked = materialize(checked, "links-checked")
     fk_failed = F.col("_no_film") | F.col("_no_actor")
     candidates = checked.where(F.col("_pre").isNull() & ~fk_failed)
     winners = first_of_key(candidates, ["film_id", "actor_id"], "request_id", film_actors)

@@ -79,3 +79,19 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but in one job: an RDD
+    checkpoint computes its input a second time to save it unless it is
+    cached, whereas this write computes it once.  The files sit beside
+    Spark's own checkpoints, on storage every executor reaches, so a lost
+    executor costs nothing that must be recomputed from the start.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    path = f"{root}/marquee-stages/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -74,18 +74,21 @@ class Destination:
         return self.table(table).count()
 
     # -- markers ---------------------------------------------------------
+    #
+    # A marker is an empty file under ``<location>/_markers``; checking one
+    # is a file-system lookup on the driver, not a Spark job.
 
-    MARKERS = "load_markers"
-    _MARKER_SCHEMA = T.StructType([T.StructField("marker", T.StringType()),
-                                   T.StructField("written_at", T.TimestampType())])
+    def _marker_path(self, marker: str):
+        jvm = self.spark.sparkContext._jvm
+        safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in marker)
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.location}/_markers/{safe}")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs, path
 
     def has_marker(self, marker: str) -> bool:
-        if not self.exists(self.MARKERS):
-            return False
-        return self.table(self.MARKERS).where(F.col("marker") == F.lit(marker)).limit(1).count() > 0
+        fs, path = self._marker_path(marker)
+        return bool(fs.exists(path))
 
     def write_marker(self, marker: str) -> None:
-        self.create(self.MARKERS, self._MARKER_SCHEMA)
-        row = self.spark.createDataFrame([(marker,)], "marker string").select(
-            "marker", F.current_timestamp().alias("written_at"))
-        self.insert(row, self.MARKERS)
+        fs, path = self._marker_path(marker)
+        fs.create(path, True).close()

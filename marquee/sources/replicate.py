@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from marquee.functions.coerce import fit_varchar, varchar_overflow
 from marquee.schema import FILM_COLUMNS, SOURCE_TABLES, TableSpec
+from marquee.session import materialize
 from marquee.sources.destination import Destination
 from marquee.sources.tables import read_table
 
@@ -154,7 +155,7 @@ def incremental_load(source: DataFrame, dest: Destination, table: str, key: str,
     report_schema = T.StructType([T.StructField(key, source.schema[key].dataType)])
     dest.create(report, report_schema, replace=True)
     dest.insert(collisions, report)
-    appended_keys = new_rows.select(key).checkpoint(eager=True)
+    appended_keys = materialize(new_rows.select(key), "appended-keys")
     dest.insert(new_rows, table)
     after = dest.table(table)
     status = (F.when(F.col("_appended").isNotNull(), F.lit("appended"))
