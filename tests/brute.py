@@ -194,3 +194,43 @@ def judge_links(requests, films, actors, stored_pairs):
         stored.add((wf, wa))
         out[rid] = ("accepted", (wf, wa))
     return out
+
+
+def replay_live(film_reqs, actor_reqs, link_reqs, films, actors, stored_pairs):
+    """Sequential replay of the three logs in arrival order.
+
+    Each log is ``{request_id: (received_at, payload)}``; returns
+    ``{(route, request_id): (outcome, new_id, pair)}``.
+    """
+    rank = {"films": 0, "actors": 1, "film_actors": 2}
+    events = []
+    for route, reqs in (("films", film_reqs), ("actors", actor_reqs), ("film_actors", link_reqs)):
+        for rid, (ts, payload) in reqs.items():
+            events.append((ts, rank[route], rid, route, payload))
+    events.sort()
+    films, actors, pairs = set(films), set(actors), set(stored_pairs)
+    next_film, next_actor = max(films, default=0), max(actors, default=0)
+    out = {}
+    for _ts, _r, rid, route, payload in events:
+        if route == "films":
+            oc, _v = judge_film(payload)
+            new = None
+            if oc == "accepted":
+                next_film += 1
+                new = next_film
+                films.add(new)
+            out[(route, rid)] = (oc, new, None)
+        elif route == "actors":
+            oc, _v = judge_actor(payload)
+            new = None
+            if oc == "accepted":
+                next_actor += 1
+                new = next_actor
+                actors.add(new)
+            out[(route, rid)] = (oc, new, None)
+        else:
+            res = judge_links([(rid, payload)], films, actors, pairs)[rid]
+            if res[0] == "accepted":
+                pairs.add(res[1])
+            out[(route, rid)] = (res[0], None, res[1])
+    return out
