@@ -61,3 +61,22 @@ def model_counts(spark: SparkSession, views: dict[str, str]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def publish_over_folder(spark: SparkSession, root: str, title: str = models.DEFAULT_TITLE) -> dict[str, str]:
+    """Register a folder's catalogue tables (read as they are, never written)
+    and publish the models over them as named views."""
+    import hashlib
+
+    from marquee.session import checkpoint_root
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    database = f"mq_source_{digest}"
+    location = f"{checkpoint_root(spark)}/marquee/{database}"
+    attach_folder(spark, root, database, location, ("films", "actors", "film_actors"))
+    return publish_models(spark, database, title)
+
+
+def film_ratings_view_query(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship mart read through its published view, sorted by film_id."""
+    views = publish_over_folder(spark, root)
+    return spark.table(views["film_ratings"])

@@ -90,3 +90,10 @@ def test_specific_movie_is_exact(spark):
     ], FILMS)
     assert sorted(r.film_id for r in models.specific_movie(films, "Lanterns Over Halden").collect()) == [1, 5]
     assert [r.film_id for r in models.specific_movie(films, "It's").collect()] == [4]
+
+
+def test_published_view_matches_the_model(spark, sf01):
+    from marquee.plans import publish
+    via_view = publish.film_ratings_view_query(spark, sf01).collect()
+    direct = models.film_ratings_query(spark, sf01).collect()
+    assert via_view == direct
