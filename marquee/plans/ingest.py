@@ -92,11 +92,11 @@ class Ingestor:
 
     # -- steps -------------------------------------------------------------
 
-    def _judge(self, route: Route, fresh: DataFrame, load_id: str) -> DataFrame:
+    def _judge(self, route: Route, log: DataFrame, seen: DataFrame, load_id: str) -> DataFrame:
         if route is FILM_ROUTE:
-            return RQ.judge_films(fresh)
+            return RQ.judge_films(log, seen)
         if route is ACTOR_ROUTE:
-            return RQ.judge_actors(fresh)
+            return RQ.judge_actors(log, seen)
         pairs = self.dest.table("film_actors").select("film_id", "actor_id")
         if not self.apply:
             earlier = (self.dest.table(ingest_log_name(route))
@@ -104,8 +104,8 @@ class Ingestor:
                               (F.col("outcome") == F.lit(RQ.ACCEPTED)))
                        .select("film_id", "actor_id"))
             pairs = pairs.unionByName(earlier)
-        return RQ.judge_links(fresh, self.dest.table("films"), self.dest.table("actors"),
-                              pairs, self.hot_rows)
+        return RQ.judge_links(log, self.dest.table("films"), self.dest.table("actors"),
+                              pairs, self.hot_rows, seen)
 
     def _with_ids(self, route: Route, judged: DataFrame) -> DataFrame:
         if route.id_column is None:
@@ -125,16 +125,19 @@ class Ingestor:
         self._load = load_id
         log_table = ingest_log_name(route)
         earlier = self.dest.table(log_table).where(F.col("load_id") != F.lit(load_id)).select("request_id")
-        fresh = log.select("request_id", "received_at", "payload").join(earlier, "request_id", "left_anti")
-        judged = self._with_ids(route, self._judge(route, fresh, load_id))
+        log = log.select("request_id", "received_at", "payload")
+        judged = self._with_ids(route, self._judge(route, log, earlier, load_id))
         outcomes = judged.withColumn("load_id", F.lit(load_id))
         self.dest.insert(outcomes, log_table, overwrite=True)
         stored = self.dest.table(log_table).where(F.col("load_id") == F.lit(load_id))
-        quarantine = (stored.where(F.col("outcome") != F.lit(RQ.ACCEPTED))
-                            .join(RQ.distinct_requests(fresh).select("request_id", "payload"), "request_id")
-                            .select("request_id", "received_at", "payload",
-                                    F.col("outcome").alias("reason"),
-                                    F.lit(route.name).alias("route"), "load_id"))
+        rejected = stored.where(F.col("outcome") != F.lit(RQ.ACCEPTED))
+        # Only the bodies of rejected requests travel to the quarantine.
+        bodies = (log.join(rejected.select("request_id"), "request_id", "left_semi")
+                     .dropDuplicates(["request_id"]).select("request_id", "payload"))
+        quarantine = (rejected.join(bodies, "request_id")
+                              .select("request_id", "received_at", "payload",
+                                      F.col("outcome").alias("reason"),
+                                      F.lit(route.name).alias("route"), "load_id"))
         self.dest.insert(quarantine, QUARANTINE, overwrite=True)
         self.dest.write_marker(marker)
 

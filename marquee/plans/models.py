@@ -122,7 +122,9 @@ def specific_movie(films: DataFrame, title: str = DEFAULT_TITLE) -> DataFrame:
 def films_without_cast(films: DataFrame, film_actors: DataFrame, actors: DataFrame,
                        hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Films with no link to an existing actor, with their number of links."""
-    resolvable = cast_lists(film_actors, actors, hot_rows).select("film_id")
+    named = join_unique_parent(film_actors.select("film_id", "actor_id"),
+                               actors.select("actor_id").distinct(), "actor_id", "left_semi", hot_rows)
+    resolvable = named.select("film_id").distinct()
     links = count_links(films, film_actors, "film_id", "film_id", "links")
     return (films.select("film_id", "title")
                  .join(resolvable, "film_id", "left_anti")

@@ -53,6 +53,14 @@ def _cleanup(df: DataFrame) -> DataFrame:
     return df.drop(VARIANT_COL, KEYS_COL)
 
 
+def _unseen(parsed: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Drop requests judged before.  Applied to the narrow parsed rows, so
+    raw bodies are never shuffled for it."""
+    if seen is None:
+        return parsed
+    return parsed.join(seen.select("request_id"), "request_id", "left_anti")
+
+
 # -- films ---------------------------------------------------------------
 
 def film_fields(requests: DataFrame) -> DataFrame:
@@ -82,7 +90,7 @@ def film_fields(requests: DataFrame) -> DataFrame:
     ).dropDuplicates(["request_id"])
 
 
-def judge_films(requests: DataFrame) -> DataFrame:
+def judge_films(requests: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Outcome and stored values of each add-film request.
 
     Rules, first failure wins: malformed_json, empty_body, missing_field
@@ -90,7 +98,7 @@ def judge_films(requests: DataFrame) -> DataFrame:
     column in order title, price, rating, user_rating: too_long or
     bad_number; then not_null (title) and check (score within 1-5).
     """
-    f = film_fields(requests)
+    f = _unseen(film_fields(requests), seen)
     ok = F.col("status") == F.lit("ok")
     outcome = (F.when(~ok, F.col("status"))
                 .otherwise(_first(
@@ -117,7 +125,7 @@ def judge_films(requests: DataFrame) -> DataFrame:
 
 # -- actors --------------------------------------------------------------
 
-def judge_actors(requests: DataFrame) -> DataFrame:
+def judge_actors(requests: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Outcome and stored name of each add-actor request: malformed_json,
     empty_body, missing_field, too_long, not_null, else accepted.  A number
     or boolean name is stored as its JSON text; blank names are accepted."""
@@ -133,6 +141,7 @@ def judge_actors(requests: DataFrame) -> DataFrame:
                 )))
     out = p.select("request_id", "received_at", outcome.alias("outcome"),
                    fit_varchar(text, ACTOR_NAME_LIMIT).alias("_name")).dropDuplicates(["request_id"])
+    out = _unseen(out, seen)
     return out.select("request_id", "received_at", "outcome",
                       F.when(F.col("outcome") == ACCEPTED, F.col("_name")).alias("actor_name"))
 
@@ -155,7 +164,8 @@ def link_fields(requests: DataFrame) -> DataFrame:
 
 
 def judge_links(requests: DataFrame, films: DataFrame, actors: DataFrame,
-                film_actors: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                film_actors: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,
+                seen: DataFrame | None = None) -> DataFrame:
     """Outcome of each add-link request, judged as if sent one at a time in
     request_id order: malformed_json, empty_body, missing_field, bad_number,
     not_null, foreign_key, primary_key, else accepted.
@@ -165,7 +175,7 @@ def judge_links(requests: DataFrame, films: DataFrame, actors: DataFrame,
     of a pair that passes every earlier rule is the one that may be
     accepted; later ones, or any when the pair is stored, are primary_key.
     """
-    f = link_fields(requests)
+    f = _unseen(link_fields(requests), seen)
     pre = (F.when(F.col("status") != F.lit("ok"), F.col("status"))
             .when(F.col("missing").isNotNull(), F.lit("missing_field"))
             .when(F.col("_bad_number"), F.lit("bad_number"))
