@@ -156,7 +156,3 @@ class JsonField:
                       self._str.try_cast("bigint"))
         return F.coalesce(number, text)
 
-
-def field_columns(keys: list[str]) -> list[str]:
-    """The helper columns :func:`with_fields` adds for ``keys``."""
-    return [f"_{k}_{s}" for k in keys for s in ("v", "kind", "str", "present", "null")]

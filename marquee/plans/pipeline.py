@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans import checks, models
-from marquee.plans.publish import MODEL_NAMES, publish_models, model_counts
+from marquee.plans.publish import model_counts, publish_models
 from marquee.sources import replicate
 from marquee.sources.destination import Destination
 from marquee.sources.tables import read_table

@@ -2,10 +2,11 @@
 
 Every route reads a log of ``(request_id, received_at, payload)``.  A
 request_id delivered twice is one request (redeliveries are exact copies),
-so logs are de-duplicated by request_id first.  Each judge returns one row
+so the parsed rows are de-duplicated by request_id.  Each judge returns one row
 per request with ``outcome`` -- the first rule it breaks, or ``accepted`` --
-and the values that would be stored.  Judges are pure DataFrame plans; the
-ingest jobs add ids and write.
+and the values that would be stored.  Judges build DataFrame plans (the
+link judge writes its parsed rows once, as they are read several times);
+the ingest jobs add ids and write to targets.
 """
 
 from __future__ import annotations
@@ -32,14 +33,6 @@ RATING_LIMIT = 10
 ACTOR_NAME_LIMIT = 255
 
 
-def distinct_requests(log: DataFrame) -> DataFrame:
-    """One row per request_id; redeliveries are copies, so any copy will do.
-
-    The judges parse first and de-duplicate the parsed fields; this is for
-    callers that need the raw bodies once each."""
-    return log.select("request_id", "received_at", "payload").dropDuplicates(["request_id"])
-
-
 def _first(*rules: tuple[Column, str]) -> Column:
     """The label of the first rule whose condition holds, else 'accepted'."""
     expr = None
