@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from marquee.functions.scores import BUCKET_ORDER, rating_category, status_mapping
 from marquee.operators.aggregates import average_by, exact_mean, sum_metrics
+from marquee.operators.joins import join_unique_parent
 from marquee.operators.setops import union_shards
 from marquee.schema import DAILY_STATS
 from marquee.sources.tables import read_table
@@ -97,7 +98,7 @@ def ratings_by_genre(film_category: DataFrame, films: DataFrame) -> DataFrame:
     are rated, their mean score and how many score at least 4.5."""
     tagged = (film_category.where(F.col("film_id").isNotNull())
                            .select("category_name", "film_id").distinct())
-    scored = tagged.join(films.select("film_id", "user_rating"), "film_id", "inner")
+    scored = join_unique_parent(tagged, films.select("film_id", "user_rating"), "film_id", "inner")
     return scored.groupBy("category_name").agg(
         F.count(F.lit(1)).alias("films"),
         F.count("user_rating").alias("rated"),
@@ -119,7 +120,8 @@ def actor_filmography(actors: DataFrame, film_actors: DataFrame, films: DataFram
     """
     pairs = film_actors.select("actor_id", "film_id").where(
         F.col("actor_id").isNotNull() & F.col("film_id").isNotNull()).distinct()
-    linked = pairs.join(films.select("film_id", "user_rating", "release_date"), "film_id", "inner")
+    linked = join_unique_parent(pairs, films.select("film_id", "user_rating", "release_date"),
+                                "film_id", "inner")
     per_actor = linked.groupBy("actor_id").agg(
         F.count(F.lit(1)).alias("films"),
         exact_mean("user_rating").alias("average_rating"),

@@ -37,11 +37,20 @@ def film_actors_view(film_actors: DataFrame) -> DataFrame:
 
 # -- building blocks of the mart ---------------------------------------------
 
-def join_film_links(films: DataFrame, film_actors: DataFrame) -> DataFrame:
+def join_film_links(films: DataFrame, film_actors: DataFrame,
+                    hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Films to their cast links, one-to-many; a film without links keeps one
-    row with a NULL actor_id.  Links to unknown films give no row."""
-    return (films.select("film_id", "title")
-                 .join(film_actors.select("film_id", "actor_id"), "film_id", "left"))
+    row with a NULL actor_id.  Links to unknown films give no row.
+
+    Written as links-to-film (many-to-one, so a film with a huge cast takes
+    the broadcast path) plus the films that have no link at all.
+    """
+    titles = films.select("film_id", "title")
+    linked = join_unique_parent(film_actors.select("film_id", "actor_id"), titles,
+                                "film_id", "inner", hot_rows)
+    unlinked = (titles.join(film_actors.select("film_id").distinct(), "film_id", "left_anti")
+                      .withColumn("actor_id", F.lit(None).cast("bigint")))
+    return linked.select("film_id", "title", "actor_id").unionByName(unlinked)
 
 
 def join_link_actors(film_actors: DataFrame, actors: DataFrame,

@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import join_unique_parent
 from marquee.plans import models
 from marquee.plans.ingest import Ingestor
 from marquee.schema import FILM_COLUMNS, REQUEST_SCHEMA
@@ -56,7 +57,7 @@ def refresh_mart(dest: Destination, mart: str = MART) -> None:
         dest.create(mart, models.film_ratings(films, dest.table("film_actors"),
                                               dest.table("actors")).schema)
     missing = films.join(dest.table(mart).select("film_id"), "film_id", "left_anti")
-    links = dest.table("film_actors").join(missing.select("film_id"), "film_id", "left_semi")
+    links = join_unique_parent(dest.table("film_actors"), missing.select("film_id"), "film_id", "left_semi")
     dest.insert(models.film_ratings(missing, links, dest.table("actors")), mart)
 
 

@@ -97,3 +97,15 @@ def test_published_view_matches_the_model(spark, sf01):
     via_view = publish.film_ratings_view_query(spark, sf01).collect()
     direct = models.film_ratings_query(spark, sf01).collect()
     assert via_view == direct
+
+
+@pytest.mark.parametrize("hot_rows", [1, 1_000_000])
+def test_link_joins_with_hot_keys(spark, hot_rows):
+    films, links, actors = _tiny(spark)
+    got = sorted(map(tuple, models.join_film_links(films, links, hot_rows).collect()), key=repr)
+    plain = sorted(map(tuple, films.select("film_id", "title").join(links, "film_id", "left").collect()), key=repr)
+    assert got == plain
+    got = sorted(map(tuple, models.join_link_actors(links, actors, hot_rows).collect()), key=repr)
+    plain = sorted(map(tuple, links.join(actors, "actor_id", "left")
+                       .select("film_id", "actor_id", "actor_name").collect()), key=repr)
+    assert got == plain
