@@ -46,11 +46,19 @@ def register_external(spark: SparkSession, database: str, table: str,
     return name
 
 
+def _ensure_folder(spark: SparkSession, location: str) -> None:
+    """Create the table folder up front, so the new table lists it cleanly."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+
+
 def create_table(spark: SparkSession, database: str, table: str, schema: T.StructType,
                  location: str, partition_by: tuple[str, ...] = (),
                  replace: bool = False) -> str:
     """Create an empty Parquet table with a declared schema."""
     name = qualified(database, table)
+    _ensure_folder(spark, location)
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
