@@ -112,3 +112,39 @@ def test_outcome_counts_stream(spark, sf001):
         for r in ingestor.run(route, read_table(spark, sf001, table), "once").groupBy("outcome").count().collect():
             expected[(route, r.outcome)] = r["count"]
     assert counts == expected
+
+
+def test_failed_refresh_keeps_inserts(spark, sf001, monkeypatch):
+    dest = _dest(spark, sf001, ("films", "actors", "film_actors"))
+    real = S.refresh_mart
+    calls = {"n": 0}
+
+    def flaky(d, mart=S.MART):
+        calls["n"] += 1
+        if calls["n"] == 2:  # the refresh right after the first batch fails
+            raise RuntimeError("refresh failed")
+        real(d, mart)
+
+    monkeypatch.setattr(S, "refresh_mart", flaky)
+    scratch = tempfile.mkdtemp(prefix="stream-flaky-", dir="/tmp")
+    mart = S.stream_ingest_refresh(spark, f"{sf001}/film_requests.parquet", dest, os.path.join(scratch, "ckpt"))
+    assert calls["n"] >= 3
+    films = dest.table("films")
+    assert mart.count() == films.count()
+    assert films.count() > read_table(spark, sf001, "films").count()
+
+
+def test_link_stream_with_restart_equals_batch(spark, sf001):
+    scratch = tempfile.mkdtemp(prefix="stream-links-", dir="/tmp")
+    log = read_table(spark, sf001, "link_requests")
+    parts = _split_log(spark, log, scratch, parts=3)
+    landing = os.path.join(scratch, "landing")
+    dest = _dest(spark, sf001, ("films", "actors", "film_actors"))
+    ckpt = os.path.join(scratch, "ckpt")
+    _land(parts[:1], landing)
+    S.stream_ingest_table(spark, "film_actors", landing, dest, ckpt, max_files_per_trigger=1)
+    _land(parts[1:], landing)
+    final = S.stream_ingest_table(spark, "film_actors", landing, dest, ckpt, max_files_per_trigger=1)
+    batch = _dest(spark, sf001, ("films", "actors", "film_actors"))
+    I.Ingestor(batch).run("film_actors", log, "once")
+    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, batch.table("film_actors").collect()))
