@@ -84,12 +84,15 @@ def flag_missing_parent(child: DataFrame, key: str, parent: DataFrame, parent_ke
                         flag: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Add ``flag``: true when the child's non-NULL ``key`` has no parent row.
 
-    Parent keys are de-duplicated and the join keeps every child row; hot
-    child keys (a placeholder actor, a popular film) take the broadcast path.
+    The child's distinct keys are matched against the parent with a semi
+    join (the parent is only scanned, and may hold a key more than once),
+    and the found keys are joined back; hot child keys (a placeholder
+    actor, a popular film) take the broadcast path.
     """
-    keys = (parent.select(F.col(parent_key).alias(key)).where(F.col(key).isNotNull())
-                  .distinct().withColumn("_found", F.lit(True)))
-    joined = join_unique_parent(child, keys, key, "left", hot_rows)
+    wanted = child.select(key).where(F.col(key).isNotNull()).distinct()
+    found = (wanted.join(parent.select(F.col(parent_key).alias(key)), key, "left_semi")
+                   .withColumn("_found", F.lit(True)))
+    joined = join_unique_parent(child, found, key, "left", hot_rows)
     return joined.withColumn(flag, F.col(key).isNotNull() & F.col("_found").isNull()).drop("_found")
 
 
@@ -104,13 +107,15 @@ def first_of_key(candidates: DataFrame, keys: list[str], order_by: str,
     every join balanced.
     """
     first = candidates.groupBy(*keys).agg(F.min(order_by).alias(order_by))
-    if existing is not None:
-        stored = existing.select(*keys).distinct().withColumn("_stored", F.lit(True))
-        first = first.join(stored, keys, "left")
-    else:
-        first = first.withColumn("_stored", F.lit(None).cast("boolean"))
-    return first.select(order_by, F.coalesce("_stored", F.lit(False)).alias("_stored"),
-                        F.lit(True).alias("_first"))
+    winners = first.select(order_by, F.lit(True).alias("_first"))
+    if existing is None:
+        return winners.withColumn("_stored", F.lit(False))
+    # Semi join: the stored table is scanned, never de-duplicated or shuffled
+    # whole when the candidates are few.
+    stored = (first.join(existing.select(*keys), keys, "left_semi")
+                   .select(order_by, F.lit(True).alias("_stored")))
+    return (winners.join(stored, order_by, "left")
+                   .select(order_by, F.coalesce("_stored", F.lit(False)).alias("_stored"), "_first"))
 
 
 def flag_repeated_keys(candidates: DataFrame, keys: list[str], order_by: str,

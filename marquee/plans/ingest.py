@@ -150,8 +150,11 @@ class Ingestor:
                     .where((F.col("load_id") == F.lit(load_id)) &
                            (F.col("outcome") == F.lit(RQ.ACCEPTED)))
                     .select(*route.stored))
-        present = self.dest.table(route.target).select(*route.key)
-        new_rows = accepted.join(present, list(route.key), "left_anti")
+        keys = list(route.key)
+        # Keys of this load already in the target (a replay after a crash):
+        # found with a semi join that scans the target, then removed.
+        present = self.dest.table(route.target).select(*keys).join(accepted.select(*keys), keys, "left_semi")
+        new_rows = accepted.join(present, keys, "left_anti")
         self.dest.insert(new_rows, route.target)
         self.dest.write_marker(marker)
 
