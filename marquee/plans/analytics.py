@@ -7,7 +7,7 @@ than any other group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +15,7 @@ from marquee.functions.scores import BUCKET_ORDER, rating_category, status_mappi
 from marquee.operators.aggregates import average_by, exact_mean, sum_metrics
 from marquee.operators.joins import join_unique_parent
 from marquee.operators.setops import union_shards
-from marquee.schema import DAILY_STATS
+from marquee.schema import DAILY_STATS, FILM_COLUMNS
 from marquee.sources.tables import read_table
 
 
@@ -35,18 +35,13 @@ def rating_category_distribution(films: DataFrame) -> DataFrame:
     joined = (F.broadcast(buckets).join(counts, "rating_category", "left")
               .select("rating_category", "_pos",
                       F.coalesce("films", F.lit(0)).cast("bigint").alias("films")))
-    total = F.sum("films").over(_whole())
+    # Four rows only: a window over the whole bucket list is tiny.
+    total = F.sum("films").over(Window.partitionBy(F.lit(0)))
     return (joined.select("rating_category", "films",
                           F.when(total > 0, F.col("films") / total).alias("share"), "_pos")
                   .orderBy("_pos").drop("_pos"))
 
 
-def _whole():
-    from pyspark.sql import Window
-    # Four rows only: the window over the whole bucket list is tiny.
-    return Window.partitionBy(F.lit(0))
-
-
 def rating_category_distribution_query(spark: SparkSession, root: str) -> DataFrame:
     return rating_category_distribution(read_table(spark, root, "films"))
 
@@ -244,7 +239,6 @@ def replication_diff(source: DataFrame, destination: DataFrame, key: str,
 
 
 def replication_diff_query(spark: SparkSession, root: str) -> DataFrame:
-    from marquee.schema import FILM_COLUMNS
     return replication_diff(read_table(spark, root, "films"), read_table(spark, root, "dest_films"),
                             "film_id", FILM_COLUMNS[1:])
 
