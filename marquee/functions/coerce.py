@@ -53,3 +53,10 @@ def fit_varchar(text: Column | str, limit: int) -> Column:
     """Cut an excess made only of trailing spaces; NULL for values that do not fit."""
     t = _col(text)
     return F.when(~varchar_overflow(t, limit), F.substring(t, 1, limit))
+
+
+def strip_white_space(text: Column | str) -> Column:
+    """Remove leading and trailing white space of any kind (tabs, line
+    breaks and Unicode spaces as well as blanks); ``trim`` removes only
+    blanks."""
+    return F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.functions.coerce import strip_white_space
 from marquee.functions.scores import BUCKET_ORDER, rating_category, status_mapping
 from marquee.operators.aggregates import average_by, exact_mean, sum_metrics
 from marquee.operators.joins import join_unique_parent
@@ -179,7 +180,7 @@ def genre_tag_audit(film_category: DataFrame, films: DataFrame) -> DataFrame:
     dangling film references, repeated (film, genre) tags and spellings."""
     tags = film_category.select(
         "category_id", "film_id", "category_name",
-        F.lower(F.trim(F.col("category_name"))).alias("genre"))
+        F.lower(strip_white_space("category_name")).alias("genre"))
     known = films.select("film_id").distinct().withColumn("_known", F.lit(True))
     flagged = tags.join(known, "film_id", "left")
     per_pair = (flagged.where(F.col("film_id").isNotNull())
@@ -243,6 +244,40 @@ def replication_diff_query(spark: SparkSession, root: str) -> DataFrame:
                             "film_id", FILM_COLUMNS[1:])
 
 
+def actor_name_variants(actors: DataFrame) -> DataFrame:
+    """Actor names that collide once trimmed and lower-cased: per normalized
+    name shared by several actor rows, how many rows, how many spellings
+    as stored, and the smallest and largest actor_id."""
+    normalized = actors.where(F.col("actor_name").isNotNull()).select(
+        "actor_id", "actor_name", F.lower(strip_white_space("actor_name")).alias("normalized_name"))
+    return (normalized.groupBy("normalized_name")
+                      .agg(F.count(F.lit(1)).alias("actors"),
+                           F.count_distinct("actor_name").alias("spellings"),
+                           F.min("actor_id").alias("first_actor_id"),
+                           F.max("actor_id").alias("last_actor_id"))
+                      .where(F.col("actors") > 1))
+
+
+def actor_name_variants_query(spark: SparkSession, root: str) -> DataFrame:
+    return actor_name_variants(read_table(spark, root, "actors"))
+
+
+def certificate_audit(films: DataFrame) -> DataFrame:
+    """Age certificates as stored versus their trimmed, upper-cased form: per
+    normalized certificate (NULL for a missing one), the films, the
+    spellings seen, and how many films carry a spelling other than the
+    normalized one."""
+    normalized = films.select("rating", F.upper(strip_white_space("rating")).alias("certificate"))
+    return normalized.groupBy("certificate").agg(
+        F.count(F.lit(1)).alias("films"),
+        F.count_distinct("rating").alias("spellings"),
+        F.count_if(F.col("rating") != F.col("certificate")).alias("misspelled"))
+
+
+def certificate_audit_query(spark: SparkSession, root: str) -> DataFrame:
+    return certificate_audit(read_table(spark, root, "films"))
+
+
 # Reference SQL (DuckDB dialect) for the queries of this module, over the
 # tables registered under their own names.
 RATING_CATEGORY_SQL = """
@@ -320,7 +355,7 @@ FROM films GROUP BY 1
 """
 
 GENRE_TAG_AUDIT_SQL = """
-WITH t AS (SELECT fc.*, lower(trim(category_name)) AS genre,
+WITH t AS (SELECT fc.*, lower(regexp_replace(category_name, '^\\s+|\\s+$', '', 'g')) AS genre,
                   fc.film_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM films f WHERE f.film_id = fc.film_id)
                       AS dangling
            FROM film_category fc),
@@ -358,3 +393,18 @@ WHERE s.film_id IS NULL OR d.film_id IS NULL
    OR s.price IS DISTINCT FROM d.price OR s.rating IS DISTINCT FROM d.rating
    OR s.user_rating IS DISTINCT FROM d.user_rating
 """
+
+ACTOR_NAME_VARIANTS_SQL = """
+SELECT lower(regexp_replace(actor_name, '^\\s+|\\s+$', '', 'g')) AS normalized_name, count(*) AS actors,
+       count(DISTINCT actor_name) AS spellings, min(actor_id) AS first_actor_id,
+       max(actor_id) AS last_actor_id
+FROM actors WHERE actor_name IS NOT NULL
+GROUP BY 1 HAVING count(*) > 1
+"""
+
+CERTIFICATE_AUDIT_SQL = """
+SELECT upper(regexp_replace(rating, '^\\s+|\\s+$', '', 'g')) AS certificate, count(*) AS films,
+       count(DISTINCT rating) AS spellings,
+       count(*) FILTER (WHERE rating <> upper(regexp_replace(rating, '^\\s+|\\s+$', '', 'g'))) AS misspelled
+FROM films GROUP BY 1
+"""

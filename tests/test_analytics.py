@@ -25,6 +25,8 @@ QUERY_SQL = [
     (A.genre_tag_audit_query, A.GENRE_TAG_AUDIT_SQL),
     (A.duplicate_submissions_query, A.DUPLICATE_SUBMISSIONS_SQL),
     (A.replication_diff_query, A.REPLICATION_DIFF_SQL),
+    (A.actor_name_variants_query, A.ACTOR_NAME_VARIANTS_SQL),
+    (A.certificate_audit_query, A.CERTIFICATE_AUDIT_SQL),
     (C.check_not_null_query, C.CHECK_NOT_NULL_SQL),
     (C.check_unique_query, C.CHECK_UNIQUE_SQL),
     (C.check_relationships_query, C.CHECK_RELATIONSHIPS_SQL),
@@ -87,3 +89,14 @@ def test_unique_and_rowcount_catch_duplicates(spark, sf01):
     row = Q.equal_rowcount(doubled, films).first()
     assert row.difference == extra and row.passed is False
     assert Q.find_unique(spark.createDataFrame([(None,), (None,)], "v string"), "v").count() == 0
+
+
+def test_genre_normalization_strips_any_white_space(spark):
+    tags = spark.createDataFrame([(1, 1, "Drama"), (2, 1, "\tdrama "), (3, None, " DRAMA\n"), (4, 9, "Noir")],
+                                 "category_id bigint, film_id bigint, category_name string")
+    films = spark.createDataFrame([(1,)], "film_id bigint")
+    rows = {r.genre: r for r in A.genre_tag_audit(tags, films).collect()}
+    assert set(rows) == {"drama", "noir"}
+    d = rows["drama"]
+    assert (d.tags, d.null_film, d.dangling, d.repeated, d.variants) == (3, 1, 0, 1, 3)
+    assert (rows["noir"].dangling, rows["noir"].repeated) == (1, 0)
