@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import DEFAULT_HOT_ROWS, join_unique_parent
-from marquee.session import materialize
+from marquee.session import materialize, release
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
@@ -39,14 +39,15 @@ def assign_dense_ids(df: DataFrame, order_by: str | list[str], start: int, alias
         keys = ["_skip"] + keys
     # Sampling for the range bounds and the partitioning itself must see the
     # same rows in the same order, so the input is fixed first.
-    df = materialize(df, "ids-input")
-    ranged = (df.repartitionByRange(*[F.col(k) for k in keys])
+    fixed = materialize(df, "ids-input")
+    ranged = (fixed.repartitionByRange(*[F.col(k) for k in keys])
                 .sortWithinPartitions(*[F.col(k) for k in keys])
                 .withColumn("_mono", F.monotonically_increasing_id()))
     tagged = ranged.select("*",
                            F.shiftright("_mono", _POS_BITS).alias("_part"),
                            F.col("_mono").bitwiseAND((1 << _POS_BITS) - 1).alias("_pos"))
     tagged = materialize(tagged.drop("_mono"), "ids-ranked")
+    release(fixed)  # everything below reads the ranked copy
     # One row per partition: ordering the counts in a single window is cheap.
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

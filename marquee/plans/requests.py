@@ -20,7 +20,7 @@ from marquee.functions.requests import (
 )
 from marquee.operators.constraints import check_violation, first_of_key, flag_missing_parent
 from marquee.operators.joins import DEFAULT_HOT_ROWS
-from marquee.session import materialize
+from marquee.session import materialize, release
 
 ACCEPTED = "accepted"
 
@@ -180,6 +180,7 @@ def judge_links(requests: DataFrame, films: DataFrame, actors: DataFrame,
     checked = flag_missing_parent(staged, "film_id", films, "film_id", "_no_film", hot_rows)
     checked = flag_missing_parent(checked, "actor_id", actors, "actor_id", "_no_actor", hot_rows)
     checked = materialize(checked, "links-checked")
+    release(staged)  # the checked copy carries everything still needed
     fk_failed = F.col("_no_film") | F.col("_no_actor")
     candidates = checked.where(F.col("_pre").isNull() & ~fk_failed)
     winners = first_of_key(candidates, ["film_id", "actor_id"], "request_id", film_actors)

@@ -94,4 +94,20 @@ def materialize(df, label: str = "stage"):
     root = checkpoint_root(spark)
     path = f"{root}/marquee-stages/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    staged = spark.read.parquet(path)
+    staged._stage_path = path
+    return staged
+
+
+def release(staged) -> None:
+    """Delete the folder behind a frame returned by :func:`materialize`,
+    once nothing will read it again.  Only folders this process wrote are
+    ever removed; any other frame is left alone."""
+    path = getattr(staged, "_stage_path", None)
+    if path is None:
+        return
+    staged._stage_path = None
+    spark = staged.sparkSession
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
