@@ -73,8 +73,9 @@ def run_stream(stream: DataFrame, ingestor: Ingestor, route: str, name: str, che
         if after_batch is not None:
             after_batch(batch_id)
 
-    writer = (stream.writeStream.queryName(name).foreachBatch(per_batch)
-              .option("checkpointLocation", checkpoint))
+    # ``name`` fixes the load ids, so it must stay the same across restarts
+    # of one stream; the checkpoint location identifies the query itself.
+    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
