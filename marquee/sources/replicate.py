@@ -96,11 +96,12 @@ def replicate_all_tables(sources: dict[str, DataFrame], dest: Destination,
     Parents are loaded before children.  Any failure raises
     :class:`LoadError` and leaves no marker.
     """
-    expected = {}
     try:
         for name, df in sources.items():
             full_refresh_load(df, dest, name)
-            expected[name] = df.count()
+        # One job counts every source, one job every stored copy.
+        expected = {r["table_name"]: r["row_count"]
+                    for r in _counts(dest.spark, list(sources.items())).collect()}
         stored = {r["table_name"]: r["row_count"]
                   for r in _counts(dest.spark, [(n, dest.table(n)) for n in sources]).collect()}
     except Exception as exc:
