@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 from marquee.functions.coerce import fit_varchar, varchar_overflow
 from marquee.schema import FILM_COLUMNS, SOURCE_TABLES, TableSpec
 from marquee.session import materialize
+from marquee.sources import catalog
 from marquee.sources.destination import Destination
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, table_path
 
 LOADED_MARKER = "full_load_complete"
 
@@ -34,6 +35,13 @@ def read_sources(spark: SparkSession, root: str,
     return {s.name: read_table(spark, root, s.name, s) for s in specs}
 
 
+def discover_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """Every table of a catalog database, read with the schema the catalog
+    holds for it -- the Spark form of reflecting a source database."""
+    names = sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)
+    return {n: spark.table(f"`{database}`.`{n}`") for n in names}
+
+
 def _counts(spark: SparkSession, counts: list[tuple[str, DataFrame]]) -> DataFrame:
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
              for name, df in counts]
@@ -199,8 +207,14 @@ def snapshot_extract_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_replicate_query(spark: SparkSession, root: str) -> DataFrame:
-    sources = read_sources(spark, root)
     dest = Destination.fresh(spark, "schema")
+    # The source database: the folder's five tables, registered read-only
+    # and then discovered through the catalog.
+    source_db = f"{dest.database}_source"
+    catalog.create_database(spark, source_db, f"{dest.location}/_source_db")
+    for s in SOURCE_TABLES:
+        catalog.register_external(spark, source_db, s.name, s.schema, table_path(root, s.name))
+    sources = discover_tables(spark, source_db)
     # The destination already holds an older copy of films to be replaced.
     dest.load("films", read_table(spark, root, "dest_films"))
     return schema_replicate(sources, dest)
