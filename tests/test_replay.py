@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import pytest
+
 from marquee.plans import replay
 from tests import brute as B
 from tests.conftest import duck
 
 
-def test_replay_matches_sequential_simulation(spark, sf001):
-    con = duck(sf001)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_replay_matches_sequential_simulation(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    con = duck(root)
     logs = {t: {rid: (ts, p) for rid, ts, p in
                 con.execute(f"SELECT request_id, received_at, payload FROM {t}").fetchall()}
             for t in ("film_requests", "actor_requests", "link_requests")}
@@ -18,7 +22,7 @@ def test_replay_matches_sequential_simulation(spark, sf001):
     expected = B.replay_live(logs["film_requests"], logs["actor_requests"], logs["link_requests"],
                              films, actors, pairs)
     got = {}
-    for r in replay.live_api_replay_query(spark, sf001).collect():
+    for r in replay.live_api_replay_query(spark, root).collect():
         pair = (r.film_id, r.actor_id) if r.film_id is not None else None
         got[(r.route, r.request_id)] = (r.outcome, r.new_id, pair)
     assert got == expected
