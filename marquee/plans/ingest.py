@@ -107,13 +107,14 @@ class Ingestor:
         return RQ.judge_links(log, self.dest.table("films"), self.dest.table("actors"),
                               pairs, self.hot_rows, seen)
 
-    def _with_ids(self, route: Route, judged: DataFrame) -> DataFrame:
+    def _with_ids(self, route: Route, judged: DataFrame, load_id: str) -> DataFrame:
         if route.id_column is None:
             return judged
-        base = max_key(self.dest.table(route.target), route.id_column)
-        if not self.apply:
-            logged = self.dest.table(ingest_log_name(route)).where(F.col("load_id") != F.lit(self._load))
-            base = max(base, max_key(logged, route.id_column))
+        # Ids continue above both the target and every id an earlier load
+        # handed out, applied or not, so two loads never share an id.
+        logged = self.dest.table(ingest_log_name(route)).where(F.col("load_id") != F.lit(load_id))
+        base = max(max_key(self.dest.table(route.target), route.id_column),
+                   max_key(logged, route.id_column))
         return assign_dense_ids(judged, "request_id", base, route.id_column,
                                 only=F.col("outcome") == F.lit(RQ.ACCEPTED))
 
@@ -122,11 +123,10 @@ class Ingestor:
         marker = f"judged:{route.name}:{load_id}"
         if self.dest.has_marker(marker):
             return
-        self._load = load_id
         log_table = ingest_log_name(route)
         earlier = self.dest.table(log_table).where(F.col("load_id") != F.lit(load_id)).select("request_id")
         log = log.select("request_id", "received_at", "payload")
-        judged = self._with_ids(route, self._judge(route, log, earlier, load_id))
+        judged = self._with_ids(route, self._judge(route, log, earlier, load_id), load_id)
         outcomes = judged.withColumn("load_id", F.lit(load_id))
         self.dest.insert(outcomes, log_table, overwrite=True)
         stored = self.dest.table(log_table).where(F.col("load_id") == F.lit(load_id))
