@@ -95,3 +95,17 @@ def test_split_loads_equal_one_load_for_links(spark, sf001):
     whole = final_pairs([log])
     split = final_pairs([log.where("request_id % 3 = 0"), log.where("request_id % 3 <> 0")])
     assert whole == split
+
+
+def test_ids_stay_unique_when_a_load_is_judged_but_not_applied(spark, sf001):
+    dest = Destination.fresh(spark, "unapplied")
+    dest.load("actors", read_table(spark, sf001, "actors"))
+    ingestor = I.Ingestor(dest)
+    log = read_table(spark, sf001, "actor_requests")
+    first = log.where("request_id % 2 = 0")
+    second = log.where("request_id % 2 = 1")
+    ingestor.judge_load_by_name("actors", first, "a")          # stopped before its append
+    ingestor.run("actors", second, "b")
+    ingestor.apply_load_by_name("actors", "a")                  # resumed later
+    ids = [r.actor_id for r in dest.table("actors").collect()]
+    assert len(ids) == len(set(ids))
