@@ -8,6 +8,9 @@ against a broadcast of the matching parent rows, and join the rest with an
 ordinary shuffle join.  The broadcast side is bounded: at most
 ``rows / hot_rows`` keys can be hot, and the parent side is unique by key.
 Adaptive execution's skew-join splitting is left on as a second guard.
+
+The hot keys are counted first (one aggregate job); when there are none,
+the join is a single plain join rather than two branches.
 """
 
 from __future__ import annotations
@@ -40,7 +43,11 @@ def join_unique_parent(child: DataFrame, parent: DataFrame, key: str,
         raise ValueError(f"unsupported join type {how!r}")
     if parent_key and parent_key != key:
         parent = parent.withColumnRenamed(parent_key, key)
-    hot = F.broadcast(hot_keys(child, key, hot_rows))
+    hot = hot_keys(child, key, hot_rows)
+    if hot.isEmpty():
+        # The usual case: no key is hot, so one plain join does it.
+        return child.join(parent, key, how)
+    hot = F.broadcast(hot)
     flagged = child.join(hot.withColumn("_hot", F.lit(True)), key, "left")
     child_hot = flagged.where(F.col("_hot").isNotNull()).drop("_hot")
     child_cold = flagged.where(F.col("_hot").isNull()).drop("_hot")
