@@ -102,3 +102,18 @@ def test_table_probe_missing_table(spark, sf001, tmp_path):
     rows = P.table_probe(spark, {"films": f"{sf001}/films.parquet", "nope": str(tmp_path / "nope.parquet")})
     got = {r.table_name: (r.readable, r.has_rows) for r in rows.collect()}
     assert got == {"films": (True, True), "nope": (False, False)}
+
+
+def test_create_and_load_enforces_lengths(spark):
+    from marquee.schema import USERS
+    rows = spark.createDataFrame([
+        (1, "A" * 50 + "   ", "B", "a@example.com", None),   # cut to 50
+        (2, "A" * 51, "B", None, None),                       # too long: quarantined
+        (3, None, None, " x@example.com ", None),            # stored unchanged
+    ], "id bigint, first_name string, last_name string, email string, date_of_birth date")
+    dest = Destination.fresh(spark, "create-load-test")
+    stored = {r.id: r for r in RP.create_and_load(rows.select("email", "id", "last_name", "first_name",
+                                                              "date_of_birth"), dest, USERS).collect()}
+    assert set(stored) == {1, 3}
+    assert stored[1].first_name == "A" * 50 and stored[3].email == " x@example.com "
+    assert [r.id for r in dest.table("users_rejected").collect()] == [2]
