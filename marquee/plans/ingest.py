@@ -113,8 +113,8 @@ class Ingestor:
         # Ids continue above both the target and every id an earlier load
         # handed out, applied or not, so two loads never share an id.
         logged = self.dest.table(ingest_log_name(route)).where(F.col("load_id") != F.lit(load_id))
-        base = max(max_key(self.dest.table(route.target), route.id_column),
-                   max_key(logged, route.id_column))
+        ids = self.dest.table(route.target).select(route.id_column).unionByName(logged.select(route.id_column))
+        base = max_key(ids, route.id_column)
         return assign_dense_ids(judged, "request_id", base, route.id_column,
                                 only=F.col("outcome") == F.lit(RQ.ACCEPTED))
 

@@ -81,10 +81,13 @@ def run_stream(stream: DataFrame, ingestor: Ingestor, route: str, name: str, che
 
 
 def stream_ingest_refresh(spark: SparkSession, log_path: str, dest: Destination, checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          available_now: bool = True) -> DataFrame:
     """Ingest add-film requests as a stream and refresh the mart after each
     batch.  A failed refresh is logged and leaves the batch's inserts in
-    place; the next refresh includes them.  Returns the mart once drained."""
+    place; the next refresh includes them.  With ``available_now`` the job
+    drains what has arrived and returns the mart; otherwise it keeps running
+    on a ten-second trigger until the query is stopped."""
     ingestor = Ingestor(dest)
 
     def refresh(batch_id: int) -> None:
@@ -95,18 +98,20 @@ def stream_ingest_refresh(spark: SparkSession, log_path: str, dest: Destination,
 
     refresh_mart(dest)
     query = run_stream(read_log_stream(spark, log_path, max_files_per_trigger), ingestor, "films",
-                       "film_requests_stream", checkpoint, refresh)
+                       "film_requests_stream", checkpoint, refresh, available_now)
     query.awaitTermination()
     refresh_mart(dest)
     return models.order_by_key(dest.table(MART))
 
 
 def stream_ingest_table(spark: SparkSession, route: str, log_path: str, dest: Destination,
-                        checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest one route's log as a stream into its target; returns the target."""
+                        checkpoint: str, max_files_per_trigger: int | None = None,
+                        available_now: bool = True) -> DataFrame:
+    """Ingest one route's log as a stream into its target; returns the target
+    once the stream stops (at once when draining with ``available_now``)."""
     ingestor = Ingestor(dest)
     query = run_stream(read_log_stream(spark, log_path, max_files_per_trigger), ingestor, route,
-                       f"{route}_requests_stream", checkpoint)
+                       f"{route}_requests_stream", checkpoint, None, available_now)
     query.awaitTermination()
     return dest.table(route)
 
