@@ -263,3 +263,19 @@ def daily_volume(outcomes: DataFrame) -> DataFrame:
 
 def daily_request_volume_query(spark: SparkSession, root: str) -> DataFrame:
     return daily_volume(all_outcomes(ingest_all(spark, root)))
+
+
+def quarantine_report(ingestor: Ingestor) -> DataFrame:
+    """Rejected requests per route and reason, read back from the stored
+    quarantine: how many, and the first and last request ids and receive
+    times, so an operator can find the bodies to fix and resend."""
+    return ingestor.quarantine().groupBy("route", "reason").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.min("request_id").alias("first_request_id"),
+        F.max("request_id").alias("last_request_id"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"))
+
+
+def quarantine_report_query(spark: SparkSession, root: str) -> DataFrame:
+    return quarantine_report(ingest_all(spark, root))

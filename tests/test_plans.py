@@ -70,3 +70,6 @@ def test_ingest_summaries(spark, sf001):
         assert sum(r.requests for r in volume if r.route == route) == per_route[route]
     days = read_table(spark, sf001, "film_requests").select(F.to_date("received_at").alias("d")).distinct().count()
     assert len([r for r in volume if r.route == "films"]) == days
+    report = {(r.route, r.reason): r.requests for r in ingest.quarantine_report(ingestor).collect()}
+    rejected = {(r.route, r.outcome): r.requests for r in summary if r.outcome != "accepted"}
+    assert report == rejected
