@@ -1,10 +1,13 @@
-"""Command-line runner for the catalogue jobs (use with spark-submit).
+"""Command-line runner for the catalogue jobs.
 
-    spark-submit -m marquee load    --source /data/src --dest /warehouse/catalogue
-    spark-submit -m marquee build   --dest /warehouse/catalogue
-    spark-submit -m marquee check   --dest /warehouse/catalogue
-    spark-submit -m marquee ingest  --dest /warehouse/catalogue --route films --log /landing/film_requests --load-id 2026-06-30
-    spark-submit -m marquee run     --source /data/src --dest /warehouse/catalogue
+    python -m marquee load    --source /data/src --dest /warehouse/catalogue
+    python -m marquee build   --dest /warehouse/catalogue
+    python -m marquee check   --dest /warehouse/catalogue
+    python -m marquee ingest  --dest /warehouse/catalogue --route films --log /landing/film_requests --load-id 2026-06-30
+    python -m marquee run     --source /data/src --dest /warehouse/catalogue
+
+On a cluster, submit ``marquee/__main__.py`` with ``spark-submit`` (ship the
+package with ``--py-files``) and the same arguments.
 
 ``run`` is the scheduled job: load once, publish the models, run the checks.
 """
