@@ -4,7 +4,7 @@ The library replicates operational tables into an analytical destination,
 validates and ingests JSON requests in batches or as a stream, publishes
 staging and mart models as views, and audits the results with declarative
 data-quality checks.  Every job is a DataFrame / Spark SQL plan; nothing is
-computed on the driver.
+computed on the Spark driver.
 
 Sub-packages:
 

@@ -75,7 +75,7 @@ class Destination:
     # -- markers ---------------------------------------------------------
     #
     # A marker is an empty file under ``<location>/_markers``; checking one
-    # is a file-system lookup on the driver, not a Spark job.
+    # is a file-system lookup on the Spark driver, not a Spark job.
 
     def _marker_path(self, marker: str):
         jvm = self.spark.sparkContext._jvm

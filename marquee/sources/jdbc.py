@@ -6,7 +6,7 @@ one ``min``/``max`` query run by the database.  Rows are cast to the
 declared schema on the way in.
 
 ``consistent_snapshot`` reads several tables as of one instant while the
-source keeps changing: the driver opens a REPEATABLE READ transaction on a
+source keeps changing: the Spark driver opens a REPEATABLE READ transaction on a
 PostgreSQL source, exports its snapshot, and every partition's session
 adopts that snapshot before it reads (``sessionInitStatement``).  The
 exporting transaction stays open until every table has been staged.
