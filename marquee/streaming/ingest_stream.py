@@ -37,12 +37,23 @@ def _as_stream_path(path: str) -> str:
     return path
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A request log (a Parquet file, folder or glob) as a stream, declared schema."""
+def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                    redelivery_window: str | None = None) -> DataFrame:
+    """A request log (a Parquet file, folder or glob) as a stream, declared schema.
+
+    With ``redelivery_window`` (for example ``"2 days"``), redeliveries of a
+    request_id within that much event time of each other are dropped in the
+    stream itself, with bounded state.  This only saves work: the ingest log
+    still skips any request judged before, however late its copy arrives.
+    """
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_as_stream_path(path))
+    stream = reader.parquet(_as_stream_path(path))
+    if redelivery_window:
+        stream = (stream.withWatermark("received_at", redelivery_window)
+                        .dropDuplicatesWithinWatermark(["request_id"]))
+    return stream
 
 
 def refresh_mart(dest: Destination, mart: str = MART) -> None:
@@ -106,11 +117,12 @@ def stream_ingest_refresh(spark: SparkSession, log_path: str, dest: Destination,
 
 def stream_ingest_table(spark: SparkSession, route: str, log_path: str, dest: Destination,
                         checkpoint: str, max_files_per_trigger: int | None = None,
-                        available_now: bool = True) -> DataFrame:
+                        available_now: bool = True, redelivery_window: str | None = None) -> DataFrame:
     """Ingest one route's log as a stream into its target; returns the target
     once the stream stops (at once when draining with ``available_now``)."""
     ingestor = Ingestor(dest)
-    query = run_stream(read_log_stream(spark, log_path, max_files_per_trigger), ingestor, route,
+    stream = read_log_stream(spark, log_path, max_files_per_trigger, redelivery_window)
+    query = run_stream(stream, ingestor, route,
                        f"{route}_requests_stream", checkpoint, None, available_now)
     query.awaitTermination()
     return dest.table(route)
