@@ -73,3 +73,12 @@ def test_ingest_summaries(spark, sf001):
     report = {(r.route, r.reason): r.requests for r in ingest.quarantine_report(ingestor).collect()}
     rejected = {(r.route, r.outcome): r.requests for r in summary if r.outcome != "accepted"}
     assert report == rejected
+
+
+def test_hot_keys_take_a_broadcast_branch(spark):
+    child = spark.createDataFrame([(i, 1 if i % 2 else i) for i in range(40)], "id bigint, key bigint")
+    parent = spark.createDataFrame([(k, f"p{k}") for k in range(40)], "key bigint, name string")
+    split = _plan(join_unique_parent(child, parent, "key", "left", hot_rows=5))
+    assert "Union" in split and "BroadcastHashJoin" in split
+    plain = _plan(join_unique_parent(child, parent, "key", "left", hot_rows=10**6))
+    assert "Union" not in plain
