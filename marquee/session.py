@@ -10,12 +10,17 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution with
 # partition coalescing and skewed-join splitting, and strict ANSI casts
-# (request data always goes through try_* functions).
+# (request data always goes through try_* functions).  Shuffle partitions
+# should be set generously for the cluster (thousands for tens of
+# terabytes); adaptive execution coalesces them towards the advisory size,
+# and scans split files at ``maxPartitionBytes``.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ansi.enabled": "true",
 }
 
