@@ -21,17 +21,18 @@ def assign_dense_ids(df: DataFrame, order_by: str | list[str], start: int, alias
                      only: Column | None = None) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ascending ``order_by`` order.
 
-    ``order_by`` (one column or several) must be unique.  With ``only``, just
-    the rows where it holds are numbered (densely, in the same order) and
-    the others get NULL; the frame is still read once.  The rows are range-partitioned and sorted
-    within each partition; a row's id is the number of rows in earlier
-    partitions plus its position in its own.  The partitioned, sorted frame
-    is written out (a lineage cut) so that its layout is fixed while the per-partition
-    counts are taken, and the counts (one row per partition) are joined back
-    by broadcast.  No step moves all rows into one task.
-
-    The input is written out first, so it is computed once although the
-    range sampling and the partitioning both read it.
+    ``order_by`` (one column or several) must be unique.  With ``only``,
+    just the rows where it holds are numbered (densely, in the same order)
+    and the others get NULL; the frame is still read once.
+
+    The input is written out first, so it is computed once although range
+    sampling and partitioning both read it.  The rows are then
+    range-partitioned and sorted within each partition; a row's id is the
+    number of rows in earlier partitions plus its position in its own.  The
+    partitioned, sorted rows are written out too, fixing their layout while
+    the per-partition counts are taken, and those counts (one row per
+    partition) are joined back by broadcast.  No step moves all rows into
+    one task.
     """
     keys = [order_by] if isinstance(order_by, str) else list(order_by)
     if only is not None:
@@ -68,13 +69,6 @@ def max_key(df: DataFrame, column: str) -> int:
     return int(value) if value is not None else 0
 
 
-def not_null_violation(*columns: str) -> Column:
-    cond = None
-    for c in columns:
-        cond = F.col(c).isNull() if cond is None else (cond | F.col(c).isNull())
-    return cond
-
-
 def check_violation(value: Column | str, low, high) -> Column:
     """True when a non-NULL value lies outside ``[low, high]``; NULL passes."""
     v = F.col(value) if isinstance(value, str) else value
