@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.operators.joins import join_unique_parent
 from marquee.plans import models
@@ -128,25 +129,50 @@ def stream_ingest_table(spark: SparkSession, route: str, log_path: str, dest: De
     return dest.table(route)
 
 
+COUNTS = "outcome_counts"
+_COUNTS_SCHEMA = T.StructType([T.StructField("outcome", T.StringType()),
+                               T.StructField("requests", T.LongType()),
+                               T.StructField("route", T.StringType()),
+                               T.StructField("load_id", T.StringType())])
+
+
 def stream_outcome_counts(spark: SparkSession, logs: dict[str, str], dest: Destination,
                           checkpoint_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running outcome counts per route over the three request streams.
 
-    Targets stay unchanged; every request is judged once and logged, and
-    the counts are an aggregate of the logs.
+    Targets stay unchanged; every request is judged once and logged.  After
+    each batch its counts are written to the batch's own partition of the
+    ``outcome_counts`` table (a replay overwrites it), so the running totals
+    are a sum over one small row set per batch, readable while the streams
+    run.
     """
     ingestor = Ingestor(dest, apply=False)
-    queries = [run_stream(read_log_stream(spark, path, max_files_per_trigger), ingestor, route,
-                          f"{route}_outcomes_stream", f"{checkpoint_root}/{route}")
-               for route, path in logs.items()]
+    dest.create(COUNTS, _COUNTS_SCHEMA, partition_by=("route", "load_id"))
+
+    def counter(route: str, name: str):
+        def after(batch_id: int) -> None:
+            load_id = f"{name}-{batch_id}"
+            batch_counts = (ingestor.outcomes(route, load_id).groupBy("outcome")
+                            .agg(F.count(F.lit(1)).alias("requests"))
+                            .select("outcome", "requests", F.lit(route).alias("route"),
+                                    F.lit(load_id).alias("load_id")))
+            dest.insert(batch_counts, COUNTS, overwrite=True)
+        return after
+
+    queries = []
+    for route, path in logs.items():
+        name = f"{route}_outcomes_stream"
+        queries.append(run_stream(read_log_stream(spark, path, max_files_per_trigger), ingestor, route,
+                                  name, f"{checkpoint_root}/{route}", counter(route, name)))
     for q in queries:
         q.awaitTermination()
-    parts = [ingestor.outcomes(route).select(F.lit(route).alias("route"), "outcome")
-             for route in logs]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("route", "outcome").agg(F.count(F.lit(1)).alias("requests"))
+    return running_counts(dest)
+
+
+def running_counts(dest: Destination) -> DataFrame:
+    """Current totals of the outcome counts, per route and outcome."""
+    return (dest.table(COUNTS).groupBy("route", "outcome")
+                .agg(F.sum("requests").cast("bigint").alias("requests")))
 
 
 # -- queries over a folder of stored tables -----------------------------------
