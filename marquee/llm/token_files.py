@@ -37,7 +37,7 @@ from marquee.llm.word_hashes import in_chunks
 # A document without an id is stored under the smallest 64-bit integer.
 NO_ID = np.iinfo(np.int64).min
 # Words whose ids a Python worker remembers, and the longest word worth remembering.
-_REMEMBERED, _LONGEST = 700_000, 48
+_REMEMBERED, _LONGEST = 250_000, 48
 
 
 @dataclass
@@ -147,7 +147,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_json: str, en
         doc_ids, ends = [], [0]
         for batch in batches:
             doc_ids.append(batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False).astype("<i8"))
-            for texts in in_chunks(batch.column("text").to_pylist(), 1 << 21):
+            for texts in in_chunks(batch.column("text").to_pylist(), 1 << 20):
                 records = encoder(texts)
                 ends += (ends[-1] + np.cumsum([len(r) // width for r in records])).tolist()
                 yield pa.record_batch([pa.array([r[:-1] for r in records], pa.binary())], ["record"])

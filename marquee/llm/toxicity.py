@@ -51,6 +51,11 @@ def fit(texts: list[str | None], labels: list[int], alpha: float = 2.0, beta: fl
         cuts = np.argsort(owners, kind="stable")
         parts = np.split(features[cuts], np.cumsum(np.bincount(owners, minlength=len(chunk)))[:-1])
         by_text += [np.unique(p) for p in parts]
+    # A coarse count first: most features are rare and need not be sorted.
+    coarse, shift = np.zeros(1 << 24, dtype=np.uint16), np.uint64(40)
+    for own in by_text:
+        coarse[own >> shift] += 1
+    by_text = [own[coarse[own >> shift] >= min_texts] for own in by_text]
     known, texts_with = np.unique(np.concatenate([*by_text, np.empty(0, np.uint64)]), return_counts=True)
     known = known[texts_with >= min_texts]
     if not len(known):
