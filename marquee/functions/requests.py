@@ -37,8 +37,15 @@ _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 
 def with_parsed_body(df: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add the parsed variant and the top-level key list of ``payload``."""
-    return (df.withColumn(VARIANT_COL, F.expr(f"try_parse_json(`{payload}`)"))
+    """Add the parsed variant and the top-level key list of ``payload``.
+
+    The parser stops after the first complete value, so text after it would
+    go unnoticed.  Inside an array and inside an object such text is an error
+    in at least one of the two.
+    """
+    whole = F.expr(f"try_parse_json('[' || `{payload}` || ']') is not null and "
+                   f"try_parse_json('{{\"b\":' || `{payload}` || '}}') is not null")
+    return (df.withColumn(VARIANT_COL, F.when(whole, F.expr(f"try_parse_json(`{payload}`)")))
               .withColumn(KEYS_COL, F.when(F.col(VARIANT_COL).isNotNull(),
                                            F.expr(f"json_object_keys(`{payload}`)"))))
 
@@ -122,12 +129,17 @@ class JsonField:
 
     @property
     def raw_number(self) -> Column:
-        """A JSON number exactly as written in the body (``1e9``, ``1.00``)."""
+        """A JSON number exactly as written in the body (``1e9``, ``1.00``).
+
+        A body that has the key more than once, in a nested object or a
+        string, gives the parsed number instead.
+        """
         key = re.escape(self.key)
         pattern = r'[{,]\s*"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
         raw = F.regexp_extract(F.col(self.payload), pattern, 1)
         same = raw.try_cast("double") == self._str.try_cast("double")
-        return F.when(self.is_number, F.when((raw != F.lit("")) & same, raw).otherwise(self._str))
+        once = F.regexp_count(F.col(self.payload), F.lit(r'"' + key + r'"\s*:')) == 1
+        return F.when(self.is_number, F.when((raw != F.lit("")) & same & once, raw).otherwise(self._str))
 
     @property
     def text(self) -> Column:
@@ -149,8 +161,11 @@ class JsonField:
     @property
     def whole_number(self) -> Column:
         """A whole number, or the text of one, that fits in BIGINT; else NULL."""
-        as_decimal = self._str.try_cast("decimal(38,10)")
-        number = F.when(self.is_number & (as_decimal == F.floor(as_decimal)),
+        # 19 digits before the point hold every BIGINT; a fraction too small
+        # for the 19 after it still shows as a difference between doubles.
+        as_decimal = self._str.try_cast("decimal(38,19)")
+        whole = (as_decimal == F.floor(as_decimal)) & (as_decimal.cast("double") == self._str.try_cast("double"))
+        number = F.when(self.is_number & whole,
                         as_decimal.try_cast("bigint"))
         text = F.when(self.is_string & self._str.rlike(WHOLE_NUMBER_PATTERN),
                       self._str.try_cast("bigint"))

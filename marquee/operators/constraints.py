@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import DEFAULT_HOT_ROWS, join_unique_parent
 from marquee.session import materialize, release
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
@@ -76,19 +75,20 @@ def check_violation(value: Column | str, low, high) -> Column:
 
 
 def flag_missing_parent(child: DataFrame, key: str, parent: DataFrame, parent_key: str,
-                        flag: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                        flag: str) -> DataFrame:
     """Add ``flag``: true when the child's non-NULL ``key`` has no parent row.
 
     The child's distinct keys are matched against the parent with a semi
     join (the parent is only scanned, and may hold a key more than once),
-    and the found keys are joined back; hot child keys (a placeholder
-    actor, a popular film) take the broadcast path.
+    and the found keys are joined back.  Rows without a key skip that join,
+    so they never gather in one task.
     """
     wanted = child.select(key).where(F.col(key).isNotNull()).distinct()
     found = (wanted.join(parent.select(F.col(parent_key).alias(key)), key, "left_semi")
                    .withColumn("_found", F.lit(True)))
-    joined = join_unique_parent(child, found, key, "left", hot_rows)
-    return joined.withColumn(flag, F.col(key).isNotNull() & F.col("_found").isNull()).drop("_found")
+    named = child.where(F.col(key).isNotNull()).join(found, key, "left")
+    unnamed = child.where(F.col(key).isNull()).withColumn(flag, F.lit(False))
+    return named.withColumn(flag, F.col("_found").isNull()).drop("_found").unionByName(unnamed)
 
 
 def first_of_key(candidates: DataFrame, keys: list[str], order_by: str,

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.operators.joins import DEFAULT_HOT_ROWS, join_unique_parent
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("relation", T.StringType()),
@@ -44,17 +43,12 @@ def find_unique(df: DataFrame, column: str) -> DataFrame:
 
 
 def find_relationships(child: DataFrame, fks: list[tuple[str, DataFrame, str]],
-                       keep: list[str], hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Child rows whose non-NULL key has no parent, once per failing key.
-
-    Parent keys are de-duplicated before the anti join, so the join is
-    against a unique side, and hot child keys take a broadcast path.
-    """
+                       keep: list[str]) -> DataFrame:
+    """Child rows whose non-NULL key has no parent, once per failing key."""
     parts = []
     for column, parent, parent_column in fks:
-        keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
-        orphans = join_unique_parent(child.where(F.col(column).isNotNull()), keys, column,
-                                     "left_anti", hot_rows)
+        keys = parent.select(F.col(parent_column).alias(column))
+        orphans = child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
         parts.append(orphans.select(*keep, F.lit(column).alias("column_name")))
     return reduce(DataFrame.unionByName, parts)
 

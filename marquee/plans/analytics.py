@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 from marquee.functions.coerce import strip_white_space
 from marquee.functions.scores import BUCKET_ORDER, rating_category, status_mapping
 from marquee.operators.aggregates import average_by, exact_mean, sum_metrics
-from marquee.operators.joins import join_unique_parent
 from marquee.operators.setops import union_shards
+from marquee.plans.models import cast_string_agg
 from marquee.schema import DAILY_STATS, FILM_COLUMNS
 from marquee.sources.tables import read_table
 
@@ -94,7 +94,7 @@ def ratings_by_genre(film_category: DataFrame, films: DataFrame) -> DataFrame:
     are rated, their mean score and how many score at least 4.5."""
     tagged = (film_category.where(F.col("film_id").isNotNull())
                            .select("category_name", "film_id").distinct())
-    scored = join_unique_parent(tagged, films.select("film_id", "user_rating"), "film_id", "inner")
+    scored = tagged.join(films.select("film_id", "user_rating"), "film_id", "inner")
     return scored.groupBy("category_name").agg(
         F.count(F.lit(1)).alias("films"),
         F.count("user_rating").alias("rated"),
@@ -116,8 +116,7 @@ def actor_filmography(actors: DataFrame, film_actors: DataFrame, films: DataFram
     """
     pairs = film_actors.select("actor_id", "film_id").where(
         F.col("actor_id").isNotNull() & F.col("film_id").isNotNull()).distinct()
-    linked = join_unique_parent(pairs, films.select("film_id", "user_rating", "release_date"),
-                                "film_id", "inner")
+    linked = pairs.join(films.select("film_id", "user_rating", "release_date"), "film_id")
     per_actor = linked.groupBy("actor_id").agg(
         F.count(F.lit(1)).alias("films"),
         exact_mean("user_rating").alias("average_rating"),
@@ -175,6 +174,34 @@ def approx_rating_quantiles_query(spark: SparkSession, root: str) -> DataFrame:
     return approx_rating_quantiles(read_table(spark, root, "films"))
 
 
+def with_missing(stored: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """``stored`` after an incremental load: source rows whose key it lacks are appended."""
+    return stored.unionByName(source.join(stored.select(*keys), keys, "left_anti").select(*stored.columns))
+
+
+def cast_drift(source: tuple[DataFrame, DataFrame, DataFrame],
+               stored: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
+    """Source films whose cast list differs in the destination after a load.
+
+    Both sides are ``(films, film_actors, actors)``.  An incremental load keeps
+    what is stored, so renamed actors and dropped links go unnoticed; this
+    shows where.  A list without any name is NULL.
+    """
+    keys = (["film_id"], ["film_id", "actor_id"], ["actor_id"])
+    loaded = [with_missing(old, new, key) for old, new, key in zip(stored, source, keys)]
+    there = cast_string_agg(*loaded).select("film_id", F.col("actors").alias("destination_actors"))
+    here = cast_string_agg(*source).select("film_id", F.col("actors").alias("source_actors"))
+    return (here.join(there, "film_id")
+                .where(~F.col("source_actors").eqNullSafe(F.col("destination_actors")))
+                .select("film_id", "source_actors", "destination_actors"))
+
+
+def cast_drift_query(spark: SparkSession, root: str) -> DataFrame:
+    source, stored = ([read_table(spark, root, f"{side}{t}") for t in ("films", "film_actors", "actors")]
+                      for side in ("", "dest_"))
+    return cast_drift(tuple(source), tuple(stored))
+
+
 def genre_tag_audit(film_category: DataFrame, films: DataFrame) -> DataFrame:
     """Per normalized genre (trimmed, lower-cased): tags, tags without a film,
     dangling film references, repeated (film, genre) tags and spellings."""

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators.constraints import assign_dense_ids, max_key
-from marquee.operators.joins import DEFAULT_HOT_ROWS
 from marquee.plans import requests as RQ
 from marquee.schema import ACTORS, FILM_ACTORS, FILMS, FILM_COLUMNS
 from marquee.session import checkpoint_root
@@ -76,7 +75,7 @@ def ingest_log_name(route: Route) -> str:
 class Ingestor:
     """Runs ingest loads of the three routes against one destination."""
 
-    def __init__(self, dest: Destination, hot_rows: int = DEFAULT_HOT_ROWS,
+    def __init__(self, dest: Destination,
                  apply: bool = True):
         """With ``apply=False`` loads are judged and logged but targets are
         left unchanged; link keys then also count the pairs accepted by
@@ -84,7 +83,6 @@ class Ingestor:
         self.dest = dest
         self.apply = apply
         self.spark = dest.spark
-        self.hot_rows = hot_rows
         checkpoint_root(self.spark)
         dest.create(QUARANTINE, QUARANTINE_SCHEMA, partition_by=("route", "load_id"))
         for route in ROUTES.values():
@@ -105,7 +103,7 @@ class Ingestor:
                        .select("film_id", "actor_id"))
             pairs = pairs.unionByName(earlier)
         return RQ.judge_links(log, self.dest.table("films"), self.dest.table("actors"),
-                              pairs, self.hot_rows, seen)
+                              pairs, seen)
 
     def _with_ids(self, route: Route, judged: DataFrame, load_id: str) -> DataFrame:
         if route.id_column is None:

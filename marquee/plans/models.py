@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from marquee.functions.scores import rating_category
 from marquee.operators.aggregates import count_links, ordered_string_agg
-from marquee.operators.joins import DEFAULT_HOT_ROWS, join_unique_parent
 from marquee.schema import ACTORS, FILM_ACTORS, FILM_COLUMNS, FILMS
 from marquee.sources.tables import read_table
 
@@ -37,65 +36,49 @@ def film_actors_view(film_actors: DataFrame) -> DataFrame:
 
 # -- building blocks of the mart ---------------------------------------------
 
-def join_film_links(films: DataFrame, film_actors: DataFrame,
-                    hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def join_film_links(films: DataFrame, film_actors: DataFrame) -> DataFrame:
     """Films to their cast links, one-to-many; a film without links keeps one
-    row with a NULL actor_id.  Links to unknown films give no row.
-
-    Written as links-to-film (many-to-one, so a film with a huge cast takes
-    the broadcast path) plus the films that have no link at all.
-    """
-    titles = films.select("film_id", "title")
-    linked = join_unique_parent(film_actors.select("film_id", "actor_id"), titles,
-                                "film_id", "inner", hot_rows)
-    unlinked = (titles.join(film_actors.select("film_id").distinct(), "film_id", "left_anti")
-                      .withColumn("actor_id", F.lit(None).cast("bigint")))
-    return linked.select("film_id", "title", "actor_id").unionByName(unlinked)
+    row with a NULL actor_id.  Links to unknown films give no row."""
+    return films.select("film_id", "title").join(film_actors.select("film_id", "actor_id"), "film_id", "left")
 
 
-def join_link_actors(film_actors: DataFrame, actors: DataFrame,
-                     hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def join_link_actors(film_actors: DataFrame, actors: DataFrame) -> DataFrame:
     """Every link with its actor's name, NULL when the actor is unknown.
 
-    ``actors`` is unique by actor_id, so the join is many-to-one; the
-    placeholder actor that most films link to is joined by broadcast.
+    ``actors`` is unique by actor_id, so the join is many-to-one.  Adaptive
+    execution splits the placeholder actor that most films link to.
     """
-    return join_unique_parent(film_actors.select("film_id", "actor_id"),
-                              actors.select("actor_id", "actor_name"),
-                              "actor_id", "left", hot_rows).select("film_id", "actor_id", "actor_name")
+    return (film_actors.select("film_id", "actor_id")
+            .join(actors.select("actor_id", "actor_name"), "actor_id", "left")
+            .select("film_id", "actor_id", "actor_name"))
 
 
-def cast_lists(film_actors: DataFrame, actors: DataFrame,
-               hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def cast_lists(film_actors: DataFrame, actors: DataFrame) -> DataFrame:
     """Per film_id, the names of linked actors that exist, joined with ', '
     in actor_id order (one row per film that has at least one such name)."""
-    named = join_unique_parent(film_actors.select("film_id", "actor_id"),
-                               actors.select("actor_id", "actor_name"),
-                               "actor_id", "inner", hot_rows)
+    named = film_actors.select("film_id", "actor_id").join(actors.select("actor_id", "actor_name"), "actor_id")
     return (named.groupBy("film_id")
                  .agg(ordered_string_agg("actor_name", "actor_id", CAST_SEPARATOR).alias("actors")))
 
 
-def cast_string_agg(films: DataFrame, film_actors: DataFrame, actors: DataFrame,
-                    hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def cast_string_agg(films: DataFrame, film_actors: DataFrame, actors: DataFrame) -> DataFrame:
     """One row per film: film_id, title and its cast list (NULL when empty).
 
     The links are aggregated per film before meeting ``films``, so the final
     join is one-to-one and ``films`` is read once.
     """
     return (films.select("film_id", "title")
-                 .join(cast_lists(film_actors, actors, hot_rows), "film_id", "left"))
+                 .join(cast_lists(film_actors, actors), "film_id", "left"))
 
 
 def with_rating_category(films: DataFrame) -> DataFrame:
     return films.select(*FILM_COLUMNS, rating_category("user_rating").alias("rating_category"))
 
 
-def join_back_cast(films: DataFrame, film_actors: DataFrame, actors: DataFrame,
-                   hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def join_back_cast(films: DataFrame, film_actors: DataFrame, actors: DataFrame) -> DataFrame:
     """Each film's score bucket with its cast list, one-to-one."""
     rated = films.select("film_id", rating_category("user_rating").alias("rating_category"))
-    return rated.join(cast_lists(film_actors, actors, hot_rows), "film_id", "left")
+    return rated.join(cast_lists(film_actors, actors), "film_id", "left")
 
 
 def order_by_key(df: DataFrame, key: str = "film_id") -> DataFrame:
@@ -105,21 +88,21 @@ def order_by_key(df: DataFrame, key: str = "film_id") -> DataFrame:
 
 # -- marts ---------------------------------------------------------------
 
-def film_ratings(films: DataFrame, film_actors: DataFrame, actors: DataFrame,
-                 hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def film_ratings(films: DataFrame, film_actors: DataFrame, actors: DataFrame) -> DataFrame:
     """The flagship mart: six film columns, rating_category and actors,
     one row per film, sorted by film_id."""
     rated = with_rating_category(films)
-    joined = rated.join(cast_lists(film_actors, actors, hot_rows), "film_id", "left")
+    joined = rated.join(cast_lists(film_actors, actors), "film_id", "left")
     return order_by_key(joined.select(*FILM_COLUMNS, "rating_category", "actors"))
 
 
 def film_rating_stats(films: DataFrame, film_actors: DataFrame) -> DataFrame:
     """Per film: the number of its cast links (0 when none; links to unknown
     actors count) and its average score as a double."""
-    counts = count_links(films, film_actors, "film_id", "actor_id", "actor_count")
-    scores = films.select("film_id", F.col("user_rating").cast("double").alias("average_rating"))
-    return counts.join(scores, "film_id").select("film_id", "actor_count", "average_rating")
+    counts = film_actors.groupBy("film_id").agg(F.count("actor_id").alias("actor_count"))
+    return films.select("film_id", "user_rating").join(counts, "film_id", "left").select(
+        "film_id", F.coalesce("actor_count", F.lit(0)).cast("bigint").alias("actor_count"),
+        F.col("user_rating").cast("double").alias("average_rating"))
 
 
 def specific_movie(films: DataFrame, title: str = DEFAULT_TITLE) -> DataFrame:
@@ -128,16 +111,13 @@ def specific_movie(films: DataFrame, title: str = DEFAULT_TITLE) -> DataFrame:
     return films.where(F.col("title") == F.lit(title)).select(*FILM_COLUMNS)
 
 
-def films_without_cast(films: DataFrame, film_actors: DataFrame, actors: DataFrame,
-                       hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def films_without_cast(films: DataFrame, film_actors: DataFrame, actors: DataFrame) -> DataFrame:
     """Films with no link to an existing actor, with their number of links."""
-    named = join_unique_parent(film_actors.select("film_id", "actor_id"),
-                               actors.select("actor_id").distinct(), "actor_id", "left_semi", hot_rows)
-    resolvable = named.select("film_id").distinct()
-    links = count_links(films, film_actors, "film_id", "film_id", "links")
-    return (films.select("film_id", "title")
-                 .join(resolvable, "film_id", "left_anti")
-                 .join(links, "film_id", "left")
+    known = actors.select("actor_id", F.lit(True).alias("_known"))
+    links = (film_actors.select("film_id", "actor_id").join(known, "actor_id", "left").groupBy("film_id")
+             .agg(F.count(F.lit(1)).alias("links"), F.count("_known").alias("_named")))
+    return (films.select("film_id", "title").join(links, "film_id", "left")
+                 .where(F.coalesce("_named", F.lit(0)) == 0)
                  .select("film_id", "title", F.coalesce("links", F.lit(0)).cast("bigint").alias("links")))
 
 

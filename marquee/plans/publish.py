@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.scores import LOWEST_BUCKET, RATING_BUCKETS
 from marquee.plans import models
-from marquee.schema import SPECS
+from marquee.schema import FILM_COLUMNS, SPECS
 from marquee.sources import catalog
 from marquee.sources.tables import table_path
 
@@ -27,28 +28,41 @@ def attach_folder(spark: SparkSession, root: str, database: str, location: str,
     return database
 
 
-def catalog_tables(spark: SparkSession, database: str):
-    t = lambda n: spark.table(catalog.qualified(database, n))
-    return t("films"), t("film_actors"), t("actors")
+def _film_ratings_sql(films: str, film_actors: str, actors: str) -> str:
+    """SQL of :func:`marquee.plans.models.film_ratings` over stored tables."""
+    buckets = " ".join(f"WHEN f.user_rating >= {bound} THEN '{label}'" for label, bound in RATING_BUCKETS)
+    columns = ", ".join(f"f.{c}" for c in FILM_COLUMNS)
+    return f"""
+        SELECT {columns}, CASE {buckets} ELSE '{LOWEST_BUCKET}' END AS rating_category, c.actors
+        FROM {films} f LEFT JOIN (
+            SELECT l.film_id, listagg(a.actor_name, '{models.CAST_SEPARATOR}') WITHIN GROUP (ORDER BY a.actor_id) AS actors
+            FROM {film_actors} l JOIN {actors} a ON l.actor_id = a.actor_id
+            GROUP BY l.film_id) c ON f.film_id = c.film_id
+        ORDER BY f.film_id NULLS LAST"""
 
 
 def publish_models(spark: SparkSession, database: str, title: str = models.DEFAULT_TITLE,
                    prefix: str = "") -> dict[str, str]:
-    """Publish the staging and mart models over ``database``'s films, actors
-    and film_actors as named views; returns model name -> view name."""
-    films, film_actors, actors = catalog_tables(spark, database)
-    defs = {
-        "films_view": models.films_view(films),
-        "actors_view": models.actors_view(actors),
-        "film_actors_view": models.film_actors_view(film_actors),
-        "film_ratings": models.film_ratings(films, film_actors, actors),
-        "specific_movie": models.specific_movie(films, title),
+    """Publish the staging and mart models as views of ``database``, over its
+    films, actors and film_actors; returns model name -> view name.
+
+    The views belong to the database, so destinations never share one, and a
+    catalog that outlives the session keeps them.
+    """
+    films, film_actors, actors = (catalog.qualified(database, t) for t in ("films", "film_actors", "actors"))
+    columns = ", ".join(FILM_COLUMNS)
+    quoted = title.replace("\\", "\\\\").replace("'", "\\'")
+    bodies = {
+        "films_view": f"SELECT {columns} FROM {films}",
+        "actors_view": f"SELECT {', '.join(SPECS['actors'].columns)} FROM {actors}",
+        "film_actors_view": f"SELECT {', '.join(SPECS['film_actors'].columns)} FROM {film_actors}",
+        "film_ratings": _film_ratings_sql(films, film_actors, actors),
+        "specific_movie": f"SELECT {columns} FROM {films} WHERE title = '{quoted}'",
     }
     names = {}
-    for model, df in defs.items():
-        view = f"{prefix}{model}"
-        df.createOrReplaceTempView(view)
-        names[model] = view
+    for model, body in bodies.items():
+        names[model] = catalog.qualified(database, f"{prefix}{model}")
+        spark.sql(f"CREATE OR REPLACE VIEW {names[model]} AS {body}")
     return names
 
 

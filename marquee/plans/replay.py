@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.constraints import assign_dense_ids, first_of_key, max_key
-from marquee.operators.joins import DEFAULT_HOT_ROWS, join_unique_parent
 from marquee.plans import requests as RQ
 from marquee.session import materialize
 from marquee.sources.tables import read_table
@@ -61,8 +60,7 @@ def _exists_before(prefix: str) -> Column:
 
 
 def live_api_replay(film_log: DataFrame, actor_log: DataFrame, link_log: DataFrame,
-                    films: DataFrame, actors: DataFrame, film_actors: DataFrame,
-                    hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                    films: DataFrame, actors: DataFrame, film_actors: DataFrame) -> DataFrame:
     """Outcome of every request when the logs are replayed in arrival order.
 
     Columns: route, request_id, received_at, outcome, new_id (the id given
@@ -87,8 +85,8 @@ def live_api_replay(film_log: DataFrame, actor_log: DataFrame, link_log: DataFra
                              F.lit(True).alias("f_found"))
     ap = actor_parents.select("actor_id", *[F.col(c).alias(f"a{c}") for c in ("_pt", "_pr", "_pq")],
                               F.lit(True).alias("a_found"))
-    checked = join_unique_parent(links, fp, "film_id", "left", hot_rows)
-    checked = join_unique_parent(checked, ap, "actor_id", "left", hot_rows)
+    checked = links.join(fp, "film_id", "left")
+    checked = checked.join(ap, "actor_id", "left")
     fk_ok = F.coalesce(_exists_before("f"), F.lit(False)) & F.coalesce(_exists_before("a"), F.lit(False))
     checked = materialize(checked.select("request_id", "received_at", "_pre", "film_id", "actor_id",
                                          "_t", "_r", "_q", fk_ok.alias("_fk_ok")), "replay-checked")

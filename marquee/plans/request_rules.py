@@ -15,7 +15,6 @@ from marquee.functions.requests import (
     KEYS_COL, JsonField, body_status, first_missing, with_fields, with_parsed_body,
 )
 from marquee.operators.constraints import assign_dense_ids, flag_missing_parent, flag_repeated_keys, max_key
-from marquee.operators.joins import DEFAULT_HOT_ROWS
 from marquee.plans.requests import FILM_FIELDS, TITLE_LIMIT
 from marquee.session import checkpoint_root, materialize
 from marquee.sources.tables import read_table
@@ -107,12 +106,11 @@ def enforce_link_primary_key(log: DataFrame, film_actors: DataFrame) -> DataFram
     return flagged.select("request_id", "film_id", "actor_id", "duplicate")
 
 
-def enforce_link_foreign_key(log: DataFrame, films: DataFrame, actors: DataFrame,
-                             hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def enforce_link_foreign_key(log: DataFrame, films: DataFrame, actors: DataFrame) -> DataFrame:
     """Link requests flagged when a non-NULL id has no parent row."""
     ids = _link_ids(log, allow_null=True)
-    flagged = flag_missing_parent(ids, "film_id", films, "film_id", "missing_film", hot_rows)
-    flagged = flag_missing_parent(flagged, "actor_id", actors, "actor_id", "missing_actor", hot_rows)
+    flagged = flag_missing_parent(ids, "film_id", films, "film_id", "missing_film")
+    flagged = flag_missing_parent(flagged, "actor_id", actors, "actor_id", "missing_actor")
     return flagged.select("request_id", "film_id", "actor_id", "missing_film", "missing_actor",
                           (F.col("missing_film") | F.col("missing_actor")).alias("rejected"))
 

@@ -19,7 +19,6 @@ from marquee.functions.requests import (
     KEYS_COL, VARIANT_COL, JsonField, body_status, first_missing, with_fields, with_parsed_body,
 )
 from marquee.operators.constraints import check_violation, first_of_key, flag_missing_parent
-from marquee.operators.joins import DEFAULT_HOT_ROWS
 from marquee.session import materialize, release
 
 ACCEPTED = "accepted"
@@ -157,7 +156,7 @@ def link_fields(requests: DataFrame) -> DataFrame:
 
 
 def judge_links(requests: DataFrame, films: DataFrame, actors: DataFrame,
-                film_actors: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,
+                film_actors: DataFrame,
                 seen: DataFrame | None = None) -> DataFrame:
     """Outcome of each add-link request, judged as if sent one at a time in
     request_id order: malformed_json, empty_body, missing_field, bad_number,
@@ -177,8 +176,8 @@ def judge_links(requests: DataFrame, films: DataFrame, actors: DataFrame,
     # times, so they are written out once rather than re-parsed.
     staged = materialize(f.select("request_id", "received_at", pre.alias("_pre"),
                                   "film_id", "actor_id"), "links-parsed")
-    checked = flag_missing_parent(staged, "film_id", films, "film_id", "_no_film", hot_rows)
-    checked = flag_missing_parent(checked, "actor_id", actors, "actor_id", "_no_actor", hot_rows)
+    checked = flag_missing_parent(staged, "film_id", films, "film_id", "_no_film")
+    checked = flag_missing_parent(checked, "actor_id", actors, "actor_id", "_no_actor")
     checked = materialize(checked, "links-checked")
     release(staged)  # the checked copy carries everything still needed
     fk_failed = F.col("_no_film") | F.col("_no_actor")

@@ -13,8 +13,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from marquee.schema import TableSpec
-
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -61,7 +59,8 @@ def create_table(spark: SparkSession, database: str, table: str, schema: T.Struc
     _ensure_folder(spark, location)
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    parts = (f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(partition_by)})"
+             if partition_by else "")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet{parts} "
               f"LOCATION '{location}'")
     return name
@@ -71,30 +70,13 @@ def table_exists(spark: SparkSession, database: str, table: str) -> bool:
     return spark.catalog.tableExists(f"{database}.{table}")
 
 
-def insert(df: DataFrame, table: str, overwrite: bool = False,
-           only_present_partitions: bool = True) -> None:
+def insert(df: DataFrame, table: str, overwrite: bool = False) -> None:
     """Insert into a catalog table, matching columns by name first.
 
     ``insertInto`` is positional, so the frame is reordered to the table's
-    columns.  An overwrite of a partitioned table replaces only the
-    partitions present in the frame unless ``only_present_partitions`` is
-    false, in which case the whole table is replaced.
+    columns.  An overwrite of a partitioned table replaces only the partitions
+    present in the frame: that is a property of the table, so writers of
+    different partitions can run at once.
     """
-    spark = df.sparkSession
-    columns = spark.table(table).columns
-    ordered = df.select(*[f"`{c}`" for c in columns])
-    mode = "dynamic" if only_present_partitions else "static"
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
-    try:
-        ordered.write.insertInto(table, overwrite=overwrite)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def table_for_spec(spark: SparkSession, database: str, location_root: str,
-                   table_spec: TableSpec, name: str | None = None,
-                   replace: bool = False) -> str:
-    table = name or table_spec.name
-    return create_table(spark, database, table, table_spec.schema,
-                        f"{location_root}/{table}", replace=replace)
+    columns = df.sparkSession.table(table).columns
+    df.select(*[f"`{c}`" for c in columns]).write.insertInto(table, overwrite=overwrite)

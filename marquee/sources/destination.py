@@ -7,6 +7,7 @@ refreshes every cached plan that reads the table.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ class Destination:
         self.database = database
         self.location = location.rstrip("/")
         catalog.create_database(spark, database, f"{self.location}/_db")
+        self._register_stored()
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "Destination":
@@ -43,51 +45,90 @@ class Destination:
                replace: bool = False) -> str:
         """Create the table empty; ``replace`` drops an existing one and
         clears its contents with an INSERT OVERWRITE of no rows."""
+        if replace and partition_by:
+            raise ValueError("a partitioned table is written partition by partition, not replaced")
         name = self.name(table)
-        if replace and self.exists(table):
+        stored = self.exists(table)
+        if replace and stored:
             self.spark.sql(f"DROP TABLE {name}")
-            catalog.create_table(self.spark, self.database, table, schema, self.path(table),
-                                 partition_by)
-            self.insert(self.spark.createDataFrame([], schema), table, overwrite=True,
-                        only_present_partitions=False)
-            return name
-        return catalog.create_table(self.spark, self.database, table, schema, self.path(table),
-                                    partition_by)
+        if replace or not stored:
+            layout = T.StructType([T.StructField("_", schema, metadata={"partition_by": list(partition_by)})])
+            self._write_text(f"_tables/{table}", layout.json())
+            catalog.create_table(self.spark, self.database, table, schema, self.path(table), partition_by)
+        if replace and stored:
+            self.insert(self.spark.createDataFrame([], schema), table, overwrite=True)
+        return name
+
+    def _register_stored(self) -> None:
+        """Register the tables an earlier session left here.
+
+        The catalog may live no longer than its session; the folder keeps each
+        table's layout beside its data.
+        """
+        fs, folder = self._file("_tables")
+        if not fs.exists(folder):
+            return
+        for status in fs.listStatus(folder):
+            table = status.getPath().getName()
+            if self.exists(table):
+                continue
+            field = T.StructType.fromJson(json.loads(self._read_text(f"_tables/{table}"))).fields[0]
+            partition_by = tuple(field.metadata["partition_by"])
+            name = catalog.create_table(self.spark, self.database, table, field.dataType, self.path(table), partition_by)
+            if partition_by:
+                self.spark.sql(f"MSCK REPAIR TABLE {name}")
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def insert(self, df: DataFrame, table: str, overwrite: bool = False,
-               only_present_partitions: bool = True) -> None:
-        catalog.insert(df, self.name(table), overwrite=overwrite,
-                       only_present_partitions=only_present_partitions)
+    def insert(self, df: DataFrame, table: str, overwrite: bool = False) -> None:
+        catalog.insert(df, self.name(table), overwrite=overwrite)
 
     def load(self, table: str, df: DataFrame, schema: T.StructType | None = None,
              replace: bool = True) -> str:
         """Create ``table`` with the frame's (or the given) schema and fill it."""
         self.create(table, schema or df.schema, replace=replace)
-        self.insert(df, table, overwrite=True, only_present_partitions=False)
+        self.insert(df, table, overwrite=True)
         return self.name(table)
 
     def count(self, table: str) -> int:
         return self.table(table).count()
 
-    # -- markers ---------------------------------------------------------
+    # -- small files beside the tables -------------------------------------
     #
-    # A marker is an empty file under ``<location>/_markers``; checking one
-    # is a file-system lookup on the Spark driver, not a Spark job.
+    # Reading one is a file-system call on the Spark driver, not a Spark job.
 
-    def _marker_path(self, marker: str):
-        jvm = self.spark.sparkContext._jvm
-        safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in marker)
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.location}/_markers/{safe}")
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs, path
+    def _file(self, name: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.location}/{name}")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _write_text(self, name: str, text: str) -> None:
+        fs, path = self._file(name)
+        stream = fs.create(path, True)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+
+    def _read_text(self, name: str) -> str:
+        fs, path = self._file(name)
+        stream = fs.open(path)
+        text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return text
+
+    # A marker is a file under ``_markers`` that says whether a step is done.
+
+    @staticmethod
+    def _marker(marker: str) -> str:
+        return "_markers/" + "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in marker)
 
     def has_marker(self, marker: str) -> bool:
-        fs, path = self._marker_path(marker)
-        return bool(fs.exists(path))
+        fs, path = self._file(self._marker(marker))
+        return bool(fs.exists(path)) and self._read_text(self._marker(marker)) == "done"
 
     def write_marker(self, marker: str) -> None:
-        fs, path = self._marker_path(marker)
-        fs.create(path, True).close()
+        self._write_text(self._marker(marker), "done")
+
+    def withdraw_marker(self, marker: str) -> None:
+        """Say that the step is no longer done, before repeating it."""
+        if self.has_marker(marker):
+            self._write_text(self._marker(marker), "withdrawn")

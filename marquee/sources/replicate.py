@@ -80,7 +80,7 @@ def full_refresh_load(snapshot: DataFrame, dest: Destination, table: str) -> Dat
     (destructive: rows only in the destination are gone)."""
     if not dest.exists(table):
         dest.create(table, snapshot.schema)
-    dest.insert(snapshot, table, overwrite=True, only_present_partitions=False)
+    dest.insert(snapshot, table, overwrite=True)
     return dest.table(table)
 
 
@@ -101,9 +101,10 @@ def replicate_all_tables(sources: dict[str, DataFrame], dest: Destination,
     """Replace every destination table with its source, verify the stored
     counts against the source, and write the completion marker last.
 
-    Parents are loaded before children.  Any failure raises
-    :class:`LoadError` and leaves no marker.
+    Parents are loaded before children.  An earlier load's marker is
+    withdrawn first, so any failure raises :class:`LoadError` and leaves none.
     """
+    dest.withdraw_marker(marker)
     try:
         for name, df in sources.items():
             full_refresh_load(df, dest, name)

@@ -1,7 +1,7 @@
 """Streaming ingest: request logs read as streams, judged per micro-batch.
 
-Each micro-batch is one ingest load named after the stream and the batch
-id, so the steps of :class:`~marquee.plans.ingest.Ingestor` make the sink
+Each micro-batch is one ingest load named after the streaming query and the
+batch, so the steps of :class:`~marquee.plans.ingest.Ingestor` make the sink
 exactly-once: a batch replayed after a failure rewrites the same ingest-log
 partition and appends only keys the target still lacks, and a request_id
 judged in an earlier batch is skipped when it is redelivered.  The stream's
@@ -18,16 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.operators.joins import join_unique_parent
 from marquee.plans import models
 from marquee.plans.ingest import Ingestor
 from marquee.schema import FILM_COLUMNS, REQUEST_SCHEMA
+from marquee.session import materialize, release
 from marquee.sources.destination import Destination
 from marquee.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
 MART = "film_ratings_mart"
+# Film ids stored together; a changed film has so many rewritten at most.
+MART_RANGE = 100_000
 
 
 def _as_stream_path(path: str) -> str:
@@ -38,55 +40,72 @@ def _as_stream_path(path: str) -> str:
     return path
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                    redelivery_window: str | None = None) -> DataFrame:
-    """A request log (a Parquet file, folder or glob) as a stream, declared schema.
-
-    With ``redelivery_window`` (for example ``"2 days"``), redeliveries of a
-    request_id within that much event time of each other are dropped in the
-    stream itself, with bounded state.  This only saves work: the ingest log
-    still skips any request judged before, however late its copy arrives.
-    """
+def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A request log (a Parquet file, folder or glob) as a stream, declared schema."""
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(_as_stream_path(path))
-    if redelivery_window:
-        stream = (stream.withWatermark("received_at", redelivery_window)
-                        .dropDuplicatesWithinWatermark(["request_id"]))
-    return stream
+    return reader.parquet(_as_stream_path(path))
 
 
 def refresh_mart(dest: Destination, mart: str = MART) -> None:
-    """Add the film_ratings rows of films the mart does not hold yet.
+    """Bring the stored film_ratings rows up to date.
 
-    Only those films' links are aggregated (a semi join restricts the links
-    before the aggregate), so a refresh costs what the new films need; a
-    refresh that failed earlier is caught up by the next one.
+    Each stored row keeps a digest of its film and cast, so the films that are
+    new or changed since, such as one that gained its first cast link, are
+    found without building any cast list.  New films are appended.  Changed
+    ones are rewritten together with the range of film ids they are stored in.
+    A refresh that failed earlier is caught up by the next one.
     """
-    films = dest.table("films")
+    films, links, actors = dest.table("films"), dest.table("film_actors"), dest.table("actors")
     if not dest.exists(mart):
-        dest.create(mart, models.film_ratings(films, dest.table("film_actors"),
-                                              dest.table("actors")).schema)
-    missing = films.join(dest.table(mart).select("film_id"), "film_id", "left_anti")
-    links = join_unique_parent(dest.table("film_actors"), missing.select("film_id"), "film_id", "left_semi")
-    dest.insert(models.film_ratings(missing, links, dest.table("actors")), mart)
+        row = models.film_ratings(films, links, actors).schema
+        dest.create(mart, T.StructType([*row.fields, T.StructField("digest", T.LongType()),
+                                        T.StructField("id_range", T.LongType())]), partition_by=("id_range",))
+    casts = (links.join(actors, "actor_id").groupBy("film_id")
+             .agg(F.sum(F.xxhash64("actor_id", "actor_name").cast("decimal(38,0)")).alias("_cast")))
+    digests = films.join(casts, "film_id", "left").select("film_id", F.xxhash64(*FILM_COLUMNS, "_cast").alias("digest"))
+    known = dest.table(mart).select("film_id", F.col("digest").alias("_known"), F.lit(True).alias("_stored"))
+    stale = materialize(digests.join(known, "film_id", "left")
+                        .where(~F.col("digest").eqNullSafe(F.col("_known")))
+                        .select("film_id", "digest", F.floor(F.col("film_id") / MART_RANGE).alias("id_range"),
+                                F.coalesce("_stored", F.lit(False)).alias("_stored")), "stale-films")
+    ids = stale.select("film_id")
+    rows = (models.film_ratings(films.join(ids, "film_id", "left_semi"), links.join(ids, "film_id", "left_semi"), actors)
+            .join(stale, "film_id"))
+    changed = stale.where("_stored").select("id_range").distinct()
+    if changed.isEmpty():
+        dest.insert(rows, mart)
+    else:
+        touched = dest.table(mart).join(changed, "id_range", "left_semi").join(ids, "film_id", "left_anti")
+        # A table can't be overwritten while it is read.
+        rewritten = materialize(touched.unionByName(
+            rows.join(changed, "id_range", "left_semi").drop("_stored")), "mart-ranges")
+        dest.insert(rewritten, mart, overwrite=True)
+        dest.insert(rows.join(changed, "id_range", "left_anti"), mart)
+        release(rewritten)
+    release(stale)
 
 
 def run_stream(stream: DataFrame, ingestor: Ingestor, route: str, name: str, checkpoint: str,
-               after_batch: Callable[[int], None] | None = None, available_now: bool = True):
-    """Start a stream whose micro-batches are ingest loads of ``route``."""
+               after_batch: Callable[[str], None] | None = None, available_now: bool = True):
+    """Start a stream whose micro-batches are ingest loads of ``route``.
+
+    A load is named after the streaming query's own id, which its checkpoint
+    keeps across restarts, and the batch.  Another stream into the same
+    destination has another id, so its batches are loads of their own.
+    ``after_batch`` is given the load's name.
+    """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"{name}-{batch_id}"
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load_id = f"{name}-{query_id}-{batch_id}"
         ingestor.judge_load_by_name(route, batch, load_id)
         if ingestor.apply:
             ingestor.apply_load_by_name(route, load_id)
         if after_batch is not None:
-            after_batch(batch_id)
+            after_batch(load_id)
 
-    # ``name`` fixes the load ids, so it must stay the same across restarts
-    # of one stream; the checkpoint location identifies the query itself.
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -102,27 +121,27 @@ def stream_ingest_refresh(spark: SparkSession, log_path: str, dest: Destination,
     on a ten-second trigger until the query is stopped."""
     ingestor = Ingestor(dest)
 
-    def refresh(batch_id: int) -> None:
+    def refresh(load_id: str) -> None:
         try:
             refresh_mart(dest)
         except Exception:
-            log.exception("mart refresh after batch %s failed; the next refresh catches up", batch_id)
+            log.exception("mart refresh after load %s failed; the next refresh catches up", load_id)
 
     refresh_mart(dest)
     query = run_stream(read_log_stream(spark, log_path, max_files_per_trigger), ingestor, "films",
                        "film_requests_stream", checkpoint, refresh, available_now)
     query.awaitTermination()
     refresh_mart(dest)
-    return models.order_by_key(dest.table(MART))
+    return models.order_by_key(dest.table(MART).drop("digest", "id_range"))
 
 
 def stream_ingest_table(spark: SparkSession, route: str, log_path: str, dest: Destination,
                         checkpoint: str, max_files_per_trigger: int | None = None,
-                        available_now: bool = True, redelivery_window: str | None = None) -> DataFrame:
+                        available_now: bool = True) -> DataFrame:
     """Ingest one route's log as a stream into its target; returns the target
     once the stream stops (at once when draining with ``available_now``)."""
     ingestor = Ingestor(dest)
-    stream = read_log_stream(spark, log_path, max_files_per_trigger, redelivery_window)
+    stream = read_log_stream(spark, log_path, max_files_per_trigger)
     query = run_stream(stream, ingestor, route,
                        f"{route}_requests_stream", checkpoint, None, available_now)
     query.awaitTermination()
@@ -149,9 +168,8 @@ def stream_outcome_counts(spark: SparkSession, logs: dict[str, str], dest: Desti
     ingestor = Ingestor(dest, apply=False)
     dest.create(COUNTS, _COUNTS_SCHEMA, partition_by=("route", "load_id"))
 
-    def counter(route: str, name: str):
-        def after(batch_id: int) -> None:
-            load_id = f"{name}-{batch_id}"
+    def counter(route: str):
+        def after(load_id: str) -> None:
             batch_counts = (ingestor.outcomes(route, load_id).groupBy("outcome")
                             .agg(F.count(F.lit(1)).alias("requests"))
                             .select("outcome", "requests", F.lit(route).alias("route"),
@@ -163,7 +181,7 @@ def stream_outcome_counts(spark: SparkSession, logs: dict[str, str], dest: Desti
     for route, path in logs.items():
         name = f"{route}_outcomes_stream"
         queries.append(run_stream(read_log_stream(spark, path, max_files_per_trigger), ingestor, route,
-                                  name, f"{checkpoint_root}/{route}", counter(route, name)))
+                                  name, f"{checkpoint_root}/{route}", counter(route)))
     for q in queries:
         q.awaitTermination()
     return running_counts(dest)

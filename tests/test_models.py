@@ -59,10 +59,9 @@ def _tiny(spark):
     return films, links, actors
 
 
-@pytest.mark.parametrize("hot_rows", [1, 1_000_000])
-def test_film_ratings_edge_cases(spark, hot_rows):
+def test_film_ratings_edge_cases(spark):
     films, links, actors = _tiny(spark)
-    rows = {r.film_id: r for r in models.film_ratings(films, links, actors, hot_rows).collect()}
+    rows = {r.film_id: r for r in models.film_ratings(films, links, actors).collect()}
     assert [rows[i].rating_category for i in range(1, 8)] == [
         "Excellent", "Good", "Good", "Average", "Average", "Poor", "Poor"]
     assert rows[1].actors == "Zed, Ann, Ann"            # actor_id order, repeats kept
@@ -99,13 +98,12 @@ def test_published_view_matches_the_model(spark, sf01):
     assert via_view == direct
 
 
-@pytest.mark.parametrize("hot_rows", [1, 1_000_000])
-def test_link_joins_with_hot_keys(spark, hot_rows):
+def test_link_joins_with_hot_keys(spark):
     films, links, actors = _tiny(spark)
-    got = sorted(map(tuple, models.join_film_links(films, links, hot_rows).collect()), key=repr)
+    got = sorted(map(tuple, models.join_film_links(films, links).collect()), key=repr)
     plain = sorted(map(tuple, films.select("film_id", "title").join(links, "film_id", "left").collect()), key=repr)
     assert got == plain
-    got = sorted(map(tuple, models.join_link_actors(links, actors, hot_rows).collect()), key=repr)
+    got = sorted(map(tuple, models.join_link_actors(links, actors).collect()), key=repr)
     plain = sorted(map(tuple, links.join(actors, "actor_id", "left")
                        .select("film_id", "actor_id", "actor_name").collect()), key=repr)
     assert got == plain

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import random
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marquee.operators.constraints import assign_dense_ids
-from marquee.operators.joins import join_unique_parent
 from marquee.plans import analytics, ingest, models
 from marquee.plans import requests as RQ
 from marquee.sources.tables import read_table
@@ -45,18 +42,6 @@ def test_dense_ids_are_ranks(spark, ids, start):
     assert got == {k: start + i + 1 for i, k in enumerate(sorted(ids))}
 
 
-def test_hot_key_join_equals_plain_join(spark):
-    rng = random.Random(7)
-    child = [(i, 1 if i % 3 == 0 else rng.randint(2, 40) if i % 7 else None) for i in range(600)]
-    parent = [(k, f"name{k}") for k in range(1, 30)]
-    c = spark.createDataFrame(child, "id bigint, key bigint")
-    p = spark.createDataFrame(parent, "key bigint, name string")
-    for how in ("inner", "left", "left_semi", "left_anti"):
-        split = sorted(map(tuple, join_unique_parent(c, p, "key", how, hot_rows=50).collect()), key=repr)
-        plain = sorted(map(tuple, c.join(p, "key", how).collect()), key=repr)
-        assert split == plain, how
-
-
 def test_ingest_summaries(spark, sf001):
     ingestor = ingest.ingest_all(spark, sf001)
     outcomes = ingest.all_outcomes(ingestor)
@@ -75,10 +60,11 @@ def test_ingest_summaries(spark, sf001):
     assert report == rejected
 
 
-def test_hot_keys_take_a_broadcast_branch(spark):
-    child = spark.createDataFrame([(i, 1 if i % 2 else i) for i in range(40)], "id bigint, key bigint")
-    parent = spark.createDataFrame([(k, f"p{k}") for k in range(40)], "key bigint, name string")
-    split = _plan(join_unique_parent(child, parent, "key", "left", hot_rows=5))
-    assert "Union" in split and "BroadcastHashJoin" in split
-    plain = _plan(join_unique_parent(child, parent, "key", "left", hot_rows=10**6))
-    assert "Union" not in plain
+def test_models_read_each_table_once(spark, sf001):
+    def scans(df, table):
+        return sum("FileScan" in line and f"/{table}.parquet" in line for line in _plan(df).splitlines())
+
+    for query in (models.join_link_actors_query, models.film_ratings_query):
+        assert scans(query(spark, sf001), "film_actors") == 1
+    for query in (models.films_without_cast_query, models.film_rating_stats_query, models.join_film_links_query):
+        assert scans(query(spark, sf001), "films") == 1

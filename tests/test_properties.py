@@ -77,14 +77,14 @@ def link_body(draw):
 
 
 @settings(max_examples=6, deadline=None)
-@given(st.lists(link_body(), min_size=1, max_size=30), st.integers(1, 4))
-def test_links_batch_equals_one_at_a_time(spark, bodies, hot_rows):
+@given(st.lists(link_body(), min_size=1, max_size=30))
+def test_links_batch_equals_one_at_a_time(spark, bodies):
     rows = [(i + 1, None, b) for i, b in enumerate(bodies)]
     log = spark.createDataFrame(rows, SCHEMA)
     films = spark.createDataFrame([(i,) for i in (1, 2, 3, 4)], "film_id bigint")
     actors = spark.createDataFrame([(i,) for i in (1, 2, 3, 5)], "actor_id bigint")
     stored = spark.createDataFrame([(1, 1), (2, 3)], "film_id bigint, actor_id bigint")
     got = {r.request_id: (r.outcome, (r.film_id, r.actor_id) if r.outcome == "accepted" else None)
-           for r in RQ.judge_links(log, films, actors, stored, hot_rows=hot_rows).collect()}
+           for r in RQ.judge_links(log, films, actors, stored).collect()}
     expected = B.judge_links([(rid, p) for rid, _t, p in rows], {1, 2, 3, 4}, {1, 2, 3, 5}, {(1, 1), (2, 3)})
     assert got == expected

@@ -124,7 +124,7 @@ def test_judges_match_brute_force(spark, logs):
     got = {r.request_id: (r.outcome, (r.film_id, r.actor_id) if r.outcome == "accepted" else None)
            for r in RQ.judge_links(read_table(spark, root, "link_requests"), read_table(spark, root, "films"),
                                    read_table(spark, root, "actors"),
-                                   read_table(spark, root, "film_actors"), hot_rows=50).collect()}
+                                   read_table(spark, root, "film_actors")).collect()}
     assert got == B.judge_links(list(lr.items()), films, actors, pairs)
 
 
@@ -162,3 +162,22 @@ def test_film_rule_edges(spark):
         assert B.judge_film(payload)[0] == outcome, payload
     assert got[4].user_rating == Decimal("1.0") and got[5].user_rating == Decimal("5.0")
     assert got[15].rating == "PG-13     "
+
+
+def test_text_after_a_body_and_odd_numbers_are_refused(spark):
+    # Bodies made up for the test.
+    film = '{"title": "T", "release_date": "2020-01-02", "price": %s, "rating": "G", "user_rating": 3}'
+    log = spark.createDataFrame([
+        (1, None, film % 1 + " x"), (2, None, film % 1 + "}"), (3, None, film % '"12.99\\n"'), (4, None, film % 12.99),
+        (5, None, '{"x": {"title": 1.50}, "title": 1.5, "release_date": "2020-01-02", "price": 1, "rating": "G", "user_rating": 3}'),
+    ], "request_id bigint, received_at timestamp, payload string")
+    got = {r.request_id: r for r in RQ.judge_films(log).collect()}
+    assert [got[i].outcome for i in range(1, 6)] == ["malformed_json", "malformed_json", "bad_number", "accepted", "accepted"]
+    assert got[5].title == "1.5"
+    ids = ['"1\\n"', "1.00000000001", "1e-12", "1e-25", "1.0"]
+    links = spark.createDataFrame([(i, None, '{"film_id": %s, "actor_id": 1}' % x) for i, x in enumerate(ids)],
+                                  "request_id bigint, received_at timestamp, payload string")
+    one = spark.createDataFrame([(1, 1)], "film_id bigint, actor_id bigint")
+    got = {r.request_id: r.outcome for r in RQ.judge_links(
+        links, one.select("film_id"), one.select("actor_id"), one.limit(0)).collect()}
+    assert [got[i] for i in range(5)] == ["bad_number"] * 4 + ["accepted"]

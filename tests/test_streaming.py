@@ -148,17 +148,3 @@ def test_link_stream_with_restart_equals_batch(spark, sf001):
     batch = _dest(spark, sf001, ("films", "actors", "film_actors"))
     I.Ingestor(batch).run("film_actors", log, "once")
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, batch.table("film_actors").collect()))
-
-
-def test_redelivery_window_changes_nothing(spark, sf001):
-    scratch = tempfile.mkdtemp(prefix="stream-window-", dir="/tmp")
-    log = read_table(spark, sf001, "actor_requests")
-    parts = _split_log(spark, log, scratch, parts=3)
-    landing = os.path.join(scratch, "landing")
-    _land(parts, landing)
-    plain = S.stream_ingest_table(spark, "actors", landing, _dest(spark, sf001, ("actors",)),
-                                  os.path.join(scratch, "ckpt-a"), max_files_per_trigger=1)
-    windowed = S.stream_ingest_table(spark, "actors", landing, _dest(spark, sf001, ("actors",)),
-                                     os.path.join(scratch, "ckpt-b"), max_files_per_trigger=1,
-                                     redelivery_window="2 days")
-    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, windowed.collect()))
