@@ -36,11 +36,12 @@ def sample_texts(documents: DataFrame, labels: DataFrame, target: str, usable: C
 
 
 def trained_once(sample: DataFrame, fit: Callable[[list, list], Any]) -> Any:
-    """``fit(texts, labels)`` run in one task over a bounded sample."""
+    """``fit(texts, labels)`` run in one task over a bounded sample, which may be empty."""
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"text": [], "label": []}), *batches])
         rows = rows.sort_values(["label", "text"], kind="stable")
         yield pd.DataFrame({"model": [pickle.dumps(fit(rows["text"].tolist(), rows["label"].astype(int).tolist()))]})
 
-    return pickle.loads(sample.repartition(1).mapInPandas(train, "model binary").first()["model"])
+    trained = sample.repartition(1).mapInPandas(train, "model binary").first()
+    return pickle.loads(trained["model"]) if trained else fit([], [])

@@ -24,6 +24,7 @@ import sys
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from types import ModuleType
 
 import numpy as np
@@ -37,7 +38,7 @@ from marquee.llm.word_hashes import in_chunks
 # A document without an id is stored under the smallest 64-bit integer.
 NO_ID = np.iinfo(np.int64).min
 # Words whose ids a Python worker remembers, and the longest word worth remembering.
-_REMEMBERED, _LONGEST = 250_000, 48
+_REMEMBERED, _LONGEST = 400_000, 12
 
 
 @dataclass
@@ -147,7 +148,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_json: str, en
         doc_ids, ends = [], [0]
         for batch in batches:
             doc_ids.append(batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False).astype("<i8"))
-            for texts in in_chunks(batch.column("text").to_pylist(), 1 << 20):
+            few = (batch.column("text").slice(at, 64).to_pylist() for at in range(0, batch.num_rows, 64))
+            for texts in in_chunks(chain.from_iterable(few), 1 << 21):
                 records = encoder(texts)
                 ends += (ends[-1] + np.cumsum([len(r) // width for r in records])).tolist()
                 yield pa.record_batch([pa.array([r[:-1] for r in records], pa.binary())], ["record"])

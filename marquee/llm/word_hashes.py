@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,7 +63,7 @@ def hash_words(words: Words, prefixes: tuple[int, ...] = ()) -> list[np.ndarray]
     return [mix(x) for x in out]
 
 
-def in_chunks(texts: list[str | None], characters: int = 1 << 19) -> Iterator[list[str | None]]:
+def in_chunks(texts: Iterable[str | None], characters: int = 1 << 19) -> Iterator[list[str | None]]:
     """Cut a batch of texts into runs of about so many characters."""
     chunk, size = [], 0
     for text in texts:
