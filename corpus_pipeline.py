@@ -12,21 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import decontamination, mixing, near_copies, queries, toxicity
+from marquee.llm.batches import small_batches
 from marquee.session import checkpoint_root
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents the toxicity model rejects."""
+    small_batches(spark)
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir, docs))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-copies."""
+    small_batches(spark)
     return near_copies.drop_near_copies(docs, shingle_words=3, max_distance=3)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
+    small_batches(spark)
     return decontamination.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
@@ -37,6 +41,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the corpus as token files; one row per document in them."""
+    small_batches(spark)
     return queries.tokens_of(spark, docs)
 
 

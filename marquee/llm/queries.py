@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import (decontamination, labelled, main_text, mixing, near_copies, placement, quality, token_files,
                          toxicity, url_rules, vector_search)
+from marquee.llm.batches import small_batches
 from marquee.session import checkpoint_root
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -33,6 +34,7 @@ END_ID = 1
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
