@@ -38,7 +38,7 @@ from marquee.llm.word_hashes import in_chunks
 # A document without an id is stored under the smallest 64-bit integer.
 NO_ID = np.iinfo(np.int64).min
 # Words whose ids a Python worker remembers, and the longest word worth remembering.
-_REMEMBERED, _LONGEST = 400_000, 12
+_REMEMBERED, _LONGEST = 250_000, 12
 
 
 @dataclass
@@ -73,10 +73,15 @@ def open_folder(folder: str) -> tuple[list[TokenFile], np.ndarray]:
     return files, np.cumsum([0, *(len(f.ids) for f in files)])[:len(files)]
 
 
-def _remembered(key: int) -> dict[str, bytes]:
-    """Words this Python worker has encoded before, kept from task to task."""
-    store = sys.modules.setdefault("_marquee_encoded_words", ModuleType("_marquee_encoded_words")).__dict__
-    return store.setdefault(str(key), {"": b""})
+def _worker_state(definition: str, kind: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    """The tokenizer and the words this Python worker has encoded before, kept from task to task."""
+    # Spark runs a worker per core; threads of the tokenizer's own only add memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    store = sys.modules.setdefault("_marquee_encoders", ModuleType("_marquee_encoders")).__dict__
+    key = f"{zlib.crc32(definition.encode())} {kind}"
+    if key not in store:
+        store[key] = Tokenizer.from_str(definition), {"": b""}
+    return store[key]
 
 
 class _Encoder:
@@ -89,9 +94,9 @@ class _Encoder:
     """
 
     def __init__(self, definition: str, kind: str, end_id: int):
-        self.tokenizer, self.kind = Tokenizer.from_str(definition), kind
+        self.tokenizer, self.known = _worker_state(definition, kind)
+        self.kind = kind
         self.end = np.array([end_id], dtype=kind).tobytes()
-        self.known = _remembered(zlib.crc32(definition.encode()) * 8 + np.dtype(kind).itemsize)
         normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.lowers = normal is not None and normal.normalize_str("AÉ") == "aé"
         self.parts = split is not None and all(len(split.pre_tokenize_str(x)) == 2 for x in ("a.", "é,"))
@@ -149,7 +154,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_json: str, en
         for batch in batches:
             doc_ids.append(batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False).astype("<i8"))
             few = (batch.column("text").slice(at, 64).to_pylist() for at in range(0, batch.num_rows, 64))
-            for texts in in_chunks(chain.from_iterable(few), 1 << 21):
+            for texts in in_chunks(chain.from_iterable(few), 1 << 20):
                 records = encoder(texts)
                 ends += (ends[-1] + np.cumsum([len(r) // width for r in records])).tolist()
                 yield pa.record_batch([pa.array([r[:-1] for r in records], pa.binary())], ["record"])
