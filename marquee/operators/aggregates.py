@@ -22,10 +22,11 @@ def string_agg_by(df: DataFrame, keys: list[str], value: str, order_by: str,
     return df.groupBy(*keys).agg(ordered_string_agg(value, order_by, separator).alias(alias))
 
 
-def exact_mean(c: str, scale: int = 1) -> Column:
+def exact_mean(c: str, scale: int = 2) -> Column:
     """Mean of the non-NULL values as a double: the exact decimal sum divided
     by the count, so the result does not depend on summation order.  The sum
-    has all 38 digits, so it holds any number of rows."""
+    has all 38 digits, so it holds any number of rows; ``scale`` must cover the
+    column's own, as two places do for prices and scores."""
     return F.sum(F.col(c).cast(f"decimal(38,{scale})")).cast("double") / F.count(F.col(c))
 
 
