@@ -39,6 +39,8 @@ from marquee.llm.word_hashes import in_chunks
 NO_ID = np.iinfo(np.int64).min
 # Words whose ids a Python worker remembers, and the longest word worth remembering.
 _REMEMBERED, _LONGEST = 250_000, 12
+# Signs that may follow a word.
+_AFTER = ".,;:!?#$%&*"
 
 
 @dataclass
@@ -89,8 +91,8 @@ class _Encoder:
 
     The tokenizer never joins characters across a space or a line break, so
     each piece between them is encoded once and remembered.  Where it also
-    keeps letters apart from a full stop or comma after them, the word before
-    is looked up by itself; where it lower-cases, so is the text beforehand.
+    keeps letters apart from the signs after them, the word and the signs are
+    looked up by themselves; where it lower-cases, so is the text beforehand.
     """
 
     def __init__(self, definition: str, kind: str, end_id: int):
@@ -99,10 +101,41 @@ class _Encoder:
         self.end = np.array([end_id], dtype=kind).tobytes()
         normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.lowers = normal is not None and normal.normalize_str("AÉ") == "aé"
-        self.parts = split is not None and all(len(split.pre_tokenize_str(x)) == 2 for x in ("a.", "é,"))
+        self.parts = split is not None and all(
+            len(split.pre_tokenize_str(letter + sign)) == 2 for letter in "aé" for sign in _AFTER)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        # Whether an id ends a word; None if the vocabulary doesn't tell.
+        self.ends_word = None
+        if suffix and split is not None and len(split.pre_tokenize_str("aé b")) == 2:
+            vocabulary = self.tokenizer.get_vocab()
+            self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def _stem(self, piece: str) -> str:
-        return piece[:-1] if self.parts and piece[-1] in ".,"  and piece[-2:-1].isalpha() else piece
+        stem = piece.rstrip(_AFTER) if self.parts else piece
+        return stem if stem[-1:].isalpha() else piece
+
+    def _ids(self, pieces: set[str]) -> dict[str, bytes]:
+        """The ids of each piece.
+
+        Words of letters are encoded as one text where ids tell the ends of
+        words, which takes a third of the time of encoding each by itself.
+        """
+        found = {}
+        words = [p for p in pieces if p.isalpha()] if self.ends_word is not None else []
+        if words:
+            joined, = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.array(joined.ids, dtype=self.kind)
+            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * ids.itemsize).tolist()
+            # Letters the tokenizer doesn't know as such would cut a word in two.
+            if len(ends) == len(words):
+                data = ids.tobytes()
+                found = {word: data[a:b] for word, a, b in zip(words, [0, *ends], ends)}
+        others = [p for p in pieces if p not in found]
+        if others:
+            encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+            found |= {p: np.array(e.ids, dtype=self.kind).tobytes() for p, e in zip(others, encoded)}
+        return found
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         cut = []
@@ -112,14 +145,15 @@ class _Encoder:
             if self.lowers and "Σ" not in text and "İ" not in text:
                 text = text.lower()
             cut.append(text.split(" "))
-        missing = {p for pieces in cut for p in pieces if p not in self.known}
-        stems = [s for s in {self._stem(p) for p in missing} | {".", ","} if s not in self.known]
-        new = {s: np.array(e.ids, dtype=self.kind).tobytes() for s, e in zip(
-            stems, self.tokenizer.encode_batch_fast(stems, add_special_tokens=False))} if stems else {}
-        for piece in missing:
+        missing = set().union(*cut).difference(self.known)
+        stems = {piece: self._stem(piece) for piece in missing}
+        signs = {piece[len(stem):] for piece, stem in stems.items()}
+        new = self._ids({*stems.values(), *signs}.difference(self.known))
+        for piece, stem in stems.items():
             if piece not in new:
-                stem = self._stem(piece)
-                new[piece] = (new.get(stem) or self.known.get(stem, b"")) + (new.get(piece[-1]) or self.known[piece[-1]])
+                sign = piece[len(stem):]
+                new[piece] = (new[stem] if stem in new else self.known[stem]) + (
+                    new[sign] if sign in new else self.known[sign])
         full = len(self.known) >= _REMEMBERED
         self.known.update(new)
         encoded = [b"".join([*map(self.known.__getitem__, pieces), self.end]) for pieces in cut]
