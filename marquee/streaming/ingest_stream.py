@@ -113,9 +113,9 @@ def run_stream(stream: DataFrame, ingestor: Ingestor, route: str, name: str, che
 
 def stream_ingest_refresh(spark: SparkSession, log_path: str, dest: Destination, checkpoint: str,
                           max_files_per_trigger: int | None = None,
-                          available_now: bool = True) -> DataFrame:
-    """Ingest add-film requests as a stream and refresh the mart after each
-    batch.  A failed refresh is logged and leaves the batch's inserts in
+                          available_now: bool = True, route: str = "films") -> DataFrame:
+    """Ingest one route's requests, by default new films, as a stream and
+    refresh the mart after each batch.  A failed refresh is logged and leaves the batch's inserts in
     place; the next refresh includes them.  With ``available_now`` the job
     drains what has arrived and returns the mart; otherwise it keeps running
     on a ten-second trigger until the query is stopped."""
@@ -128,8 +128,8 @@ def stream_ingest_refresh(spark: SparkSession, log_path: str, dest: Destination,
             log.exception("mart refresh after load %s failed; the next refresh catches up", load_id)
 
     refresh_mart(dest)
-    query = run_stream(read_log_stream(spark, log_path, max_files_per_trigger), ingestor, "films",
-                       "film_requests_stream", checkpoint, refresh, available_now)
+    query = run_stream(read_log_stream(spark, log_path, max_files_per_trigger), ingestor, route,
+                       f"{route.removesuffix('s')}_requests_stream", checkpoint, refresh, available_now)
     query.awaitTermination()
     refresh_mart(dest)
     return models.order_by_key(dest.table(MART).drop("digest", "id_range"))
@@ -209,6 +209,14 @@ def stream_ingest_refresh_query(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*FILM_COLUMNS, "rating_category", "actors")
 
 
+def stream_cast_refresh_query(spark: SparkSession, root: str) -> DataFrame:
+    """Cast links arrive as a stream, and the stored mart follows them."""
+    dest = _dest(spark, root, "stream-casts", ("films", "actors", "film_actors"))
+    out = stream_ingest_refresh(spark, table_path(root, "link_requests"), dest,
+                                f"{dest.location}/_checkpoints/casts", route="film_actors")
+    return out.select(*FILM_COLUMNS, "rating_category", "actors")
+
+
 def stream_ingest_actors_query(spark: SparkSession, root: str) -> DataFrame:
     dest = _dest(spark, root, "stream-actors", ("actors",))
     return stream_ingest_table(spark, "actors", table_path(root, "actor_requests"), dest,

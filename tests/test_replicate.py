@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans import pipeline as P
+from marquee.sources import constrained_load as CL
 from marquee.sources import replicate as RP
 from marquee.sources.destination import Destination
 from marquee.sources.tables import read_table
@@ -19,6 +20,7 @@ QUERY_SQL = [
     (RP.load_once_query, RP.LOAD_ONCE_SQL),
     (RP.incremental_load_query, RP.INCREMENTAL_LOAD_SQL),
     (RP.table_create_load_query, RP.TABLE_CREATE_LOAD_SQL),
+    (CL.load_with_constraints_query, CL.LOAD_WITH_CONSTRAINTS_SQL),
     (P.build_models_query, P.BUILD_MODELS_SQL),
     (P.view_materialize_query, P.VIEW_MATERIALIZE_SQL),
     (P.check_suite_query, P.CHECK_SUITE_SQL),
@@ -117,3 +119,29 @@ def test_create_and_load_enforces_lengths(spark):
     assert set(stored) == {1, 3}
     assert stored[1].first_name == "A" * 50 and stored[3].email == " x@example.com "
     assert [r.id for r in dest.table("users_rejected").collect()] == [2]
+
+
+def test_constrained_load_rejects_the_children_of_rejected_rows(spark):
+    rows = {
+        "films": ([(1, "kept" + " " * 300, "G", 3.0), (2, "x" * 256, "G", 9.0), (3, "score", "G", 5.5), (4, None, None, None)],
+                  "film_id long, title string, rating string, user_rating double"),
+        "actors": ([(1, "a"), (2, "b" * 256)], "actor_id long, actor_name string"),
+        "film_actors": ([(1, 1), (2, 1), (1, 2), (9, 1)], "film_id long, actor_id long"),
+        "film_category": ([(1, 3, "Drama"), (2, None, "Drama"), (3, 3, "y" * 51)],
+                          "category_id long, film_id long, category_name string"),
+    }
+    sources = {n: spark.createDataFrame(*r) for n, r in rows.items()}
+    sources["films"] = sources["films"].selectExpr(
+        "film_id", "title", "cast(null as date) release_date", "cast(1 as decimal(5,2)) price", "rating",
+        "cast(user_rating as decimal(2,1)) user_rating")
+    dest = Destination.fresh(spark, "constrained-test")
+    for _ in range(2):
+        rejected = CL.load_with_constraints(sources, dest)
+        assert {tuple(r) for r in rejected.collect()} == {
+            ("films", 2, None, "too_long"), ("films", 3, None, "check"), ("actors", 2, None, "too_long"),
+            ("film_actors", 2, 1, "foreign_key"), ("film_actors", 1, 2, "foreign_key"),
+            ("film_actors", 9, 1, "foreign_key"), ("film_category", 1, None, "foreign_key"),
+            ("film_category", 3, None, "too_long")}
+        for name, df in sources.items():
+            assert dest.count(name) + rejected.where(F.col("table_name") == name).count() == df.count()
+    assert dest.table("films").where("film_id = 1").first().title == ("kept" + " " * 300)[:255]
