@@ -188,7 +188,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_json: str, en
         for batch in batches:
             doc_ids.append(batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False).astype("<i8"))
             few = (batch.column("text").slice(at, 64).to_pylist() for at in range(0, batch.num_rows, 64))
-            for texts in in_chunks(chain.from_iterable(few), 1 << 20):
+            for texts in in_chunks(chain.from_iterable(few), 1 << 19):
                 records = encoder(texts)
                 ends += (ends[-1] + np.cumsum([len(r) // width for r in records])).tolist()
                 yield pa.record_batch([pa.array([r[:-1] for r in records], pa.binary())], ["record"])
