@@ -29,6 +29,7 @@ _BLOCK = {"address", "article", "blockquote", "body", "br", "caption", "center",
           "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"} | _SILENT
 # Elements that end where the next block, or the next of their kind, begins.
 _LOOSE = {"p", "li", "dt", "dd", "tr", "td", "th", "h1", "h2", "h3", "h4", "h5", "h6"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Words in a class, id or role that name a part of the page beside the article.
 _BESIDE = re.compile(
@@ -44,7 +45,7 @@ class Block:
 
     parts: list[str] = field(default_factory=list)
     linked: int = 0
-    links: int = 0
+    tag: str = ""
     in_article: bool = False
     beside: bool = False
 
@@ -59,10 +60,11 @@ class _Blocks(HTMLParser):
         self.depth: Counter[str] = Counter()
         self.beside = self.article = self.link = 0
 
-    def _cut(self):
+    def _cut(self, tag=""):
         if self.blocks[-1].parts:
             self.blocks.append(Block())
-        self.blocks[-1].in_article, self.blocks[-1].beside = self.article > 0, self.beside > 0
+        block = self.blocks[-1]
+        block.tag, block.in_article, block.beside = tag, self.article > 0, self.beside > 0
 
     def handle_starttag(self, tag, attrs):
         if tag in _VOID:
@@ -71,7 +73,6 @@ class _Blocks(HTMLParser):
             return
         if tag == "a":
             self.link = 1
-            self.blocks[-1].links += 1
             return
         if tag not in _BLOCK and not attrs:
             return
@@ -87,13 +88,13 @@ class _Blocks(HTMLParser):
             # What was left open before the article doesn't enclose it.
             self.open, self.depth, self.beside = [], Counter(), 0
         if tag in _LOOSE and not beside:
-            self._cut()
+            self._cut(tag)
             return
         self.open.append((tag, beside))
         self.depth[tag] += 1
         self.beside += beside
         self.article += tag in ("article", "main")
-        self._cut()
+        self._cut(tag)
 
     def handle_endtag(self, tag):
         if tag == "a":
@@ -120,22 +121,47 @@ class _Blocks(HTMLParser):
 
 
 def _first_pass(block: Block, text: str) -> bool | None:
-    """Whether a block is main text; None if it is too short to tell."""
+    """Whether a block is main text; None if it is too short or too plain to tell.
+
+    Inside an article, linked headings and sentences around a long link are
+    left to their neighbours.  So are long texts without stop words, such as
+    listings and other languages, unless they also have links, as adverts do.
+    """
     if block.beside:
         return False
     density = block.linked / len(text)
-    if block.in_article:
-        # Inside the article only a run of bare links is a menu.
-        return not (density > 0.9 and block.links > 2)
     if density > 0.33:
-        return False
+        return None if block.in_article and (density < 0.9 or block.tag in _HEADINGS) else False
     words = text.lower().split()
     if len(text) < 70 or len(words) < 10:
-        return False if density > 0 else None
+        return None if block.in_article or not density else False
     stop_density = sum(w in STOP_WORDS for w in words) / len(words)
     if stop_density >= 0.2:
         return True
-    return None if stop_density >= 0.08 or len(text) < 200 else False
+    if stop_density >= 0.08 or len(text) < 200:
+        return None
+    return None if block.in_article and density < 0.1 else False
+
+
+def _second_pass(labels: list[bool | None], in_article: bool) -> list[bool]:
+    """The labels, with undecided blocks judged by the nearest decided ones.
+
+    An article loses an undecided block only between two that are no main
+    text.  Elsewhere the nearer label counts, and at a tie both must agree.
+    """
+    decided, after, out = [i for i, label in enumerate(labels) if label is not None], 0, []
+    for i, label in enumerate(labels):
+        while after < len(decided) and decided[after] < i:
+            after += 1
+        if label is None:
+            near = decided[max(after - 1, 0):after + 1]
+            if in_article:
+                label = len(near) < 2 or any(labels[j] for j in near)
+            else:
+                least = min((abs(i - j) for j in near), default=0)
+                label = bool(near) and all(labels[j] for j in near if abs(i - j) == least)
+        out.append(label)
+    return out
 
 
 def main_text(html: str | None) -> str:
@@ -144,9 +170,9 @@ def main_text(html: str | None) -> str:
     The first pass decides on each block by what encloses it, its length,
     and the share of its text that is stop words or links.  Blocks too short
     or too plain to tell then take the label of the nearest decided block in
-    page order; a tie, or a page without any decided block, counts as main
-    text only between two blocks of it.  Where a page marks an article,
-    undecided blocks outside it are left out.
+    page order.  An article the page marks is one more hint: its blocks are
+    judged less strictly, and only by their neighbours inside it.  Text
+    outside is left out where the article has any main text.
     """
     if not html:
         return ""
@@ -154,27 +180,12 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     found = [(b, t) for b in parser.blocks if (t := " ".join("".join(b.parts).split()))]
-    labels = [_first_pass(b, t) for b, t in found]
-    if any(b.in_article and label for (b, _), label in zip(found, labels)):
-        return " ".join(t for (b, t), label in zip(found, labels) if label and b.in_article)
-    decided = [i for i, label in enumerate(labels) if label is not None]
-    kept, after = [], 0
-    for i, (_, text) in enumerate(found):
-        while after < len(decided) and decided[after] < i:
-            after += 1
-        label = labels[i]
-        if label is None:
-            left = decided[after - 1] if after else None
-            right = decided[after] if after < len(decided) else None
-            if left is None or right is None:
-                near = left if right is None else right
-                label = near is not None and labels[near]
-            elif i - left == right - i:
-                label = labels[left] and labels[right]
-            else:
-                label = labels[left if i - left < right - i else right]
-        if label:
-            kept.append(text)
+    for in_article in (True, False):
+        part = [(b, t) for b, t in found if b.in_article == in_article]
+        labels = _second_pass([_first_pass(b, t) for b, t in part], in_article)
+        kept = [t for (_, t), label in zip(part, labels) if label]
+        if kept:
+            break
     return " ".join(kept)
 
 

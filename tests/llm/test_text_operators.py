@@ -153,3 +153,19 @@ def test_main_text_leaves_the_page_around_it():
     assert main_text.main_text(plain).count("So it goes.") == 1
     assert "One" not in main_text.main_text(plain) and "Next" not in main_text.main_text(plain)
     assert main_text.main_text("<p>" * 20_000 + "deep") == ""
+
+
+# Prose made up for the tests of pages.
+PROSE = "It was the end of the day and they had to go on to the town with all of it. " * 2
+
+
+def test_main_text_judges_blocks_inside_an_article():
+    # Adverts and listings made up for the test.
+    advert = "Cheap pills! Mega sale! Top brands! Fast delivery! Order today! " * 3 + "<a href=1>Buy cheap pills here and now</a>"
+    page = f"""<article><h1><a href=/1>Going home</a></h1><p>{PROSE}<p>Short.<p>{PROSE}<p>{PROSE}
+      <div>{advert}</div><ul><li><a href=2>Next story</a><li><a href=3>Old story</a></ul>
+      </article>"""
+    assert main_text.main_text(page) == " ".join(f"Going home {PROSE} Short. {PROSE} {PROSE}".split())
+    listing = "x = f(y); " * 40
+    assert main_text.main_text(f"<article><p>{PROSE}<pre>{listing}</pre></article>").endswith(listing.strip())
+    assert main_text.main_text("<article><p>Кошка спит.</article>") == "Кошка спит."
