@@ -37,6 +37,11 @@ _BESIDE = re.compile(
     r"respond|repl(?:y|ies)|footer|foot|masthead|site-?header|page-?header|contentinfo|complementary|search|cookies?|"
     r"consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related|"
     r"recommend\w*|widget|toolbar|pagination|pager|skip)(?:$|[\s_-])", re.IGNORECASE)
+# A class or id of a part that may hold articles of its own: comments of readers, or teasers of other pages.
+_APART = re.compile(
+    r"(?:^|\s)(?:(?:comments?|respond|repl(?:y|ies))(?:[_-](?:list|area|section|thread|wrapper|container|box|body))?|"
+    r"disqus_thread|(?:related|recommended)(?:[_-](?:posts|articles|stories|links|content|news|items|section))?)(?:$|\s)",
+    re.IGNORECASE)
 
 
 @dataclass
@@ -56,9 +61,9 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks = [Block()]
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, bool, bool]] = []
         self.depth: Counter[str] = Counter()
-        self.beside = self.article = self.link = 0
+        self.beside = self.apart = self.article = self.articles = self.link = 0
 
     def _cut(self, tag=""):
         if self.blocks[-1].parts:
@@ -84,15 +89,18 @@ class _Blocks(HTMLParser):
             return
         if self.open and self.open[-1][0] in _LOOSE and (self.open[-1][0] == "p" or self.open[-1][0] == tag):
             self._close(self.open[-1][0])
-        if tag in ("article", "main") and not self.article:
+        if tag in ("article", "main") and not self.article and not self.apart:
             # What was left open before the article doesn't enclose it.
             self.open, self.depth, self.beside = [], Counter(), 0
+            self.articles += 1
         if tag in _LOOSE and not beside:
             self._cut(tag)
             return
-        self.open.append((tag, beside))
+        apart = tag == "aside" or beside and bool(_APART.search(named))
+        self.open.append((tag, beside, apart))
         self.depth[tag] += 1
         self.beside += beside
+        self.apart += apart
         self.article += tag in ("article", "main")
         self._cut(tag)
 
@@ -108,9 +116,10 @@ class _Blocks(HTMLParser):
     def _close(self, tag):
         closed = None
         while closed != tag:
-            closed, beside = self.open.pop()
+            closed, beside, apart = self.open.pop()
             self.depth[closed] -= 1
             self.beside -= beside
+            self.apart -= apart
             self.article -= closed in ("article", "main")
 
     def handle_data(self, data):
@@ -172,7 +181,8 @@ def main_text(html: str | None) -> str:
     or too plain to tell then take the label of the nearest decided block in
     page order.  An article the page marks is one more hint: its blocks are
     judged less strictly, and only by their neighbours inside it.  Text
-    outside is left out where the article has any main text.
+    outside is main text only where the first pass finds some there.  If it
+    does, several articles without any are teasers and left out.
     """
     if not html:
         return ""
@@ -180,13 +190,14 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     found = [(b, t) for b in parser.blocks if (t := " ".join("".join(b.parts).split()))]
+    first = [_first_pass(b, t) for b, t in found]
+    certain = {b.in_article for (b, _), label in zip(found, first) if label}
+    teasers, kept = parser.articles > 1 and certain == {False}, []
     for in_article in (True, False):
-        part = [(b, t) for b, t in found if b.in_article == in_article]
-        labels = _second_pass([_first_pass(b, t) for b, t in part], in_article)
-        kept = [t for (_, t), label in zip(part, labels) if label]
-        if kept:
-            break
-    return " ".join(kept)
+        at = [i for i, (b, _) in enumerate(found) if b.in_article == in_article]
+        if in_article in certain or in_article and not teasers:
+            kept += [i for i, label in zip(at, _second_pass([first[i] for i in at], in_article)) if label]
+    return " ".join(found[i][1] for i in sorted(kept))
 
 
 def main_text_column(html: Column) -> Column:

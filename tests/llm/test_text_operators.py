@@ -169,3 +169,15 @@ def test_main_text_judges_blocks_inside_an_article():
     listing = "x = f(y); " * 40
     assert main_text.main_text(f"<article><p>{PROSE}<pre>{listing}</pre></article>").endswith(listing.strip())
     assert main_text.main_text("<article><p>Кошка спит.</article>") == "Кошка спит."
+
+
+def test_main_text_outside_an_article():
+    # Pages made up for the test.
+    cards = "<article><h3><a href=1>Other news</a></h3><p>Read on.</article>" * 3
+    story = f"<div><p>{PROSE}<p>Short.<p>{PROSE}</div>"
+    want = " ".join(f"{PROSE} Short. {PROSE}".split())
+    assert main_text.main_text(f"<div>Site name</div><nav>Home</nav>{story}{cards}") == want
+    assert main_text.main_text(f"<div>Site name</div><article>{story}</article><div>Imprint</div>") == want
+    for around in ("<section id=comments>{}</section>", "<div class='box related-posts'>{}</div>", "<aside>{}</aside>"):
+        assert main_text.main_text(f"<article>{story}</article>" + around.format(f"<article><p>{PROSE}</article>")) == want
+    assert main_text.main_text(f"<nav><div class=ad>Buy<article>{story}</article>") == want
