@@ -53,6 +53,7 @@ class Block:
     tag: str = ""
     in_article: bool = False
     beside: bool = False
+    doubted: bool = False
 
 
 class _Blocks(HTMLParser):
@@ -61,15 +62,16 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks = [Block()]
-        self.open: list[tuple[str, bool, bool]] = []
+        self.open: list[tuple[str, bool, bool, bool]] = []
         self.depth: Counter[str] = Counter()
-        self.beside = self.apart = self.article = self.articles = self.link = 0
+        self.beside = self.apart = self.doubted = self.article = self.articles = self.link = 0
 
     def _cut(self, tag=""):
         if self.blocks[-1].parts:
             self.blocks.append(Block())
         block = self.blocks[-1]
-        block.tag, block.in_article, block.beside = tag, self.article > 0, self.beside > 0
+        block.tag, block.in_article = tag, self.article > 0
+        block.beside, block.doubted = self.beside > 0, self.doubted > 0
 
     def handle_starttag(self, tag, attrs):
         if tag in _VOID:
@@ -83,24 +85,32 @@ class _Blocks(HTMLParser):
             return
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        beside = (tag in _SILENT or hidden or tag == "header" and not self.article
-                  or tag not in ("html", "body", "article", "main") and bool(named) and bool(_BESIDE.search(named)))
+        telling = tag not in ("html", "body", "article", "main") and bool(named) and bool(_BESIDE.search(named))
+        doubted = False
+        if telling and (tag in _HEADINGS or tag == "section" or "section" in named.split()):
+            # Ids of headings and sections often say what the text is about; so may classes inside an article.
+            classes, role = (" ".join(v for k, v in attrs if k == name and v) for name in ("class", "role"))
+            styled = bool(_BESIDE.search(classes))
+            telling = bool(_APART.search(named) or _BESIDE.search(role)) or styled and not self.article
+            doubted = styled and not telling
+        beside = tag in _SILENT or hidden or tag == "header" and not self.article or telling
         if tag not in _BLOCK and not beside:
             return
         if self.open and self.open[-1][0] in _LOOSE and (self.open[-1][0] == "p" or self.open[-1][0] == tag):
             self._close(self.open[-1][0])
         if tag in ("article", "main") and not self.article and not self.apart:
             # What was left open before the article doesn't enclose it.
-            self.open, self.depth, self.beside = [], Counter(), 0
+            self.open, self.depth, self.beside, self.doubted = [], Counter(), 0, 0
             self.articles += 1
         if tag in _LOOSE and not beside:
             self._cut(tag)
             return
         apart = tag == "aside" or beside and bool(_APART.search(named))
-        self.open.append((tag, beside, apart))
+        self.open.append((tag, beside, apart, doubted))
         self.depth[tag] += 1
         self.beside += beside
         self.apart += apart
+        self.doubted += doubted
         self.article += tag in ("article", "main")
         self._cut(tag)
 
@@ -116,10 +126,11 @@ class _Blocks(HTMLParser):
     def _close(self, tag):
         closed = None
         while closed != tag:
-            closed, beside, apart = self.open.pop()
+            closed, beside, apart, doubted = self.open.pop()
             self.depth[closed] -= 1
             self.beside -= beside
             self.apart -= apart
+            self.doubted -= doubted
             self.article -= closed in ("article", "main")
 
     def handle_data(self, data):
@@ -190,7 +201,8 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     found = [(b, t) for b in parser.blocks if (t := " ".join("".join(b.parts).split()))]
-    first = [_first_pass(b, t) for b, t in found]
+    # A part with a doubtful name is main text only where the first pass is certain.
+    first = [bool(label) if b.doubted else label for b, t in found for label in [_first_pass(b, t)]]
     certain = {b.in_article for (b, _), label in zip(found, first) if label}
     teasers, kept = parser.articles > 1 and certain == {False}, []
     for in_article in (True, False):

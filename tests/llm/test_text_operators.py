@@ -181,3 +181,15 @@ def test_main_text_outside_an_article():
     for around in ("<section id=comments>{}</section>", "<div class='box related-posts'>{}</div>", "<aside>{}</aside>"):
         assert main_text.main_text(f"<article>{story}</article>" + around.format(f"<article><p>{PROSE}</article>")) == want
     assert main_text.main_text(f"<nav><div class=ad>Buy<article>{story}</article>") == want
+
+
+def test_main_text_keeps_chapters_named_after_their_topic():
+    # A page made up for the test.
+    chapters = f"""<section id="side-effects"><h2>Side effects</h2><p>{PROSE}<p>None else.</section>
+      <h2 id="related-work">Related work</h2><p>{PROSE}<div class="section" id="search-algorithms"><p>{PROSE}</div>"""
+    links = '<section class="share"><a href=1>Post it</a></section><section class="ad">Buy</section><div class="ad">Buy</div>'
+    want = " ".join(f"Side effects {PROSE} None else. Related work {PROSE} {PROSE}".split())
+    assert main_text.main_text(f"<article>{chapters}{links}</article>") == want
+    assert main_text.main_text(f"<div>{chapters}{links}</div>") == want
+    assert main_text.main_text(f"<article><section class=notice><p>{PROSE}</section></article>") == PROSE.strip()
+    assert main_text.main_text(f"<section class=cookies>{PROSE}</section><article>Short.</article>") == "Short."
