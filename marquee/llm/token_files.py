@@ -92,7 +92,10 @@ class _Encoder:
     The tokenizer never joins characters across a space or a line break, so
     each piece between them is encoded once and remembered.  Where it also
     keeps letters apart from the signs after them, the word and the signs are
-    looked up by themselves; where it lower-cases, so is the text beforehand.
+    looked up by themselves.  Where it lower-cases, plain ASCII texts are
+    lower-cased beforehand, so that fewer words are new.  Other texts stay as
+    written: the tokenizer composes characters first, and some capitals with a
+    mark have no composed form while their small letters do.
     """
 
     def __init__(self, definition: str, kind: str, end_id: int):
@@ -101,6 +104,8 @@ class _Encoder:
         self.end = np.array([end_id], dtype=kind).tobytes()
         normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.lowers = normal is not None and normal.normalize_str("AÉ") == "aé"
+        # Tokens such as an end mark are found in the text as written, so their case counts.
+        self.marks = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.parts = split is not None and all(
             len(split.pre_tokenize_str(letter + sign)) == 2 for letter in "aé" for sign in _AFTER)
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
@@ -141,9 +146,10 @@ class _Encoder:
         cut = []
         for text in texts:
             text = (text or "").replace("\n", " ")
-            # These two letters change with their neighbours or into two characters.
-            if self.lowers and "Σ" not in text and "İ" not in text:
-                text = text.lower()
+            if self.lowers and text.isascii():
+                lowered = text.lower()
+                if not any(mark in lowered for mark in self.marks):
+                    text = lowered
             cut.append(text.split(" "))
         missing = set().union(*cut).difference(self.known)
         stems = {piece: self._stem(piece) for piece in missing}

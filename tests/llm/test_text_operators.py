@@ -119,8 +119,9 @@ def test_token_files_round_trip(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
     texts = ["Hello, World. a.b ... it's", None, "", "ΣΊΣΥΦΟΣ İstanbul É e\u0301 \t\x1c x", "x" * 50_000,
-             "same", "same", "<|endoftext|> 123 4.5,", "no id"]
-    ids = [7, 3, 9, -4, 1 << 40, 5, 5, 6, None]
+             "same", "same", "<|endoftext|> 123 4.5,", "no id",
+             "J\u030c H\u0331 T\u0308 W\u030a \u03aa\u0301 J\u030cH\u0331a.", "The <|ENDOFTEXT|> End"]
+    ids = [7, 3, 9, -4, 1 << 40, 5, 5, 6, None, 10, 11]
     folder = tempfile.mkdtemp(prefix="tokens-") + "/files"
     token_files.write_token_files(documents(spark, texts, ids), folder, definition, 1)
     tokenizer, start = Tokenizer.from_str(definition), 0
