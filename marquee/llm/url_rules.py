@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from itertools import product
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
@@ -41,51 +42,78 @@ def listed_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Colu
 
 
 def url_tokens(url: Column) -> Column:
-    """Distinct tokens of a url, at most one of each of seven kinds.
+    """Distinct tokens of a url: parts and words of its host, path segments and query keys.
 
-    With so few kinds a url has at most 127 combinations, however long it is.
     Digits in the path count as ``0``.
     """
-    parts = F.split(host_of(url), r"\.")
+    host = host_of(url)
+    parts = F.split(host, r"\.")
     size = F.size(parts)
-    steps = F.split(F.regexp_replace(path_of(url), "[0-9]+", "0"), "/")
     keys = F.regexp_replace(F.regexp_extract(url, r"\?([^#]*)", 1), "=[^&]*", "")
     kinds = {
-        "scheme": F.regexp_extract(url, "^([A-Za-z]+)://", 1),
-        "site": F.array_join(F.slice(parts, F.greatest(size - 1, F.lit(1)), F.lit(2)), "."),
-        "name": F.try_element_at(parts, F.when(size > 2, size - 2)),
-        "sub": F.array_join(F.slice(parts, F.lit(1), F.greatest(size - 3, F.lit(0))), "."),
-        "section": F.try_element_at(steps, F.lit(2)),
-        "page": F.try_element_at(steps, F.when(F.size(steps) > 2, F.size(steps))),
-        "query": keys,
+        "scheme": F.array(F.regexp_extract(url, "^([A-Za-z]+)://", 1)),
+        "site": F.array(F.array_join(F.slice(parts, F.greatest(size - 1, F.lit(1)), F.lit(2)), ".")),
+        "name": F.array(F.try_element_at(parts, F.when(size > 2, size - 2))),
+        "sub": F.array(F.array_join(F.slice(parts, F.lit(1), F.greatest(size - 3, F.lit(0))), ".")),
+        "word": F.split(host, "[._-]"),
+        "section": F.split(F.regexp_replace(path_of(url), "[0-9]+", "0"), "/"),
+        "query": F.split(keys, "&"),
     }
-    tokens = F.array(*[F.when(value != "", F.concat(F.lit(f"{kind}:"), value)) for kind, value in kinds.items()])
-    return F.array_distinct(F.array_compact(tokens))
+
+    def named(kind: str, values: Column) -> Column:
+        return F.transform(F.filter(values, lambda v: v != ""), lambda v: F.concat(F.lit(f"{kind}:"), v))
+
+    return F.array_distinct(F.concat(*[named(kind, values) for kind, values in kinds.items()]))
 
 
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
                min_confidence: float = MIN_CONFIDENCE) -> list[list[str]]:
     """Token combinations that tell unwanted urls.
 
-    ``labelled`` has ``url`` and ``unwanted``, a boolean.  FP-growth finds the
-    combinations shared by at least ``min_support`` of the urls; those whose
-    urls are unwanted with ``min_confidence`` become rules.  A rule that only
-    narrows another one is left out.  There can be at most
-    ``127 / min_support`` rules, whatever the number of urls.
+    ``labelled`` has ``url`` and ``unwanted``, a boolean.  Combinations that
+    at least ``min_support`` of the urls share and are unwanted for become
+    rules if urls with them are unwanted with ``min_confidence``.  A rule that
+    only narrows another one is left out.
+
+    Three steps keep FP-growth small without changing the rules.  A token that
+    is a rule by itself needs no combinations.  One that every url has adds
+    nothing to them.  Tokens that always occur together are mined as one, and
+    each of them stands in the rules found.
     """
-    baskets = labelled.where("url is not null and unwanted is not null").select(
-        F.when(F.col("unwanted"), F.array_append(url_tokens(F.col("url")), F.lit(UNWANTED)))
-        .otherwise(url_tokens(F.col("url"))).alias("items"))
-    if baskets.where(F.array_contains("items", UNWANTED)).isEmpty():
+    urls = labelled.where("url is not null and unwanted is not null").select(
+        "url", "unwanted", F.monotonically_increasing_id().alias("row"))
+    total, unwanted = urls.agg(F.count("*"), F.count_if("unwanted")).first()
+    if not unwanted:
         return []
+    tokens = urls.select("row", "unwanted", F.xxhash64("url").cast("decimal(20,0)").alias("hash"),
+                         F.explode_outer(url_tokens(F.col("url"))).alias("token"))
+    # Tokens of the same urls have the same sum of hashes.
+    frequent = (tokens.where("token is not null").groupBy("token")
+                .agg(F.count_if("unwanted").alias("hits"), F.count("*").alias("n"), F.sum("hash").alias("urls"))
+                .where(F.col("hits") >= max(min_support * total, 1)).collect())
+    alone = {r["token"] for r in frequent if r["hits"] >= min_confidence * r["n"]}
+    together = defaultdict(list)
+    for r in frequent:
+        if r["token"] not in alone and r["n"] < total:
+            together[r["n"], r["urls"]].append(r["token"])
+    rules = [[token] for token in sorted(alone)]
+    if not together:
+        return rules
+    groups = {min(group): sorted(group) for group in together.values()}
+    named = labelled.sparkSession.createDataFrame(
+        [(token, name) for name, group in groups.items() for token in group], "token string, name string")
+    baskets = (tokens.join(F.broadcast(named), "token", "left").groupBy("row")
+               .agg(F.collect_set("name").alias("names"), F.first("unwanted").alias("unwanted"))
+               .select(F.when(F.col("unwanted"), F.array_append("names", F.lit(UNWANTED)))
+                       .otherwise(F.col("names")).alias("items")))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     found = (model.associationRules.where(F.element_at("consequent", 1) == UNWANTED)
-             .select(F.sort_array("antecedent").alias("tokens")).collect())
-    rules: list[frozenset] = []
-    for tokens in sorted((frozenset(r["tokens"]) for r in found), key=lambda t: (len(t), sorted(t))):
-        if not any(rule <= tokens for rule in rules):
-            rules.append(tokens)
-    return [sorted(rule) for rule in rules]
+             .select(F.sort_array("antecedent").alias("names")).collect())
+    least: list[frozenset] = []
+    for names in sorted((frozenset(r["names"]) for r in found), key=lambda t: (len(t), sorted(t))):
+        if not any(rule <= names for rule in least):
+            least.append(names)
+    return rules + [sorted(rule) for names in least for rule in product(*(groups[name] for name in sorted(names)))]
 
 
 def fits_mined_rule(url: Column, rules: list[list[str]]) -> Column:

@@ -89,6 +89,22 @@ def test_mined_rules_block_unwanted_combinations(spark):
     assert url_rules.mine_rules(labelled.where("not unwanted")) == []
 
 
+def test_mined_rules_use_every_part_of_a_url(spark):
+    # Urls made up for the test; each host occurs once, and the long path would have 2**30 combinations.
+    deep = "/".join("abcdefghijklmnopqrstuvwxyzäöüß")
+    rows = [(f"http://casino-{chr(97 + i)}x.example.net/en/{i}", True) for i in range(20)]
+    rows += [(f"http://h{i}.example.net/en/pills/offers/{i}", True) for i in range(20)]
+    rows += [(f"http://h{i}.example.net/en/{i}?page=1&spam={i}", True) for i in range(20)]
+    rows += [(f"http://h{i}.example.net/{deep}/{i}", i % 2 == 0) for i in range(40)]
+    rows += [(f"http://h{i}.example.net/en/news/{i}?page={i}", False) for i in range(60)]
+    mined = url_rules.mine_rules(spark.createDataFrame(rows, "url string, unwanted boolean"), min_support=0.05)
+    assert {("word:casino",), ("section:pills",), ("section:offers",), ("query:spam",)} <= set(map(tuple, mined))
+    urls = ["https://casino-royal.example.org/", "http://a.b/x/pills/7", "http://a.b/?a=1&spam", "http://a.b/en/news/1"]
+    new = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert [r.hit for r in new.select(url_rules.fits_mined_rule(F.col("url"), mined).alias("hit")).collect()] == [
+        True, True, True, False]
+
+
 @pytest.mark.parametrize("blocks", [(4096, 2048), (16, 3)])
 def test_nearest_vectors_equal_brute_force(spark, blocks):
     rng = np.random.default_rng(2)
