@@ -17,6 +17,8 @@ from marquee.llm.word_hashes import Words, hash_words, in_chunks, mix, split_wor
 # Shortest tile in words, and the share of an item's words that tiles must cover.
 TILE_WORDS = 5
 COVERAGE = 0.8
+# Words of an item that are a leak whatever their share, in tiles twice the shortest length or longer.
+COPIED_WORDS = 25
 # Characters of benchmark text that one pass over the documents looks for.
 PASS_CHARACTERS = 64 << 20
 
@@ -108,11 +110,12 @@ class Benchmark:
         for lo, hi in zip([0, *cuts], [*cuts, len(p)]):
             length = self.first[item[lo] + 1] - self.first[item[lo]]
             # Tiles cover no more of the item than its shared windows do.
-            if (hi - lo) * self.tile_words < coverage * length:
+            if (hi - lo) * self.tile_words < min(coverage * length, COPIED_WORDS):
                 continue
             tiles = self.tiles(hashes, list(zip(p[lo:hi].tolist(), q[lo:hi].tolist())))
             share = sum(n for *_, n in tiles) / length
-            if share >= coverage:
+            copied = sum(n for *_, n in tiles if n >= 2 * self.tile_words)
+            if share >= coverage or copied >= COPIED_WORDS:
                 found.append((int(owner[lo]), int(self.item_ids[item[lo]]), float(share), len(tiles)))
         return found
 
@@ -139,7 +142,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, tile_words: in
     Returns ``doc_id``, ``item_id``, ``coverage`` and ``tiles``.  A document
     contains an item when non-overlapping shared runs of at least
     ``tile_words`` words cover the share ``coverage`` of the item's words, in
-    any order, so shuffled passages are found too.  Case and punctuation don't
+    any order, so shuffled passages are found too.  Of a long item,
+    ``COPIED_WORDS`` words in longer runs are enough.  Case and punctuation don't
     count.  Items of fewer than ``tile_words`` words match nothing, nor do
     null texts.  A repeated document row gives repeated pairs.
 

@@ -115,6 +115,14 @@ def test_benchmark_items_are_found_in_any_order(spark):
     assert decontamination.benchmark_matches(frame, benchmark.limit(0)).count() == 0
 
 
+def test_long_partial_copies_of_benchmark_items_are_found():
+    item = [f"w{i}" for i in range(90)]
+    phrases = " x ".join(" ".join(item[i:i + 6]) for i in range(0, 90, 10))
+    texts = [" ".join(item[:60]), " ".join(item[40:55] + ["x"] + item[:15]), " ".join(item[:20]), phrases]
+    found = decontamination.Benchmark([1], [" ".join(item)]).matches(texts)
+    assert [(text, tiles) for text, _, _, tiles in found] == [(0, 1), (1, 2)]
+
+
 def test_token_files_round_trip(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
