@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (decontamination, labelled, main_text, mixing, near_copies, placement, quality, token_files,
-                         toxicity, url_rules, vector_search)
+from marquee.llm import (decontamination, duplicates, labelled, main_text, mixing, near_copies, placement, quality,
+                         token_alignment, token_files, toxicity, url_rules, vector_search)
 from marquee.llm.batches import small_batches
 from marquee.session import checkpoint_root
 
@@ -30,6 +30,7 @@ URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "b
              "com/de/": "block"}
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_ID = 1
 
 
@@ -133,3 +134,19 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     return vector_search.nearest(_read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document among those that share four fifths of their four-word shingles."""
+    found = duplicates.duplicate_groups(_read(spark, folder, "documents"), shingle_words=4, percent=80)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(tokenizers, ALIGNED_FILES[0]), encoding="utf-8") as file:
+        definition = file.read()
+    with open(os.path.join(tokenizers, ALIGNED_FILES[1]), "rb") as file:
+        model = file.read()
+    return token_alignment.align_tokenizers(_read(spark, folder, "documents"), definition, model)
