@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import struct
 import sys
 import zlib
 from collections.abc import Iterator
@@ -23,7 +24,7 @@ from marquee.llm.word_hashes import in_chunks
 from marquee.session import materialize, release
 
 # Pieces of text whose alignment a Python worker remembers, and the longest worth remembering.
-_REMEMBERED, _LONGEST = 150_000, 16
+_REMEMBERED, _LONGEST = 400_000, 20
 # Id pairs whose counts are broadcast at a time, 17 bytes each.
 SLICE_PAIRS = 4 << 20
 # A single space between visible Latin characters: both tokenizers begin a token there.
@@ -59,30 +60,32 @@ def piece_tokens(model: SentencePieceProcessor) -> list[bytes]:
             for i, piece in enumerate(pieces)]
 
 
-def align(lengths_a: list[int], lengths_b: list[int]) -> list[tuple[slice, slice, list[tuple[int, int]]]]:
+def align(lengths_a: list[int], lengths_b: list[int]) -> list[tuple[int, int, list[tuple[int, int]]]]:
     """Groups of tokens between two places where tokens of both sides end.
 
     The lengths are those of the tokens in bytes.  Each side's ends are keys
     of a dictionary that leads to the token.  The keys that both have, in
-    order, cut the tokens into groups.  Returns for each group its slice of
-    either side and its links: the pairs of tokens whose bytes overlap.
+    order, cut the tokens into groups.  Returns for each group where it ends
+    on either side and its links: the pairs of tokens whose bytes overlap.
     """
-    ends_a = {end: i for i, end in enumerate(accumulate(lengths_a), 1)}
-    ends_b = {end: j for j, end in enumerate(accumulate(lengths_b), 1)}
+    ends_a = dict(zip(accumulate(lengths_a), range(1, len(lengths_a) + 1)))
+    ends_b = dict(zip(accumulate(lengths_b), range(1, len(lengths_b) + 1)))
     groups, i, j = [], 0, 0
     for end in sorted(ends_a.keys() & ends_b.keys()):
         to_i, to_j = ends_a[end], ends_b[end]
-        links, at_a, at_b, p, q = [(i, j)], lengths_a[i], lengths_b[j], i, j
-        # Inside a group no ends agree, so each step moves on the side that ends first.
-        while p + 1 < to_i or q + 1 < to_j:
-            if at_a < at_b:
-                p += 1
-                at_a += lengths_a[p]
-            else:
-                q += 1
-                at_b += lengths_b[q]
-            links.append((p, q))
-        groups.append((slice(i, to_i), slice(j, to_j), links))
+        links = [(i, j)]
+        if to_i - i + to_j - j > 2:
+            at_a, at_b, p, q = lengths_a[i], lengths_b[j], i, j
+            # Inside a group no ends agree, so each step moves on the side that ends first.
+            while p + 1 < to_i or q + 1 < to_j:
+                if at_a < at_b:
+                    p += 1
+                    at_a += lengths_a[p]
+                else:
+                    q += 1
+                    at_b += lengths_b[q]
+                links.append((p, q))
+        groups.append((to_i, to_j, links))
         i, j = to_i, to_j
     return groups
 
@@ -106,13 +109,17 @@ class Aligner:
     def _aligned(self, word: str, ids_a: list[int], ids_b: list[int]) -> tuple[bytes, bytes, int, int] | None:
         """Groups as text, linked id pairs and token counts; None if bytes are not those of the text."""
         parts_a, parts_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        if not b"".join(parts_a) == b"".join(parts_b) == b" " + word.encode():
+        joined = b"".join(parts_a)
+        if joined != b"".join(parts_b) or joined != b" " + word.encode():
             return None
-        shown, pairs = [], []
-        for of_a, of_b, links in align([*map(len, parts_a)], [*map(len, parts_b)]):
-            shown.append(",".join(map(str, ids_a[of_a])) + "|" + ",".join(map(str, ids_b[of_b])))
-            pairs += [ids_b[j] << _ID_BITS | ids_a[i] for i, j in links]
-        return ";".join(shown).encode(), np.array(pairs, dtype="<i8").tobytes(), len(ids_a), len(ids_b)
+        shown_a, shown_b = [str(i) for i in ids_a], [str(i) for i in ids_b]
+        shown, pairs, i, j = [], [], 0, 0
+        for to_i, to_j, links in align([len(part) for part in parts_a], [len(part) for part in parts_b]):
+            shown.append(f"{','.join(shown_a[i:to_i])}|{','.join(shown_b[j:to_j])}")
+            for p, q in links:
+                pairs.append(ids_b[q] << _ID_BITS | ids_a[p])
+            i, j = to_i, to_j
+        return ";".join(shown).encode(), struct.pack(f"<{len(pairs)}q", *pairs), len(ids_a), len(ids_b)
 
     def _words(self, text: str) -> list[str]:
         if not self.apart:
