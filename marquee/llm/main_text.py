@@ -42,6 +42,8 @@ _APART = re.compile(
     r"(?:^|\s)(?:(?:comments?|respond|repl(?:y|ies))(?:[_-](?:list|area|section|thread|wrapper|container|box|body))?|"
     r"disqus_thread|(?:related|recommended)(?:[_-](?:posts|articles|stories|links|content|news|items|section))?)(?:$|\s)",
     re.IGNORECASE)
+# Classes of reader comments.  As an id these words often name a chapter.
+_COMMENTS = re.compile(r"(?:^|\s)(?:comment[_-]?list|(?:user|customer|reader)[_-]reviews?|discussion|responses?)(?:$|\s)", re.IGNORECASE)
 
 
 @dataclass
@@ -79,20 +81,23 @@ class _Blocks(HTMLParser):
                 self._cut()
             return
         if tag == "a":
-            self.link = 1
+            # Without a target it is a place that links lead to.
+            self.link = any(k == "href" for k, _ in attrs)
             return
         if tag not in _BLOCK and not attrs:
             return
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
+        classes, role = (" ".join(v for k, v in attrs if k == name and v) for name in ("class", "role"))
+        comments = tag not in ("html", "body", "main") and bool(_COMMENTS.search(classes))
         telling = tag not in ("html", "body", "article", "main") and bool(named) and bool(_BESIDE.search(named))
         doubted = False
         if telling and (tag in _HEADINGS or tag == "section" or "section" in named.split()):
             # Ids of headings and sections often say what the text is about; so may classes inside an article.
-            classes, role = (" ".join(v for k, v in attrs if k == name and v) for name in ("class", "role"))
             styled = bool(_BESIDE.search(classes))
             telling = bool(_APART.search(named) or _BESIDE.search(role)) or styled and not self.article
             doubted = styled and not telling
+        telling |= comments
         beside = tag in _SILENT or hidden or tag == "header" and not self.article or telling
         if tag not in _BLOCK and not beside:
             return
@@ -105,7 +110,7 @@ class _Blocks(HTMLParser):
         if tag in _LOOSE and not beside:
             self._cut(tag)
             return
-        apart = tag == "aside" or beside and bool(_APART.search(named))
+        apart = tag == "aside" or comments or beside and bool(_APART.search(named))
         self.open.append((tag, beside, apart, doubted))
         self.depth[tag] += 1
         self.beside += beside
@@ -140,22 +145,31 @@ class _Blocks(HTMLParser):
             block.linked += len(data.strip())
 
 
-def _first_pass(block: Block, text: str) -> bool | None:
+def _stop_density(text: str) -> float:
+    words = text.lower().split()
+    return sum(w in STOP_WORDS for w in words) / max(len(words), 1)
+
+
+def _first_pass(block: Block, text: str, known: bool) -> bool | None:
     """Whether a block is main text; None if it is too short or too plain to tell.
 
     Inside an article, linked headings and sentences around a long link are
     left to their neighbours.  So are long texts without stop words, such as
     listings and other languages, unless they also have links, as adverts do.
+    On a page whose language isn't ``known``, length and links decide alone.
     """
     if block.beside:
         return False
     density = block.linked / len(text)
     if density > 0.33:
         return None if block.in_article and (density < 0.9 or block.tag in _HEADINGS) else False
-    words = text.lower().split()
-    if len(text) < 70 or len(words) < 10:
+    if not known:
+        # Scripts without spaces say more in fewer characters.
+        enough = 70 if text.count(" ") * 15 > len(text) else 35
+        return None if len(text) < enough else True if density < 0.1 else None
+    if len(text) < 70 or text.count(" ") < 9:
         return None if block.in_article or not density else False
-    stop_density = sum(w in STOP_WORDS for w in words) / len(words)
+    stop_density = _stop_density(text)
     if stop_density >= 0.2:
         return True
     if stop_density >= 0.08 or len(text) < 200:
@@ -202,7 +216,9 @@ def main_text(html: str | None) -> str:
     parser.close()
     found = [(b, t) for b in parser.blocks if (t := " ".join("".join(b.parts).split()))]
     # A part with a doubtful name is main text only where the first pass is certain.
-    first = [bool(label) if b.doubted else label for b, t in found for label in [_first_pass(b, t)]]
+    # Pages with hardly any stop word are in a language that has none listed.
+    known = _stop_density(" ".join(t for b, t in found if not b.beside)) >= 0.02
+    first = [bool(label) if b.doubted else label for b, t in found for label in [_first_pass(b, t, known)]]
     certain = {b.in_article for (b, _), label in zip(found, first) if label}
     teasers, kept = parser.articles > 1 and certain == {False}, []
     for in_article in (True, False):

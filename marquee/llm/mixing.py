@@ -64,9 +64,9 @@ def leaf_budgets(leaves: DataFrame, weights: dict[str, dict[str, float]], total:
     return tree.select(*LEVELS, "tokens", F.floor(F.col("budget") + 1e-6).alias("budget"))
 
 
-def epochs_of(documents: DataFrame, domain: Column, weights: dict[str, dict[str, float]], total: int | None = None,
-              max_epochs: int = 4, default: float = 0.05, seed: int = 1) -> DataFrame:
-    """The documents with ``_domain`` and ``_epochs``: how often the mix takes each.
+def _taken(documents: DataFrame, domain: Column, weights: dict[str, dict[str, float]], total: int | None = None,
+           max_epochs: int = 4, default: float = 0.05, seed: int = 1) -> DataFrame:
+    """``row``, a struct of a document's columns, with ``_domain`` and ``_epochs``.
 
     A leaf whose budget covers its tokens several times is taken whole as
     often; of the last, partial epoch it gives the documents at the front of a
@@ -101,17 +101,26 @@ def epochs_of(documents: DataFrame, domain: Column, weights: dict[str, dict[str,
     plan = materialize(leaves.join(cuts, list(LEVELS), "left").select(
         *[F.col(c).alias(f"_{c}") for c in LEVELS], F.col("whole").alias("_whole"), F.col("rest").alias("_rest"),
         F.col("cut_range").alias("_cut_range"), F.col("cut_place").alias("_cut_place")), "plan")
-    marked = documents.select("*", *[c.alias(f"_{n}") for c, n in zip(levels, LEVELS)], key.alias("_key"))
+    marked = documents.select(F.struct("*").alias("row"), *[c.alias(f"_{n}") for c, n in zip(levels, LEVELS)], key.alias("_key"))
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_whole", "_key"), 1)
     in_front = F.floor(place / (2.0 ** 63 / RANGES)) < F.col("_cut_range")
     partial = (F.col("_rest") > 0) & (F.coalesce(in_front, F.lit(False)) | F.coalesce(place <= F.col("_cut_place"), F.lit(False)))
     return (marked.join(plan, [f"_{c}" for c in LEVELS])
             .withColumn("_epochs", F.col("_whole") + partial.cast("int")).where("_epochs > 0")
-            .select(*[F.col(f"`{c}`") for c in documents.columns], "_domain", "_epochs"))
+            .select("row", "_domain", "_epochs"))
+
+
+def epochs_of(documents: DataFrame, domain: Column, weights: dict[str, dict[str, float]], **options) -> DataFrame:
+    """The documents with ``_domain`` and ``_epochs``: how often the mix takes each.
+
+    Columns of the documents that have one of these two names are replaced.
+    """
+    taken = _taken(documents, domain, weights, **options)
+    kept = [F.col("row").getField(c).alias(c) for c in documents.columns if c not in ("_domain", "_epochs")]
+    return taken.select(*kept, "_domain", "_epochs")
 
 
 def mix_sources(documents: DataFrame, domain: Column, weights: dict[str, dict[str, float]], **options) -> DataFrame:
-    """The mixed corpus: each document as often as :func:`epochs_of` takes it."""
-    taken = epochs_of(documents, domain, weights, **options)
-    return (taken.withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.col("_epochs"))))
-            .select(*[F.col(f"`{c}`") for c in documents.columns]))
+    """The mixed corpus: each document, with its columns as they were, as often as :func:`epochs_of` takes it."""
+    taken = _taken(documents, domain, weights, **options)
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("_epochs")))).select("row.*")

@@ -110,5 +110,5 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance:
     kept = named.where("doc_id = component_id").groupBy("component_id").agg(F.min("row_key").alias("row_key"))
     nameless = named.where("component_id is null").groupBy("fingerprint").agg(F.min("row_key").alias("row_key"))
     keys = kept.select("row_key").unionByName(nameless.select("row_key")).distinct()
-    marked = documents.withColumn("_row_key", row_key).dropDuplicates(["_row_key"])
-    return marked.join(keys, marked["_row_key"] == keys["row_key"], "left_semi").drop("_row_key")
+    marked = documents.select(F.struct("*").alias("row"), row_key.alias("row_key")).dropDuplicates(["row_key"])
+    return marked.join(keys, "row_key", "left_semi").select("row.*")

@@ -49,12 +49,11 @@ def _slot_table(spark: SparkSession, shards: list[str], slots: int) -> DataFrame
 def place(rows: DataFrame, key: Column, shards: list[str], slots: int = SLOTS) -> DataFrame:
     """Add a ``shard`` column; an existing one of that name is replaced.
 
-    Equal keys share a shard.  Rows whose key is null are spread by the hash
+    All other columns stay as they are, whatever their names.  Equal keys share a shard.  Rows whose key is null are spread by the hash
     of all their columns.  The table has ``slots`` rows whatever the data, so it
     is broadcast and no row is shuffled.
     """
-    kept = [F.col(f"`{c}`") for c in rows.columns if c != "shard"]
     hashed = F.when(key.isNotNull(), F.xxhash64(key)).otherwise(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]))
-    return (rows.withColumn("_slot", F.pmod(hashed, F.lit(slots)).cast("int")).select(*kept, "_slot")
-            .join(F.broadcast(_slot_table(rows.sparkSession, shards, slots).withColumnRenamed("slot", "_slot")), "_slot")
-            .drop("_slot"))
+    kept = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c != "shard"])
+    return (rows.select(kept.alias("row"), F.pmod(hashed, F.lit(slots)).cast("int").alias("slot"))
+            .join(F.broadcast(_slot_table(rows.sparkSession, shards, slots)), "slot").select("row.*", "shard"))

@@ -118,7 +118,11 @@ class _Encoder:
 
     def _stem(self, piece: str) -> str:
         stem = piece.rstrip(_AFTER) if self.parts else piece
-        return stem if stem[-1:].isalpha() else piece
+        last = stem[-1:]
+        if last and not last.isascii() and self.tokenizer.normalizer is not None:
+            # Some letters become a letter and a mark, which stays with the sign after it.
+            last = self.tokenizer.normalizer.normalize_str(last)[-1:]
+        return stem if last.isalpha() else piece
 
     def _ids(self, pieces: set[str]) -> dict[str, bytes]:
         """The ids of each piece.

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 UNWANTED = "unwanted"
 MIN_SUPPORT = 0.001
 MIN_CONFIDENCE = 0.7
+# Unwanted urls behind every rule, and standard deviations by which they exceed those that chance would give.
+MIN_UNWANTED = 20
+MIN_DEVIATIONS = 4.0
 
 
 def host_of(url: Column) -> Column:
@@ -67,13 +70,15 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
-               min_confidence: float = MIN_CONFIDENCE) -> list[list[str]]:
+               min_confidence: float = MIN_CONFIDENCE, min_unwanted: int = MIN_UNWANTED) -> list[list[str]]:
     """Token combinations that tell unwanted urls.
 
     ``labelled`` has ``url`` and ``unwanted``, a boolean.  Combinations that
     at least ``min_support`` of the urls share and are unwanted for become
-    rules if urls with them are unwanted with ``min_confidence``.  A rule that
-    only narrows another one is left out.
+    rules if urls with them are unwanted with ``min_confidence``.  At least
+    ``min_unwanted`` unwanted urls must stand behind a rule, and so many more
+    than their share of all urls that it isn't chance.  A rule that only
+    narrows another one is left out.
 
     Three steps keep FP-growth small without changing the rules.  A token that
     is a rule by itself needs no combinations.  One that every url has adds
@@ -85,13 +90,20 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
     total, unwanted = urls.agg(F.count("*"), F.count_if("unwanted")).first()
     if not unwanted:
         return []
+    least_hits = max(min_support * total, min_unwanted, 1)
     tokens = urls.select("row", "unwanted", F.xxhash64("url").cast("decimal(20,0)").alias("hash"),
                          F.explode_outer(url_tokens(F.col("url"))).alias("token"))
     # Tokens of the same urls have the same sum of hashes.
     frequent = (tokens.where("token is not null").groupBy("token")
                 .agg(F.count_if("unwanted").alias("hits"), F.count("*").alias("n"), F.sum("hash").alias("urls"))
-                .where(F.col("hits") >= max(min_support * total, 1)).collect())
-    alone = {r["token"] for r in frequent if r["hits"] >= min_confidence * r["n"]}
+                .where(F.col("hits") >= least_hits).collect())
+
+    def telling(hits: float, n: float) -> bool:
+        expected = n * unwanted / total
+        spread = (expected * (1 - unwanted / total)) ** 0.5
+        return hits >= min_confidence * n and hits - expected > MIN_DEVIATIONS * spread
+
+    alone = {r["token"] for r in frequent if telling(r["hits"], r["n"])}
     together = defaultdict(list)
     for r in frequent:
         if r["token"] not in alone and r["n"] < total:
@@ -106,11 +118,12 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
                .agg(F.collect_set("name").alias("names"), F.first("unwanted").alias("unwanted"))
                .select(F.when(F.col("unwanted"), F.array_append("names", F.lit(UNWANTED)))
                        .otherwise(F.col("names")).alias("items")))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    model = FPGrowth(itemsCol="items", minSupport=least_hits / total, minConfidence=min_confidence).fit(baskets)
     found = (model.associationRules.where(F.element_at("consequent", 1) == UNWANTED)
-             .select(F.sort_array("antecedent").alias("names")).collect())
+             .select(F.sort_array("antecedent").alias("names"), (F.col("support") * total).alias("hits"),
+                     (F.col("support") * total / F.col("confidence")).alias("n")).collect())
     least: list[frozenset] = []
-    for names in sorted((frozenset(r["names"]) for r in found), key=lambda t: (len(t), sorted(t))):
+    for names in sorted((frozenset(r["names"]) for r in found if telling(r["hits"], r["n"])), key=lambda t: (len(t), sorted(t))):
         if not any(rule <= names for rule in least):
             least.append(names)
     return rules + [sorted(rule) for names in least for rule in product(*(groups[name] for name in sorted(names)))]

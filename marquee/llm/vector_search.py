@@ -34,14 +34,15 @@ def top_k(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     by the others.  Vectors met on the way are scored in full.  A query stops
     once the best score an unmet vector could have is below its k-th result;
     at equality it goes on, since an unmet vector with a smaller id would win.
-    A vector with the query's own id never counts.  Integers throughout.
+    A vector with the query's own id never counts.  Integers throughout;
+    scores beyond 64 bits count as the largest or smallest such integer.
     """
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
     size, width = vectors.shape
     # Sums below 2**53 are exact in floating point, where products are fast.
     peak = int(np.abs(queries).max(initial=0)) * int(np.abs(vectors).max(initial=0)) * max(width, 1)
-    kind = np.float64 if peak < 2**53 else np.int64
+    kind = np.float64 if peak < 2**53 else np.int64 if peak < 2**63 else object
     q, v = queries.astype(kind), vectors.astype(kind)
     lists = np.argsort(vectors, axis=0, kind="stable")
     best = np.full((len(q), k), _NONE), np.full((len(q), k), np.iinfo(np.int64).max)
@@ -55,7 +56,8 @@ def top_k(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
         new = np.flatnonzero(new & ~met) if width else np.arange(size)
         met[new] = True
         if len(new):
-            scores = (q[active] @ v[new].T).astype(np.int64)
+            scores = q[active] @ v[new].T
+            scores = (scores.clip(1 - 2**63, 2**63 - 1) if kind is object else scores).astype(np.int64)
             scores[query_ids[active][:, None] == ids[new][None, :]] = _NONE
             found = _best(scores, ids[new], k)
             both = [np.concatenate((old[active], fresh), axis=1) for old, fresh in zip(best, found)]
@@ -68,7 +70,7 @@ def top_k(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
         edge = np.arange(width)
         low, high = v[lists[depth, edge], edge], v[lists[size - 1 - depth, edge], edge]
         bound = np.maximum(q[active] * low, q[active] * high).sum(axis=1)
-        active = active[bound >= best[0][active, k - 1]]
+        active = active[(bound >= best[0][active, k - 1]).astype(bool)]
     return best
 
 
@@ -77,6 +79,12 @@ def _matrix(table: pa.Table, name: str) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _by_size(table: pa.Table) -> list[pa.Table]:
+    """The rows whose components stay below 2**24, and the rest; parts without rows are left out."""
+    small = (np.abs(_matrix(table, "vector")) < 1 << 24).all(axis=1)
+    return [part for part in (table.filter(pa.array(small)), table.filter(pa.array(~small))) if part.num_rows]
+
+
 def nearest(embeddings: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
             candidates: int = CANDIDATES, queries: int = QUERIES) -> DataFrame:
     """Each query's ``k`` highest inner products among all other vectors.
@@ -88,13 +96,14 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 5, scale: int = 25
     own, so memory follows the block sizes and the work is that of the stated
     query set.
 
-    Vectors that are null or hold a null or non-finite component, those with
-    a component beyond 2**31 once scaled, and rows without an id take no part.
+    Vectors that are null or hold a null or non-finite component, and rows
+    without an id, take no part.  Components beyond 64 bits once scaled count
+    as the largest or smallest such integer.
     Rows that repeat both id and vector count once.  Vectors are compared with
     those of the same length.
     """
-    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) * scale < 2.0**31))
+    scaled = F.transform("embedding", lambda x: F.greatest(F.floor(x.cast("double") * scale), F.lit(1 - 2**63)))
+    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
     vectors = (embeddings.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull())
                .where(F.coalesce(usable, F.lit(False)))
                .select(F.col("vec_id").cast("long").alias("vec_id"), scaled.alias("vector"),
@@ -116,6 +125,11 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 5, scale: int = 25
     def search(asking: pa.Table, among: pa.Table) -> pa.Table:
         if not asking.num_rows or not among.num_rows:
             return schema.empty_table()
+        # Vectors with huge components need slow arithmetic, so the others are searched by themselves.
+        parts = [pa.concat_tables(best(q, v) for v in _by_size(among)) for q in _by_size(asking)]
+        return pa.concat_tables(parts)
+
+    def best(asking: pa.Table, among: pa.Table) -> pa.Table:
         own = asking.column("vec_id").to_numpy()
         vectors_asking = _matrix(asking, "vector")
         scores, ids = top_k(vectors_asking, own, _matrix(among, "vector"), among.column("vec_id").to_numpy(), k)
