@@ -19,6 +19,10 @@ TILE_WORDS = 5
 COVERAGE = 0.8
 # Words of an item that are a leak whatever their share, in tiles twice the shortest length or longer.
 COPIED_WORDS = 25
+# Shorter items are found whole: inside other text from so many words on, else only as the whole text.
+SHORTEST_INSIDE = 3
+# Places where a text and an item share a window that are listed at once.
+LISTED = 1 << 18
 # Characters of benchmark text that one pass over the documents looks for.
 PASS_CHARACTERS = 64 << 20
 
@@ -53,6 +57,14 @@ class Benchmark:
         self.item = words.text_of_word()[self.at]
         self.maybe = np.zeros(1 << 22, dtype=bool)
         self.maybe[self.seeds >> np.uint64(42)] = True
+        lengths = np.diff(words.first)
+        self.short = {}
+        for size in range(1, tile_words):
+            whole, start = _windows(self.hashes, words, size)
+            item = words.text_of_word()[start]
+            of_size = lengths[item] == size
+            if of_size.any():
+                self.short[size] = whole[of_size], item[of_size]
 
     def tiles(self, text: np.ndarray, seeds: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
         """Tiles ``(start in text, start in benchmark, words)`` of one item in one text.
@@ -88,36 +100,91 @@ class Benchmark:
                     heapq.heappush(waiting, (lo - hi, p + lo, q + lo))
         return found
 
+    def long_tiles(self, text: np.ndarray, start: int, item: int) -> list[tuple[int, int, int]]:
+        """:meth:`tiles` of a text and an item that share too many windows to list them.
+
+        Each pass over the text keeps, for every word of the item, how long the
+        match is that ends there, and marks the longest match found.  Memory
+        follows the lengths of the two, not their product.
+        """
+        first = int(self.first[item])
+        words = self.hashes[first:self.first[item + 1]]
+        free_text, free_item, found = np.ones(len(text), dtype=bool), np.ones(len(words), dtype=bool), []
+        while True:
+            best, last, run = (self.tile_words - 1, 0, 0), -1, np.zeros(len(words) + 1, dtype=np.int64)
+            for p in np.flatnonzero(free_text & np.isin(text, words[free_item])):
+                if p != last + 1:
+                    run[:] = 0
+                last = p
+                run[1:] = np.where((words == text[p]) & free_item, run[:-1] + 1, 0)
+                longest = int(run.max())
+                if longest > best[0]:
+                    best = longest, int(p) + 1 - longest, int(run.argmax()) - longest
+            n, p, q = best
+            if n < self.tile_words:
+                return found
+            found.append((start + p, first + q, n))
+            free_text[p:p + n] = False
+            free_item[q:q + n] = False
+
+    def _whole_items(self, hashes: np.ndarray, words: Words) -> set[tuple[int, int]]:
+        """``(text, item)`` of items shorter than a tile."""
+        lengths, owner, found = np.diff(words.first), words.text_of_word(), set()
+        for size, (whole, items) in self.short.items():
+            windows, at = _windows(hashes, words, size)
+            hit = np.isin(windows, whole)
+            if size < SHORTEST_INSIDE:
+                hit &= lengths[owner[at]] == size
+            for window, text in zip(windows[hit], owner[at[hit]]):
+                found |= {(int(text), int(item)) for item in items[whole == window]}
+        return found
+
     def matches(self, texts: list[str | None], coverage: float = COVERAGE) -> list[tuple[int, int, float, int]]:
         """``(text, item_id, share of the item covered, tiles)`` for each match."""
         words = split_words(texts)
         hashes, = hash_words(words)
+        found = [(text, int(self.item_ids[item]), 1.0, 1) for text, item in sorted(self._whole_items(hashes, words))]
         windows, at = _windows(hashes, words, self.tile_words)
         near = np.flatnonzero(self.maybe[windows >> np.uint64(42)])
         windows, at = windows[near], at[near]
-        lo, hi = np.searchsorted(self.seeds, windows), np.searchsorted(self.seeds, windows, "right")
+        near = np.flatnonzero(np.searchsorted(self.seeds, windows) < np.searchsorted(self.seeds, windows, "right"))
+        windows, at = windows[near], at[near]
+        owner = np.searchsorted(words.first, at, "right") - 1
+        cuts = np.flatnonzero(np.diff(owner)) + 1
+        for lo, hi in zip([0, *cuts], [*cuts, len(at)] if len(at) else []):
+            text = int(owner[lo])
+            for item, tiles in self._tiled(hashes, words.first[text:text + 2], windows[lo:hi], at[lo:hi], coverage):
+                length = self.first[item + 1] - self.first[item]
+                share = sum(n for *_, n in tiles) / length
+                copied = sum(n for *_, n in tiles if n >= 2 * self.tile_words)
+                if share >= coverage or copied >= COPIED_WORDS:
+                    found.append((text, int(self.item_ids[item]), float(share), len(tiles)))
+        return found
+
+    def _tiled(self, hashes: np.ndarray, text: np.ndarray, windows: np.ndarray, at: np.ndarray,
+               coverage: float) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
+        """The items that may be in a text, each with its tiles."""
+        # Each window of the text is looked up once, however often it occurs.
+        distinct, times = np.unique(windows, return_counts=True)
+        lo, hi = np.searchsorted(self.seeds, distinct), np.searchsorted(self.seeds, distinct, "right")
         counts = hi - lo
-        if not counts.any():
-            return []
-        p = np.repeat(at, counts)
-        hit = np.repeat(lo, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        q, item = self.at[hit], self.item[hit]
-        owner = np.searchsorted(words.first, p, "right") - 1
-        order = np.lexsort((q, p, item, owner))
-        p, q, item, owner = p[order], q[order], item[order], owner[order]
-        cuts = np.flatnonzero((np.diff(item) != 0) | (np.diff(owner) != 0)) + 1
-        found = []
-        for lo, hi in zip([0, *cuts], [*cuts, len(p)]):
-            length = self.first[item[lo] + 1] - self.first[item[lo]]
+        entry = np.repeat(lo, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        order = np.argsort(self.item[entry], kind="stable")
+        entry, times = entry[order], np.repeat(times, counts)[order]
+        items, first = np.unique(self.item[entry], return_index=True)
+        for item, a, b in zip(items.tolist(), first, [*first[1:], len(entry)]):
+            shared = int(times[a:b].sum())
             # Tiles cover no more of the item than its shared windows do.
-            if (hi - lo) * self.tile_words < min(coverage * length, COPIED_WORDS):
+            if shared * self.tile_words < min(coverage * (self.first[item + 1] - self.first[item]), COPIED_WORDS):
                 continue
-            tiles = self.tiles(hashes, list(zip(p[lo:hi].tolist(), q[lo:hi].tolist())))
-            share = sum(n for *_, n in tiles) / length
-            copied = sum(n for *_, n in tiles if n >= 2 * self.tile_words)
-            if share >= coverage or copied >= COPIED_WORDS:
-                found.append((int(owner[lo]), int(self.item_ids[item[lo]]), float(share), len(tiles)))
-        return found
+            if shared > LISTED:
+                yield item, self.long_tiles(hashes[text[0]:text[1]], int(text[0]), item)
+                continue
+            seeds = self.seeds[entry[a:b]]
+            low, high = np.searchsorted(seeds, windows), np.searchsorted(seeds, windows, "right")
+            n = high - low
+            place = entry[a:b][np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
+            yield item, self.tiles(hashes, list(zip(np.repeat(at, n).tolist(), self.at[place].tolist())))
 
 
 def _passes(benchmark: DataFrame, limit: int) -> Iterator[tuple[list[int], list[str]]]:
@@ -144,10 +211,11 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, tile_words: in
     ``tile_words`` words cover the share ``coverage`` of the item's words, in
     any order, so shuffled passages are found too.  Of a long item,
     ``COPIED_WORDS`` words in longer runs are enough.  Case and punctuation don't
-    count.  Items of fewer than ``tile_words`` words match nothing, nor do
-    null texts.  A repeated document row gives repeated pairs.
+    count.  Items of fewer than ``tile_words`` words must occur whole, and those
+    of one or two words must be the whole text.  Null texts match nothing.  A repeated document row gives repeated pairs.
 
-    Documents are read where they lie and never shuffled.  The index of the
+    Memory follows the lengths of text and benchmark, also where both repeat
+    the same few words.  Documents are read where they lie and never shuffled.  The index of the
     benchmark is broadcast; a benchmark above ``pass_characters`` is looked for
     in several passes over the documents, so the broadcast stays bounded.
     """
