@@ -16,7 +16,9 @@ from marquee.functions.scores import BUCKET_ORDER, rating_category, status_mappi
 from marquee.operators.aggregates import average_by, exact_mean, sum_metrics
 from marquee.operators.setops import union_shards
 from marquee.plans.models import cast_string_agg
-from marquee.schema import DAILY_STATS, FILM_COLUMNS
+from marquee.schema import DAILY_STATS, FILM_COLUMNS, SPECS
+from marquee.sources.destination import Destination
+from marquee.sources.replicate import incremental_load
 from marquee.sources.tables import read_table
 
 
@@ -197,9 +199,13 @@ def cast_drift(source: tuple[DataFrame, DataFrame, DataFrame],
 
 
 def cast_drift_query(spark: SparkSession, root: str) -> DataFrame:
-    source, stored = ([read_table(spark, root, f"{side}{t}") for t in ("films", "film_actors", "actors")]
-                      for side in ("", "dest_"))
-    return cast_drift(tuple(source), tuple(stored))
+    """Load what the destination lacks into its three tables, then compare the cast lists."""
+    dest, names = Destination.fresh(spark, "cast-drift"), ("films", "film_actors", "actors")
+    source = tuple(read_table(spark, root, name) for name in names)
+    for name, rows in zip(names, source):
+        dest.load(name, read_table(spark, root, f"dest_{name}"))
+        incremental_load(rows, dest, name, SPECS[name].primary_key)
+    return cast_drift(source, tuple(dest.table(name) for name in names))
 
 
 def genre_tag_audit(film_category: DataFrame, films: DataFrame) -> DataFrame:
@@ -209,7 +215,9 @@ def genre_tag_audit(film_category: DataFrame, films: DataFrame) -> DataFrame:
         "category_id", "film_id", "category_name",
         F.lower(strip_white_space("category_name")).alias("genre"))
     known = films.select("film_id").distinct().withColumn("_known", F.lit(True))
-    flagged = tags.join(known, "film_id", "left")
+    # Tags without a film skip the join, where they would all meet in one task.
+    flagged = (tags.where("film_id is not null").join(known, "film_id", "left")
+               .unionByName(tags.where("film_id is null").withColumn("_known", F.lit(None).cast("boolean"))))
     per_pair = (flagged.where(F.col("film_id").isNotNull())
                        .groupBy("genre", "film_id").agg(F.count(F.lit(1)).alias("_n")))
     repeated = per_pair.groupBy("genre").agg(F.sum(F.col("_n") - 1).alias("repeated"))

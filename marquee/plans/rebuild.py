@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from marquee.plans.ingest import Ingestor, ingest_all
 from marquee.plans.publish import publish_models
 from marquee.schema import FILM_COLUMNS
-from marquee.session import materialize, release
+from marquee.session import materialize
 from marquee.sources.destination import Destination
 from marquee.sources.replicate import LOADED_MARKER, read_sources, replicate_all_tables
 from marquee.sources.tables import read_table
@@ -38,13 +38,6 @@ def rebuild_destination(sources: dict[str, DataFrame], logs: dict[str, DataFrame
     return dest.spark.table(views["film_ratings"])
 
 
-def _replace(dest: Destination, table: str, rows: DataFrame) -> None:
-    """Overwrite a table with rows derived from itself."""
-    staged = materialize(rows, table)
-    dest.insert(staged, table, overwrite=True)
-    release(staged)
-
-
 def merge_duplicate_films(dest: Destination) -> DataFrame:
     """Merge films with equal title and release date into the one with the smallest id.
 
@@ -60,13 +53,13 @@ def merge_duplicate_films(dest: Destination) -> DataFrame:
     moves = materialize(films.join(groups, ["title", "release_date"]).select("film_id", "kept_id"), "film-merges")
     gone = moves.where("film_id != kept_id")
     dest.create(MERGED, _MERGED_SCHEMA)
-    _replace(dest, MERGED, dest.table(MERGED).unionByName(gone).distinct())
+    dest.insert(dest.table(MERGED).unionByName(gone).distinct(), MERGED, overwrite=True)
     for table in ("film_actors", "film_category"):
         rows = dest.table(table)
         moved = (rows.join(gone, "film_id", "left").withColumn("film_id", F.coalesce("kept_id", "film_id"))
                  .select(*rows.columns))
-        _replace(dest, table, moved.distinct() if table == "film_actors" else moved)
-    _replace(dest, "films", films.join(gone, "film_id", "left_anti").select(*FILM_COLUMNS))
+        dest.insert(moved.distinct() if table == "film_actors" else moved, table, overwrite=True)
+    dest.insert(films.join(gone, "film_id", "left_anti"), "films", overwrite=True)
     copies = moves.groupBy(F.col("kept_id").alias("film_id")).agg(F.count("*").alias("copies"))
     casts = dest.table("film_actors").groupBy("film_id").agg(F.sort_array(F.collect_set("actor_id")).alias("actor_ids"))
     return (dest.table("films").join(copies, "film_id", "left").join(casts, "film_id", "left")

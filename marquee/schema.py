@@ -86,9 +86,9 @@ USERS = TableSpec(
     max_lengths={"first_name": 50, "last_name": 50, "email": 100},
 )
 
-# The destination's films table has the source's shape.
-DEST_FILMS = TableSpec("dest_films", FILMS.schema, FILMS.primary_key,
-                       FILMS.not_null, FILMS.max_lengths)
+# The destination's tables have the shape of their sources.
+DEST_FILMS, DEST_ACTORS, DEST_FILM_ACTORS = (
+    TableSpec(f"dest_{s.name}", s.schema, s.primary_key, s.not_null, s.max_lengths) for s in (FILMS, ACTORS, FILM_ACTORS))
 
 REQUEST_SCHEMA = _schema(("request_id", T.LongType()),
                          ("received_at", T.TimestampType()),
@@ -117,7 +117,7 @@ ORDERS = TableSpec(
 # The five tables of the operational source database, parents first.
 SOURCE_TABLES = (FILMS, ACTORS, FILM_ACTORS, FILM_CATEGORY, USERS)
 
-SPECS = {s.name: s for s in (FILMS, ACTORS, FILM_ACTORS, FILM_CATEGORY, USERS, DEST_FILMS,
+SPECS = {s.name: s for s in (FILMS, ACTORS, FILM_ACTORS, FILM_CATEGORY, USERS, DEST_FILMS, DEST_ACTORS, DEST_FILM_ACTORS,
                              FILM_REQUESTS, ACTOR_REQUESTS, LINK_REQUESTS, DAILY_STATS, ORDERS)}
 
 

@@ -44,7 +44,7 @@ def register_external(spark: SparkSession, database: str, table: str,
     return name
 
 
-def _ensure_folder(spark: SparkSession, location: str) -> None:
+def ensure_folder(spark: SparkSession, location: str) -> None:
     """Create the table folder up front, so the new table lists it cleanly."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
@@ -56,7 +56,7 @@ def create_table(spark: SparkSession, database: str, table: str, schema: T.Struc
                  replace: bool = False) -> str:
     """Create an empty Parquet table with a declared schema."""
     name = qualified(database, table)
-    _ensure_folder(spark, location)
+    ensure_folder(spark, location)
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     parts = (f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(partition_by)})"

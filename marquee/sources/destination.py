@@ -1,8 +1,13 @@
 """A destination database: catalog tables stored under one folder.
 
 Tables are Parquet, registered in the session catalog so that views over
-them see later appends.  Writes go through ``insertInto``, which also
+them see later appends.  Appends go through ``insertInto``, which also
 refreshes every cached plan that reads the table.
+
+New contents of a whole table are written to a folder of their own.  A small
+record then names that folder as the table's, in one step, so a write that
+fails leaves the old rows in place.  Frames read before the switch keep the
+rows they were made of.  Old folders stay until someone removes them.
 """
 
 from __future__ import annotations
@@ -11,6 +16,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.session import new_work_dir
@@ -35,29 +41,42 @@ class Destination:
     def name(self, table: str) -> str:
         return catalog.qualified(self.database, table)
 
-    def path(self, table: str) -> str:
-        return f"{self.location}/{table}"
-
     def exists(self, table: str) -> bool:
         return catalog.table_exists(self.spark, self.database, table)
 
     def create(self, table: str, schema: T.StructType, partition_by: tuple[str, ...] = (),
                replace: bool = False) -> str:
-        """Create the table empty; ``replace`` drops an existing one and
-        clears its contents with an INSERT OVERWRITE of no rows."""
-        if replace and partition_by:
-            raise ValueError("a partitioned table is written partition by partition, not replaced")
-        name = self.name(table)
-        stored = self.exists(table)
-        if replace and stored:
-            self.spark.sql(f"DROP TABLE {name}")
-        if replace or not stored:
-            layout = T.StructType([T.StructField("_", schema, metadata={"partition_by": list(partition_by)})])
-            self._write_text(f"_tables/{table}", layout.json())
-            catalog.create_table(self.spark, self.database, table, schema, self.path(table), partition_by)
-        if replace and stored:
-            self.insert(self.spark.createDataFrame([], schema), table, overwrite=True)
-        return name
+        """Create the table empty; with ``replace``, also where it exists."""
+        if replace or not self.exists(table):
+            folder = self._new_folder(table)
+            catalog.ensure_folder(self.spark, folder)
+            self._publish(table, schema, partition_by, folder)
+        return self.name(table)
+
+    # -- which folder a table's rows are in ---------------------------------
+
+    def _records(self, table: str) -> list[str]:
+        fs, folder = self._file(f"_tables/{table}")
+        return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+
+    def _layout(self, table: str) -> T.StructField:
+        """The table's schema, with its folder and partition columns as metadata."""
+        return T.StructType.fromJson(json.loads(self._read_text(f"_tables/{table}/{self._records(table)[-1]}"))).fields[0]
+
+    def _new_folder(self, table: str) -> str:
+        return f"{self.location}/{table}-{uuid.uuid4().hex[:12]}"
+
+    def _publish(self, table: str, schema: T.StructType, partition_by: tuple[str, ...], folder: str) -> None:
+        """Make a written folder the table's contents."""
+        records = self._records(table)
+        before = self._layout(table) if records else None
+        layout = T.StructField("_", schema, metadata={"partition_by": list(partition_by), "folder": folder})
+        self._write_text(f"_tables/{table}/{int(records[-1]) + 1 if records else 0:010d}", T.StructType([layout]).json())
+        self.forget_last_id(table)
+        if before and self.exists(table) and before.dataType == schema and not partition_by and not before.metadata["partition_by"]:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")
+        else:
+            catalog.create_table(self.spark, self.database, table, schema, folder, partition_by, replace=True)
 
     def _register_stored(self) -> None:
         """Register the tables an earlier session left here.
@@ -70,11 +89,11 @@ class Destination:
             return
         for status in fs.listStatus(folder):
             table = status.getPath().getName()
-            if self.exists(table):
+            if self.exists(table) or not self._records(table):
                 continue
-            field = T.StructType.fromJson(json.loads(self._read_text(f"_tables/{table}"))).fields[0]
-            partition_by = tuple(field.metadata["partition_by"])
-            name = catalog.create_table(self.spark, self.database, table, field.dataType, self.path(table), partition_by)
+            layout = self._layout(table)
+            partition_by = tuple(layout.metadata["partition_by"])
+            name = catalog.create_table(self.spark, self.database, table, layout.dataType, layout.metadata["folder"], partition_by)
             if partition_by:
                 self.spark.sql(f"MSCK REPAIR TABLE {name}")
 
@@ -82,13 +101,25 @@ class Destination:
         return self.spark.table(self.name(table))
 
     def insert(self, df: DataFrame, table: str, overwrite: bool = False) -> None:
+        """Append rows, or with ``overwrite`` replace the table's.
+
+        Of a partitioned table, only partitions that have new rows are replaced.
+        """
+        layout = self._layout(table) if overwrite else None
+        if overwrite and not layout.metadata["partition_by"]:
+            self.load(table, df, layout.dataType)
+            return
+        self.forget_last_id(table)
         catalog.insert(df, self.name(table), overwrite=overwrite)
 
-    def load(self, table: str, df: DataFrame, schema: T.StructType | None = None,
-             replace: bool = True) -> str:
-        """Create ``table`` with the frame's (or the given) schema and fill it."""
-        self.create(table, schema or df.schema, replace=replace)
-        self.insert(df, table, overwrite=True)
+    def load(self, table: str, df: DataFrame, schema: T.StructType | None = None) -> str:
+        """Fill ``table`` with the frame's rows, under its (or the given) schema.
+
+        What the table held before is replaced once all rows are written.
+        """
+        schema, folder = schema or df.schema, self._new_folder(table)
+        df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]).write.parquet(folder)
+        self._publish(table, schema, (), folder)
         return self.name(table)
 
     def count(self, table: str) -> int:
@@ -103,10 +134,16 @@ class Destination:
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
     def _write_text(self, name: str, text: str) -> None:
+        """Write a small file; a name that is new appears only once it is whole."""
         fs, path = self._file(name)
-        stream = fs.create(path, True)
+        written = path if fs.exists(path) else self._file(f"_written/{uuid.uuid4().hex}")[1]
+        stream = fs.create(written, True)
         stream.write(bytearray(text.encode()))
         stream.close()
+        if written != path:
+            fs.mkdirs(path.getParent())
+            if not fs.rename(written, path):
+                raise RuntimeError(f"another writer has just stored {path}")
 
     def _read_text(self, name: str) -> str:
         fs, path = self._file(name)
@@ -132,3 +169,25 @@ class Destination:
         """Say that the step is no longer done, before repeating it."""
         if self.has_marker(marker):
             self._write_text(self._marker(marker), "withdrawn")
+
+    def markers(self, prefix: str) -> list[str]:
+        """What follows ``prefix`` in the names of the markers that are set."""
+        fs, folder = self._file("_markers")
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        start = self._marker(prefix).removeprefix("_markers/")
+        return sorted(n.removeprefix(start) for n in names if n.startswith(start) and self.has_marker(n))
+
+    # The largest id a table has or has given out, kept so that nobody has to
+    # scan for it.  Any write that may bring other ids makes it unknown.
+
+    def last_id(self, table: str) -> int | None:
+        fs, path = self._file(f"_last_ids/{table}")
+        text = self._read_text(f"_last_ids/{table}") if fs.exists(path) else ""
+        return int(text) if text else None
+
+    def keep_last_id(self, table: str, value: int) -> None:
+        self._write_text(f"_last_ids/{table}", str(value))
+
+    def forget_last_id(self, table: str) -> None:
+        if self.last_id(table) is not None:
+            self._write_text(f"_last_ids/{table}", "")

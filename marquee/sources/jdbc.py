@@ -98,7 +98,7 @@ def consistent_snapshot(spark: SparkSession, url: str, specs: tuple[TableSpec, .
                 f"SET TRANSACTION SNAPSHOT '{snapshot}'")
         for s in specs:
             df = read_table(spark, url, s, num_partitions, properties=props, session_init=init)
-            staging.load(s.name, df, replace=True)
+            staging.load(s.name, df)
     parts = [staging.table(s.name).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(s.name).alias("table_name"), "row_count") for s in specs]
     out = parts[0]

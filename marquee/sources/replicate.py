@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,7 +55,7 @@ def snapshot_extract(sources: dict[str, DataFrame], staging: Destination) -> Dat
     Each copy's schema and rows come from the same DataFrame.
     """
     for name, df in sources.items():
-        staging.load(name, df, replace=True)
+        staging.load(name, df)
     return _counts(staging.spark, [(n, staging.table(n)) for n in sources])
 
 
@@ -77,7 +77,8 @@ def schema_replicate(sources: dict[str, DataFrame], dest: Destination) -> DataFr
 
 def full_refresh_load(snapshot: DataFrame, dest: Destination, table: str) -> DataFrame:
     """Replace the destination table's contents with the snapshot
-    (destructive: rows only in the destination are gone)."""
+    (destructive: rows only in the destination are gone).  A load that fails
+    leaves the old rows."""
     if not dest.exists(table):
         dest.create(table, snapshot.schema)
     dest.insert(snapshot, table, overwrite=True)
@@ -105,12 +106,13 @@ def replicate_all_tables(sources: dict[str, DataFrame], dest: Destination,
     withdrawn first, so any failure raises :class:`LoadError` and leaves none.
     """
     dest.withdraw_marker(marker)
+    expected = {}
     try:
         for name, df in sources.items():
-            full_refresh_load(df, dest, name)
-        # One job counts every source, one job every stored copy.
-        expected = {r["table_name"]: r["row_count"]
-                    for r in _counts(dest.spark, list(sources.items())).collect()}
+            # Rows are counted on their way, so each source is read once.
+            seen = Observation()
+            full_refresh_load(df.observe(seen, F.count(F.lit(1)).alias("rows")), dest, name)
+            expected[name] = seen.get["rows"]
         stored = {r["table_name"]: r["row_count"]
                   for r in _counts(dest.spark, [(n, dest.table(n)) for n in sources]).collect()}
     except Exception as exc:
@@ -138,42 +140,36 @@ def replicate_once(sources: dict[str, DataFrame], dest: Destination,
 
 
 def row_differs(left: str, right: str, columns: list[str]):
-    cond = None
-    for c in columns:
-        d = ~F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-        cond = d if cond is None else (cond | d)
-    return cond
+    return reduce(lambda a, b: a | b, [~F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns], F.lit(False))
 
 
-def incremental_load(source: DataFrame, dest: Destination, table: str, key: str,
+def incremental_load(source: DataFrame, dest: Destination, table: str, key: str | tuple[str, ...],
                      report: str | None = None) -> DataFrame:
     """Append source rows whose key the destination lacks; keep destination
     rows on a key collision and store the colliding keys in ``report``.
+    ``key`` is one column or several.
 
     Returns the destination after the load with each row's ``status``:
     ``appended``, ``collision`` (same key, different values) or ``kept``.
     """
     report = report or f"{table}_collisions"
-    columns = [c for c in source.columns if c != key]
-    before = dest.table(table).select(key, *columns)
-    src = source.alias("s")
-    dst = before.alias("d")
-    matched = src.join(dst, F.col(f"s.{key}") == F.col(f"d.{key}"), "inner")
-    collisions = matched.where(row_differs("s", "d", columns)).select(F.col(f"s.{key}").alias(key))
-    new_rows = source.join(before.select(key), key, "left_anti")
+    keys = [key] if isinstance(key, str) else list(key)
+    columns = [c for c in source.columns if c not in keys]
+    before = dest.table(table).select(*keys, *columns)
+    matched = source.alias("s").join(before.alias("d"), keys)
+    collisions = matched.where(row_differs("s", "d", columns)).select(*keys)
+    new_rows = source.join(before.select(*keys), keys, "left_anti")
     # Store the report before appending: it compares against the old contents.
-    report_schema = T.StructType([T.StructField(key, source.schema[key].dataType)])
-    dest.create(report, report_schema, replace=True)
-    dest.insert(collisions, report)
-    appended_keys = materialize(new_rows.select(key), "appended-keys")
+    dest.load(report, collisions)
+    appended_keys = materialize(new_rows.select(*keys), "appended-keys")
     dest.insert(new_rows, table)
     after = dest.table(table)
     status = (F.when(F.col("_appended").isNotNull(), F.lit("appended"))
                .when(F.col("_collision").isNotNull(), F.lit("collision"))
                .otherwise(F.lit("kept")))
-    return (after.join(appended_keys.withColumn("_appended", F.lit(True)), key, "left")
-                 .join(dest.table(report).withColumn("_collision", F.lit(True)), key, "left")
-                 .select(key, *columns, status.alias("status")))
+    return (after.join(appended_keys.withColumn("_appended", F.lit(True)), keys, "left")
+                 .join(dest.table(report).withColumn("_collision", F.lit(True)), keys, "left")
+                 .select(*keys, *columns, status.alias("status")))
 
 
 def create_and_load(rows: DataFrame, dest: Destination, table_spec: TableSpec,
