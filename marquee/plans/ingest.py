@@ -4,9 +4,12 @@ One load of one route runs in four steps, each safe to repeat:
 
 1. Requests already judged by an earlier load (their request_id is in the
    route's ingest log) are skipped, so a rerun on the same log appends
-   nothing new and a redelivery in a later batch counts once.
+   nothing new and a redelivery in a later batch counts once.  The range of
+   request ids of every load is on file, so only the log's partitions that
+   may hold a request of this load are read.
 2. The rest are judged; accepted films and actors get dense ids above the
-   target's current maximum, in request_id order.  Outcomes are written to
+   largest id given out so far, in request_id order.  That id is on file; the
+   target is scanned for it only after someone else wrote there.  Outcomes are written to
    the ingest log partition of this load (an overwrite, so a replay
    rewrites the same partition) and rejected requests to the quarantine.
    A marker records that the load is judged.
@@ -108,22 +111,47 @@ class Ingestor:
     def _with_ids(self, route: Route, judged: DataFrame, load_id: str) -> DataFrame:
         if route.id_column is None:
             return judged
-        # Ids continue above both the target and every id an earlier load
-        # handed out, applied or not, so two loads never share an id.
-        logged = self.dest.table(ingest_log_name(route)).where(F.col("load_id") != F.lit(load_id))
-        ids = self.dest.table(route.target).select(route.id_column).unionByName(logged.select(route.id_column))
-        base = max_key(ids, route.id_column)
-        return assign_dense_ids(judged, "request_id", base, route.id_column,
+        return assign_dense_ids(judged, "request_id", self._ids_from(route, load_id), route.id_column,
                                 only=F.col("outcome") == F.lit(RQ.ACCEPTED))
 
+    def _ids_from(self, route: Route, load_id: str) -> int:
+        """The id below the load's first new one, the same again when the load is replayed."""
+        folder = f"ids-from-{route.name}"
+        noted = self.dest.note(folder, load_id)
+        if noted is not None:
+            return int(noted)
+        last = self.dest.last_id(route.target)
+        if last is None:
+            # Ids continue above both the target and every id an earlier load
+            # handed out, applied or not, so two loads never share an id.
+            logged = self.dest.table(ingest_log_name(route)).where(F.col("load_id") != F.lit(load_id))
+            last = max_key(self.dest.table(route.target).select(route.id_column)
+                           .unionByName(logged.select(route.id_column)), route.id_column)
+        self.dest.write_note(folder, load_id, str(last))
+        return last
+
+    def _judged_before(self, route: Route, log: DataFrame, load_id: str) -> DataFrame:
+        """Request ids of other loads that may also be in this one."""
+        low, high = log.agg(F.min("request_id"), F.max("request_id")).first()
+        folder, nearby = f"requests-{route.name}", []
+        for name in self.dest.note_names(folder):
+            start, end, other = name.split(" ", 2)
+            if other != load_id and low is not None and int(start) <= high and low <= int(end):
+                nearby.append(other)
+        if low is not None:
+            self.dest.write_note(folder, f"{low} {high} {load_id}", "")
+        table = self.dest.table(ingest_log_name(route)).select("request_id", "load_id")
+        return table.where(F.col("load_id").isin(nearby) & F.col("request_id").between(low, high)
+                           if nearby else F.lit(False)).select("request_id")
+
     def judge_load(self, route: Route, log: DataFrame, load_id: str) -> None:
         """Steps 1-2: judge the requests not judged before and store outcomes."""
         marker = f"judged:{route.name}:{load_id}"
         if self.dest.has_marker(marker):
             return
         log_table = ingest_log_name(route)
-        earlier = self.dest.table(log_table).where(F.col("load_id") != F.lit(load_id)).select("request_id")
         log = log.select("request_id", "received_at", "payload")
+        earlier = self._judged_before(route, log, load_id)
         judged = self._with_ids(route, self._judge(route, log, earlier, load_id), load_id)
         outcomes = judged.withColumn("load_id", F.lit(load_id))
         self.dest.insert(outcomes, log_table, overwrite=True)
@@ -137,6 +165,8 @@ class Ingestor:
                                       F.col("outcome").alias("reason"),
                                       F.lit(route.name).alias("route"), "load_id"))
         self.dest.insert(quarantine, QUARANTINE, overwrite=True)
+        if route.id_column:
+            self.dest.keep_last_id(route.target, max(max_key(stored, route.id_column), self._ids_from(route, load_id)))
         self.dest.write_marker(marker)
 
     def apply_load(self, route: Route, load_id: str) -> None:
@@ -148,12 +178,18 @@ class Ingestor:
                     .where((F.col("load_id") == F.lit(load_id)) &
                            (F.col("outcome") == F.lit(RQ.ACCEPTED)))
                     .select(*route.stored))
-        keys = list(route.key)
-        # Keys of this load already in the target (a replay after a crash):
-        # found with a semi join that scans the target, then removed.
-        present = self.dest.table(route.target).select(*keys).join(accepted.select(*keys), keys, "left_semi")
-        new_rows = accepted.join(present, keys, "left_anti")
-        self.dest.insert(new_rows, route.target)
+        keys, begun = list(route.key), f"applying:{route.name}:{load_id}"
+        if route.id_column is None or self.dest.has_marker(begun):
+            # Keys of this load already in the target (a replay after a crash):
+            # found with a semi join that scans the target, then removed.  New
+            # ids can't be there at the first attempt.
+            present = self.dest.table(route.target).select(*keys).join(accepted.select(*keys), keys, "left_semi")
+            accepted = accepted.join(present, keys, "left_anti")
+        self.dest.write_marker(begun)
+        last = self.dest.last_id(route.target)
+        self.dest.insert(accepted, route.target)
+        if last is not None:
+            self.dest.keep_last_id(route.target, last)
         self.dest.write_marker(marker)
 
     def judge_load_by_name(self, route_name: str, log: DataFrame, load_id: str) -> None:

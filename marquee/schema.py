@@ -98,6 +98,14 @@ FILM_REQUESTS = TableSpec("film_requests", REQUEST_SCHEMA, not_null=("request_id
 ACTOR_REQUESTS = TableSpec("actor_requests", REQUEST_SCHEMA, not_null=("request_id", "payload"))
 LINK_REQUESTS = TableSpec("link_requests", REQUEST_SCHEMA, not_null=("request_id", "payload"))
 
+# What writers changed in the source tables: a row per change and per commit.
+SOURCE_CHANGES = TableSpec(
+    "source_changes",
+    _schema(("change_id", T.LongType()), ("txn_id", T.LongType()), ("op", T.StringType()),
+            ("table_name", T.StringType()), ("row", T.StringType())),
+    not_null=("change_id", "txn_id", "op"),
+)
+
 DAILY_STATS = TableSpec(
     "daily_stats",
     _schema(("date", T.DateType()), ("channel", T.StringType()),
@@ -118,7 +126,7 @@ ORDERS = TableSpec(
 SOURCE_TABLES = (FILMS, ACTORS, FILM_ACTORS, FILM_CATEGORY, USERS)
 
 SPECS = {s.name: s for s in (FILMS, ACTORS, FILM_ACTORS, FILM_CATEGORY, USERS, DEST_FILMS, DEST_ACTORS, DEST_FILM_ACTORS,
-                             FILM_REQUESTS, ACTOR_REQUESTS, LINK_REQUESTS, DAILY_STATS, ORDERS)}
+                             FILM_REQUESTS, ACTOR_REQUESTS, LINK_REQUESTS, SOURCE_CHANGES, DAILY_STATS, ORDERS)}
 
 
 def spec(name: str) -> TableSpec:

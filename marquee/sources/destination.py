@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -170,13 +171,6 @@ class Destination:
         if self.has_marker(marker):
             self._write_text(self._marker(marker), "withdrawn")
 
-    def markers(self, prefix: str) -> list[str]:
-        """What follows ``prefix`` in the names of the markers that are set."""
-        fs, folder = self._file("_markers")
-        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-        start = self._marker(prefix).removeprefix("_markers/")
-        return sorted(n.removeprefix(start) for n in names if n.startswith(start) and self.has_marker(n))
-
     # The largest id a table has or has given out, kept so that nobody has to
     # scan for it.  Any write that may bring other ids makes it unknown.
 
@@ -191,3 +185,17 @@ class Destination:
     def forget_last_id(self, table: str) -> None:
         if self.last_id(table) is not None:
             self._write_text(f"_last_ids/{table}", "")
+
+    # A note is a short text filed under a folder and a name.
+
+    def write_note(self, folder: str, name: str, text: str) -> None:
+        self._write_text(f"_notes/{folder}/{quote(name, safe='')}", text)
+
+    def note_names(self, folder: str) -> list[str]:
+        fs, path = self._file(f"_notes/{folder}")
+        return sorted(unquote(s.getPath().getName()) for s in fs.listStatus(path)) if fs.exists(path) else []
+
+    def note(self, folder: str, name: str) -> str | None:
+        file = f"_notes/{folder}/{quote(name, safe='')}"
+        fs, path = self._file(file)
+        return self._read_text(file) if fs.exists(path) else None

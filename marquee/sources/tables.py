@@ -30,6 +30,14 @@ def source_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def stream_path(path: str) -> str:
+    """The file source watches folders or globs; a single Parquet file is
+    watched through a glob that matches only itself."""
+    if path.endswith(".parquet") and not any(ch in path for ch in "*?["):
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
+
+
 def source_scan_query(spark: SparkSession, root: str) -> DataFrame:
     """Scan the genre tags table (``film_category``) as declared."""
     return source_scan(spark, root, "film_category")

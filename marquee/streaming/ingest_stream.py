@@ -19,87 +19,39 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.plans import models
-from marquee.plans.ingest import Ingestor
+from marquee.plans.ingest import ROUTES, Ingestor, ingest_log_name
 from marquee.schema import FILM_COLUMNS, REQUEST_SCHEMA
-from marquee.session import materialize, release
 from marquee.sources.destination import Destination
-from marquee.sources.tables import read_table, table_path
+from marquee.sources.tables import read_table, stream_path, table_path
+from marquee.streaming.mart import note_changes, read_mart, refresh_is_due, refresh_mart
 
 log = logging.getLogger(__name__)
 
-MART = "film_ratings_mart"
-# Film ids stored together; a changed film has so many rewritten at most.
-MART_RANGE = 100_000
-
-
-def _as_stream_path(path: str) -> str:
-    """The file source watches folders or globs; a single Parquet file is
-    watched through a glob that matches only itself."""
-    if path.endswith(".parquet") and not any(ch in path for ch in "*?["):
-        return path[:-1] + "[" + path[-1] + "]"
-    return path
-
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A request log (a Parquet file, folder or glob) as a stream, declared schema."""
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_as_stream_path(path))
-
-
-def refresh_mart(dest: Destination, mart: str = MART) -> None:
-    """Bring the stored film_ratings rows up to date.
-
-    Each stored row keeps a digest of its film and cast, so the films that are
-    new or changed since, such as one that gained its first cast link, are
-    found without building any cast list.  New films are appended.  Changed
-    ones are rewritten together with the range of film ids they are stored in.
-    A refresh that failed earlier is caught up by the next one.
-    """
-    films, links, actors = dest.table("films"), dest.table("film_actors"), dest.table("actors")
-    if not dest.exists(mart):
-        row = models.film_ratings(films, links, actors).schema
-        dest.create(mart, T.StructType([*row.fields, T.StructField("digest", T.LongType()),
-                                        T.StructField("id_range", T.LongType())]), partition_by=("id_range",))
-    casts = (links.join(actors, "actor_id").groupBy("film_id")
-             .agg(F.sum(F.xxhash64("actor_id", "actor_name").cast("decimal(38,0)")).alias("_cast")))
-    digests = films.join(casts, "film_id", "left").select("film_id", F.xxhash64(*FILM_COLUMNS, "_cast").alias("digest"))
-    known = dest.table(mart).select("film_id", F.col("digest").alias("_known"), F.lit(True).alias("_stored"))
-    stale = materialize(digests.join(known, "film_id", "left")
-                        .where(~F.col("digest").eqNullSafe(F.col("_known")))
-                        .select("film_id", "digest", F.floor(F.col("film_id") / MART_RANGE).alias("id_range"),
-                                F.coalesce("_stored", F.lit(False)).alias("_stored")), "stale-films")
-    ids = stale.select("film_id")
-    rows = (models.film_ratings(films.join(ids, "film_id", "left_semi"), links.join(ids, "film_id", "left_semi"), actors)
-            .join(stale, "film_id"))
-    changed = stale.where("_stored").select("id_range").distinct()
-    if changed.isEmpty():
-        dest.insert(rows, mart)
-    else:
-        touched = dest.table(mart).join(changed, "id_range", "left_semi").join(ids, "film_id", "left_anti")
-        # A table can't be overwritten while it is read.
-        rewritten = materialize(touched.unionByName(
-            rows.join(changed, "id_range", "left_semi").drop("_stored")), "mart-ranges")
-        dest.insert(rewritten, mart, overwrite=True)
-        dest.insert(rows.join(changed, "id_range", "left_anti"), mart)
-        release(rewritten)
-    release(stale)
+    return reader.parquet(stream_path(path))
 
 
 def run_stream(stream: DataFrame, ingestor: Ingestor, route: str, name: str, checkpoint: str,
-               after_batch: Callable[[str], None] | None = None, available_now: bool = True):
+               after_batch: Callable[[str], None] | None = None, available_now: bool = True,
+               before_batch: Callable[[str], None] | None = None):
     """Start a stream whose micro-batches are ingest loads of ``route``.
 
     A load is named after the streaming query's own id, which its checkpoint
     keeps across restarts, and the batch.  Another stream into the same
     destination has another id, so its batches are loads of their own.
-    ``after_batch`` is given the load's name.
+    ``before_batch`` and ``after_batch`` are given the load's name.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         load_id = f"{name}-{query_id}-{batch_id}"
+        if before_batch is not None:
+            before_batch(load_id)
         ingestor.judge_load_by_name(route, batch, load_id)
         if ingestor.apply:
             ingestor.apply_load_by_name(route, load_id)
@@ -115,8 +67,9 @@ def stream_ingest_refresh(spark: SparkSession, log_path: str, dest: Destination,
                           max_files_per_trigger: int | None = None,
                           available_now: bool = True, route: str = "films") -> DataFrame:
     """Ingest one route's requests, by default new films, as a stream and
-    refresh the mart after each batch.  A failed refresh is logged and leaves the batch's inserts in
-    place; the next refresh includes them.  With ``available_now`` the job
+    refresh the mart after each batch.  A refresh reads the films the batch
+    changed.  A failed one is logged and leaves the batch's inserts in place;
+    the next refresh includes them.  With ``available_now`` the job
     drains what has arrived and returns the mart; otherwise it keeps running
     on a ten-second trigger until the query is stopped."""
     ingestor = Ingestor(dest)
@@ -127,12 +80,17 @@ def stream_ingest_refresh(spark: SparkSession, log_path: str, dest: Destination,
         except Exception:
             log.exception("mart refresh after load %s failed; the next refresh catches up", load_id)
 
-    refresh_mart(dest)
+    def announce(load_id: str) -> None:
+        note_changes(dest, ingest_log_name(ROUTES[route]), load_id)
+
+    if refresh_is_due(dest):
+        refresh_mart(dest)
     query = run_stream(read_log_stream(spark, log_path, max_files_per_trigger), ingestor, route,
-                       f"{route.removesuffix('s')}_requests_stream", checkpoint, refresh, available_now)
+                       f"{route.removesuffix('s')}_requests_stream", checkpoint, refresh, available_now, announce)
     query.awaitTermination()
-    refresh_mart(dest)
-    return models.order_by_key(dest.table(MART).drop("digest", "id_range"))
+    if refresh_is_due(dest):
+        refresh_mart(dest)
+    return models.order_by_key(read_mart(dest))
 
 
 def stream_ingest_table(spark: SparkSession, route: str, log_path: str, dest: Destination,

@@ -16,6 +16,7 @@ from marquee.sources import replicate
 from marquee.sources.destination import Destination
 from marquee.sources.tables import read_table
 from marquee.streaming import ingest_stream as S
+from marquee.streaming.mart import MART
 
 HERE = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 START = """
@@ -28,6 +29,7 @@ from marquee.sources import replicate
 from marquee.sources.destination import Destination
 from marquee.sources.tables import read_table
 from marquee.streaming import ingest_stream as S
+from marquee.streaming.mart import MART
 root, work = sys.argv[1:3]
 dest = Destination(spark, "catalogue", work + "/dest")
 """
@@ -105,7 +107,7 @@ def test_mart_follows_new_cast_links(spark, sf001):
     actor = dest.table("actors").first()
     dest.insert(spark.createDataFrame([(film, actor.actor_id)], dest.table("film_actors").schema), "film_actors")
     S.refresh_mart(dest)
-    mart = dest.table(S.MART)
+    mart = dest.table(MART)
     assert mart.where(F.col("film_id") == film).first().actors == actor.actor_name
     assert mart.count() == mart.select("film_id").distinct().count() == dest.count("films")
 

@@ -13,6 +13,7 @@ from marquee.schema import FILM_COLUMNS
 from marquee.sources.destination import Destination
 from marquee.sources.tables import read_table
 from marquee.streaming import ingest_stream as S
+from marquee.streaming.mart import MART
 
 
 def _split_log(spark, log, folder, parts=4):
@@ -119,7 +120,7 @@ def test_failed_refresh_keeps_inserts(spark, sf001, monkeypatch):
     real = S.refresh_mart
     calls = {"n": 0}
 
-    def flaky(d, mart=S.MART):
+    def flaky(d, mart=MART):
         calls["n"] += 1
         if calls["n"] == 2:  # the refresh right after the first batch fails
             raise RuntimeError("refresh failed")
