@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
@@ -47,9 +47,9 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> DataF
     rows = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("bucket"), F.lit(0).alias("shift"))
     found, width = [], 32
     while True:
-        sizes = Window.partitionBy("bucket")
-        shared = materialize(_variants(rows, width).withColumn("members", F.count("*").over(sizes))
-                             .where("members > 1"), "variants")
+        variants = _variants(rows, width)
+        sizes = variants.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+        shared = materialize(variants.join(sizes, "bucket"), "variants")
         crowded = shared.where(F.col("members") > CROWD)
         last = width == 8 or crowded.isEmpty()
         ready = shared if last else shared.where(F.col("members") <= CROWD)
