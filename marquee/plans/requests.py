@@ -155,9 +155,9 @@ def link_fields(requests: DataFrame) -> DataFrame:
     )).dropDuplicates(["request_id"])
 
 
-def judge_links(requests: DataFrame, films: DataFrame, actors: DataFrame,
-                film_actors: DataFrame,
-                seen: DataFrame | None = None) -> DataFrame:
+def link_verdicts(requests: DataFrame, films: DataFrame, actors: DataFrame,
+                  film_actors: DataFrame,
+                  seen: DataFrame | None = None) -> DataFrame:
     """Outcome of each add-link request, judged as if sent one at a time in
     request_id order: malformed_json, empty_body, missing_field, bad_number,
     not_null, foreign_key, primary_key, else accepted.
@@ -188,7 +188,13 @@ def judge_links(requests: DataFrame, films: DataFrame, actors: DataFrame,
                 .when(fk_failed, F.lit("foreign_key"))
                 .when(F.col("_first").isNull() | F.col("_stored"), F.lit("primary_key"))
                 .otherwise(F.lit(ACCEPTED)))
-    accepted = outcome == F.lit(ACCEPTED)
-    return judged.select("request_id", "received_at", outcome.alias("outcome"),
-                         F.when(accepted, F.col("film_id")).alias("film_id"),
-                         F.when(accepted, F.col("actor_id")).alias("actor_id"))
+    return judged.select("request_id", "received_at", outcome.alias("outcome"), "film_id", "actor_id")
+
+
+def judge_links(requests: DataFrame, films: DataFrame, actors: DataFrame,
+                film_actors: DataFrame,
+                seen: DataFrame | None = None) -> DataFrame:
+    """:func:`link_verdicts` with the ids of accepted requests only."""
+    accepted = F.col("outcome") == F.lit(ACCEPTED)
+    return link_verdicts(requests, films, actors, film_actors, seen).withColumns(
+        {c: F.when(accepted, F.col(c)) for c in ("film_id", "actor_id")})

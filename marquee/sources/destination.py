@@ -90,13 +90,15 @@ class Destination:
             return
         for status in fs.listStatus(folder):
             table = status.getPath().getName()
-            if self.exists(table) or not self._records(table):
+            if not self._records(table):
                 continue
             layout = self._layout(table)
             partition_by = tuple(layout.metadata["partition_by"])
-            name = catalog.create_table(self.spark, self.database, table, layout.dataType, layout.metadata["folder"], partition_by)
+            if not self.exists(table):
+                catalog.create_table(self.spark, self.database, table, layout.dataType, layout.metadata["folder"], partition_by)
             if partition_by:
-                self.spark.sql(f"MSCK REPAIR TABLE {name}")
+                # Also of a table that exists: its writer may have stopped before listing the partitions.
+                self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)}")
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
@@ -113,14 +115,18 @@ class Destination:
         self.forget_last_id(table)
         catalog.insert(df, self.name(table), overwrite=overwrite)
 
-    def load(self, table: str, df: DataFrame, schema: T.StructType | None = None) -> str:
+    def load(self, table: str, df: DataFrame, schema: T.StructType | None = None,
+             partition_by: tuple[str, ...] = ()) -> str:
         """Fill ``table`` with the frame's rows, under its (or the given) schema.
 
         What the table held before is replaced once all rows are written.
         """
         schema, folder = schema or df.schema, self._new_folder(table)
-        df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]).write.parquet(folder)
-        self._publish(table, schema, (), folder)
+        rows = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+        rows.write.partitionBy(*partition_by).parquet(folder)
+        self._publish(table, schema, partition_by, folder)
+        if partition_by:
+            self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)}")
         return self.name(table)
 
     def count(self, table: str) -> int:

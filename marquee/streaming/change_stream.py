@@ -67,6 +67,12 @@ def _apply(latest: DataFrame, dest: Destination, table: str) -> None:
     dest.insert(kept.unionByName(new), table, overwrite=True)
 
 
+def create_log(dest: Destination) -> None:
+    """Make the tables in which a destination keeps the changes it has received."""
+    dest.create(LOG, _LOG_SCHEMA, partition_by=("load_id",))
+    dest.create(CHANGED_FILMS, _FILMS_SCHEMA, partition_by=("load_id",))
+
+
 def apply_batch(batch: DataFrame, dest: Destination, load_id: str) -> None:
     """Store a batch of log rows and apply the transactions it completes.
 
@@ -96,8 +102,7 @@ def stream_replicate_changes(spark: SparkSession, log_path: str, dest: Destinati
     ``available_now`` the job drains the log and returns the mart; otherwise
     it runs on a one-minute trigger until stopped.
     """
-    dest.create(LOG, _LOG_SCHEMA, partition_by=("load_id",))
-    dest.create(CHANGED_FILMS, _FILMS_SCHEMA, partition_by=("load_id",))
+    create_log(dest)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["films", "actors", "film_actors", "film_category", "users", "dest_films",
+          "dest_actors", "dest_film_actors", "source_changes",
           "film_requests", "actor_requests", "link_requests", "daily_stats", "orders"]
 
 
