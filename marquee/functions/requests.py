@@ -17,8 +17,6 @@ is present, and ``from_json`` could not tell the two apart.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,26 +26,32 @@ from marquee.functions.coerce import (
 
 VARIANT_COL = "_body"
 KEYS_COL = "_keys"
+TEXTS_COL = "_texts"
 
 MALFORMED = "malformed_json"
 EMPTY = "empty_body"
 OK = "ok"
 
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
+# Strings and anything else up to a number, then the number.  Putting numbers
+# in quotes keeps a parser from rewriting them.
+_UP_TO_NUMBER = r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-])*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def with_parsed_body(df: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add the parsed variant and the top-level key list of ``payload``.
+    """Add the parsed variant of ``payload``, its top-level keys and their texts.
 
     The parser stops after the first complete value, so text after it would
     go unnoticed.  Inside an array and inside an object such text is an error
     in at least one of the two.
     """
-    whole = F.expr(f"try_parse_json('[' || `{payload}` || ']') is not null and "
-                   f"try_parse_json('{{\"b\":' || `{payload}` || '}}') is not null")
-    return (df.withColumn(VARIANT_COL, F.when(whole, F.expr(f"try_parse_json(`{payload}`)")))
-              .withColumn(KEYS_COL, F.when(F.col(VARIANT_COL).isNotNull(),
-                                           F.expr(f"json_object_keys(`{payload}`)"))))
+    alone = F.expr(f"try_parse_json('[' || `{payload}` || ']')").isNotNull()
+    body = F.expr(f"variant_get(try_parse_json('{{\"b\":' || `{payload}` || '}}'), '$.b')")
+    quoted = F.regexp_replace(F.col(payload), _UP_TO_NUMBER, '$1"$2"')
+    texts = F.when(F.col(VARIANT_COL).isNotNull(), F.from_json(quoted, "map<string,string>"))
+    return (df.withColumn(VARIANT_COL, F.when(alone, body))
+              .withColumn(TEXTS_COL, texts)
+              .withColumn(KEYS_COL, F.map_keys(TEXTS_COL)))
 
 
 def body_status() -> Column:
@@ -66,7 +70,7 @@ def first_missing(required: list[str]) -> Column:
     return F.try_element_at(F.array_except(wanted, F.col(KEYS_COL)), F.lit(1))
 
 
-def with_fields(df: DataFrame, keys: list[str], payload: str = "payload") -> DataFrame:
+def with_fields(df: DataFrame, keys: list[str]) -> DataFrame:
     """Add, once per key, the value, its kind and its string form.
 
     Derived checks then read these columns instead of re-extracting the
@@ -82,6 +86,7 @@ def with_fields(df: DataFrame, keys: list[str], payload: str = "payload") -> Dat
         v = F.col(f"_{key}_v")
         extra[f"_{key}_kind"] = F.schema_of_variant(v)
         extra[f"_{key}_str"] = F.try_variant_get(v, "$", "string")
+        extra[f"_{key}_raw"] = F.col(TEXTS_COL)[key]
         extra[f"_{key}_present"] = F.array_contains(F.col(KEYS_COL), F.lit(key))
         extra[f"_{key}_null"] = F.is_variant_null(v)
     return df.withColumns(extra)
@@ -90,9 +95,8 @@ def with_fields(df: DataFrame, keys: list[str], payload: str = "payload") -> Dat
 class JsonField:
     """Typed views of one top-level key of a body prepared by :func:`with_fields`."""
 
-    def __init__(self, key: str, payload: str = "payload"):
+    def __init__(self, key: str):
         self.key = key
-        self.payload = payload
         self.value = F.col(f"_{key}_v")
         self._kind = F.col(f"_{key}_kind")
         self._str = F.col(f"_{key}_str")
@@ -129,17 +133,8 @@ class JsonField:
 
     @property
     def raw_number(self) -> Column:
-        """A JSON number exactly as written in the body (``1e9``, ``1.00``).
-
-        A body that has the key more than once, in a nested object or a
-        string, gives the parsed number instead.
-        """
-        key = re.escape(self.key)
-        pattern = r'[{,]\s*"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
-        raw = F.regexp_extract(F.col(self.payload), pattern, 1)
-        same = raw.try_cast("double") == self._str.try_cast("double")
-        once = F.regexp_count(F.col(self.payload), F.lit(r'"' + key + r'"\s*:')) == 1
-        return F.when(self.is_number, F.when((raw != F.lit("")) & same & once, raw).otherwise(self._str))
+        """A JSON number exactly as written in the body (``1e9``, ``1.00``)."""
+        return F.when(self.is_number, F.col(f"_{self.key}_raw"))
 
     @property
     def text(self) -> Column:

@@ -181,3 +181,21 @@ def test_text_after_a_body_and_odd_numbers_are_refused(spark):
     got = {r.request_id: r.outcome for r in RQ.judge_links(
         links, one.select("film_id"), one.select("actor_id"), one.limit(0)).collect()}
     assert [got[i] for i in range(5)] == ["bad_number"] * 4 + ["accepted"]
+
+
+def test_numbers_stay_as_written(spark):
+    # Bodies made up for the test.
+    bodies = {
+        '{"x": {"title": 1}, "title": 1.50}': "1.50",
+        '{"title": 1E+9, "y": "\\"title\\": 2.0"}': "1E+9",
+        '{"y": "a 7, \\\\", "z": [1.0, {"title": 3}], "title":-0.0}': "-0.0",
+        '{"2": 1.10, "title" : 12345678901234567890123456789012345678901234567890.10 }':
+            "12345678901234567890123456789012345678901234567890.10",
+        '{"title": "007.0"}': "007.0",
+        '{"title": {"a": "1 b"}}': '{"a":"1 b"}',
+        '{"long": "' + "\\\\n 1" * 100_000 + '", "title": 2.00}': "2.00",
+    }
+    log = spark.createDataFrame([(i, None, body) for i, body in enumerate(bodies)],
+                                "request_id bigint, received_at timestamp, payload string")
+    got = {r.request_id: r.title_text for r in RQ.film_fields(log).collect()}
+    assert [got[i] for i in range(len(bodies))] == list(bodies.values())
