@@ -1,7 +1,7 @@
 """Token ids of a corpus as flat binary files that can be memory-mapped.
 
-A folder of token files holds one file per range of document ids.  Each file
-is laid out as
+A folder of token files holds one or more files per range of document ids, each
+small enough to be read as one row.  A file is laid out as
 
 ====================  =====================================================
 token ids             unsigned little-endian integers, 2 or 4 bytes each,
@@ -22,9 +22,10 @@ import glob
 import os
 import sys
 import zlib
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 from types import ModuleType
 
 import numpy as np
@@ -39,6 +40,8 @@ from marquee.llm.word_hashes import in_chunks
 NO_ID = np.iinfo(np.int64).min
 # Words whose ids a Python worker remembers, and the longest word worth remembering.
 _REMEMBERED, _LONGEST = 250_000, 12
+# Records in a file, the last one its table, and the characters of texts in a record.
+_RECORDS, _CHARACTERS = 256, 1 << 19
 # Signs that may follow a word.
 _AFTER = ".,;:!?#$%&*"
 
@@ -173,7 +176,8 @@ class _Encoder:
         return encoded
 
 
-def write_token_files(documents: DataFrame, folder: str, tokenizer_json: str, end_id: int) -> None:
+def write_token_files(documents: DataFrame, folder: str, tokenizer_json: str, end_id: int,
+                      records: int = _RECORDS, characters: int = _CHARACTERS) -> None:
     """Encode every document and write token files in ascending doc_id order.
 
     ``tokenizer_json`` is the content of a tokenizer definition.  It must split
@@ -182,6 +186,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_json: str, en
     empty and have the end id alone.  Documents without an id come first;
     repeated ids follow one another, ordered by a hash of their text.
 
+    A file ends after ``records`` records of about ``characters`` characters
+    each, or of one longer text, however much a partition holds.
+
     Spark's own writer commits the files, so failed or repeated tasks leave no
     trace, and any file system Spark knows will do.  It ends each row with a
     separator; every record here ends in a zero byte, which is that separator.
@@ -192,24 +199,39 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_json: str, en
         raise ValueError("the end id must be below 2**24")
     definition = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
+    def record(data: bytes) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([data[:-1]], pa.binary())], ["record"])
+
+    def table(doc_ids: list[int], ends: list[int]) -> pa.RecordBatch:
+        numbers = np.array([*doc_ids, *ends[1:], width, len(doc_ids), ends[-1]], dtype="<i8")
+        return record(b"\0" * (-ends[-1] * width % 8) + numbers.tobytes())
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(definition.value, f"<u{width}", end_id)
-        doc_ids, ends = [], [0]
-        for batch in batches:
-            doc_ids.append(batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False).astype("<i8"))
-            few = (batch.column("text").slice(at, 64).to_pylist() for at in range(0, batch.num_rows, 64))
-            for texts in in_chunks(chain.from_iterable(few), 1 << 19):
-                records = encoder(texts)
-                ends += (ends[-1] + np.cumsum([len(r) // width for r in records])).tolist()
-                yield pa.record_batch([pa.array([r[:-1] for r in records], pa.binary())], ["record"])
-        if doc_ids:
-            table = np.concatenate([*doc_ids, ends[1:], [width, len(ends) - 1, ends[-1]]]).astype("<i8").tobytes()
-            yield pa.record_batch([pa.array([b"\0" * (-ends[-1] * width % 8) + table[:-1]], pa.binary())], ["record"])
+        waiting: deque[int] = deque()
+
+        def texts() -> Iterator[str | None]:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 64):
+                    few = batch.slice(at, 64)
+                    waiting.extend(few.column("doc_id").fill_null(NO_ID).to_pylist())
+                    yield from few.column("text").to_pylist()
+
+        chunks = in_chunks(texts(), characters)
+        while chunk := next(chunks, None):
+            doc_ids, ends = [], [0]
+            for chunk in chain([chunk], islice(chunks, records - 2)):
+                encoded = encoder(chunk)
+                doc_ids += [waiting.popleft() for _ in chunk]
+                ends += (ends[-1] + np.cumsum([len(ids) // width for ids in encoded])).tolist()
+                yield record(b"".join(encoded))
+            yield table(doc_ids, ends)
 
     (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
      .repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
      .mapInArrow(encode, "record binary")
-     .select(F.col("record").cast("string")).write.option("lineSep", "\0").text(folder))
+     .select(F.col("record").cast("string")).write.option("lineSep", "\0")
+     .option("maxRecordsPerFile", records).text(folder))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,7 +123,8 @@ def test_long_partial_copies_of_benchmark_items_are_found():
     assert [(text, tiles) for text, _, _, tiles in found] == [(0, 1), (1, 2)]
 
 
-def test_token_files_round_trip(spark):
+@pytest.mark.parametrize("limits", [{}, {"records": 3, "characters": 20}, {"records": 2, "characters": 1}])
+def test_token_files_round_trip(spark, limits):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
     texts = ["Hello, World. a.b ... it's", None, "", "ΣΊΣΥΦΟΣ İstanbul É e\u0301 \t\x1c x", "x" * 50_000,
@@ -131,7 +132,7 @@ def test_token_files_round_trip(spark):
              "J\u030c H\u0331 T\u0308 W\u030a \u03aa\u0301 J\u030cH\u0331a.", "The <|ENDOFTEXT|> End"]
     ids = [7, 3, 9, -4, 1 << 40, 5, 5, 6, None, 10, 11]
     folder = tempfile.mkdtemp(prefix="tokens-") + "/files"
-    token_files.write_token_files(documents(spark, texts, ids), folder, definition, 1)
+    token_files.write_token_files(documents(spark, texts, ids), folder, definition, 1, **limits)
     tokenizer, start = Tokenizer.from_str(definition), 0
     want = []
     for doc_id, text in sorted(zip(ids, texts), key=lambda r: (r[0] is not None, r[0] or 0)):
@@ -143,6 +144,8 @@ def test_token_files_round_trip(spark):
     mapped = [(int(base + (f.ends[i - 1] if i else 0)), len(f.document(i))) for f, base in zip(files, bases)
               for i in range(len(f.ends))]
     assert mapped == [(r[1], r[2]) for r in want]
+    if limits.get("records") == 2:
+        assert sum(len(f.doc_ids) > 0 for f in files) == len(texts)
     empty = tempfile.mkdtemp(prefix="tokens-") + "/files"
     token_files.write_token_files(documents(spark, texts, ids).limit(0), empty, definition, 1)
     assert token_files.read_token_files(spark, empty).count() == 0
