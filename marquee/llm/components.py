@@ -12,14 +12,14 @@ def _hook_larger(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return (both.join(least, "a").where("b > a")
+    return (both.join(least.hint("merge"), "a").where("b > a")
             .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
 
 
 def _hook_smaller(links: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("a").agg(F.min("b").alias("m"))
-    moved = links.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    moved = links.join(least.hint("merge"), "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
 
 
@@ -36,7 +36,9 @@ def components(links: DataFrame) -> DataFrame:
     component is a star, which takes a number of passes that grows with the
     logarithm of the largest component.  Each pass is written to the shared
     checkpoint folder, so a lost executor repeats one pass at most.  A node
-    linked only to itself, and null ids, do not appear.
+    linked only to itself, and null ids, do not appear.  Links are joined by
+    merging: the files of stars are so small for their rows that Spark would
+    broadcast many millions of them.
     """
     a, b = links.columns
     stars = materialize(links.where(F.col(a) != F.col(b))

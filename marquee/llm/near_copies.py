@@ -41,6 +41,10 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> DataF
     leaves open; after the third cut 53 bits agree, so no bucket can hold more
     than 2048 fingerprints.  Every link is found, and each is checked on all
     64 bits.
+
+    Every join here is a merge join.  Spark judges a table by the size of its
+    files, which doesn't show that each fingerprint has 64 variants, and would
+    broadcast them through the driver.
     """
     if not 0 <= max_distance <= 3:
         raise ValueError("two segments find links of 0 to 3 differing bits")
@@ -49,13 +53,13 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int = 3) -> DataF
     while True:
         variants = _variants(rows, width)
         sizes = variants.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-        shared = materialize(variants.join(sizes, "bucket"), "variants")
+        shared = materialize(variants.join(sizes.hint("merge"), "bucket"), "variants")
         crowded = shared.where(F.col("members") > CROWD)
         last = width == 8 or crowded.isEmpty()
         ready = shared if last else shared.where(F.col("members") <= CROWD)
         left = ready.select("bucket", F.col("fingerprint").alias("a"))
         right = ready.select("bucket", F.col("fingerprint").alias("b"))
-        found.append(left.join(right, "bucket").where(
+        found.append(left.join(right.hint("merge"), "bucket").where(
             (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
             .select("a", "b"))
         if last:
@@ -67,10 +71,10 @@ def _grouped(prints: DataFrame, max_distance: int) -> DataFrame:
     """``(fingerprint, component_id)`` for the fingerprints of ``(doc_id, fingerprint)``."""
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = components(linked_fingerprints(firsts, max_distance)).withColumnRenamed("node", "fingerprint")
-    linked = firsts.join(roots, "fingerprint")
+    linked = firsts.join(roots.hint("merge"), "fingerprint")
     least = linked.groupBy("root").agg(F.min("first_id").alias("least_id"))
-    moved = linked.join(least, "root").select("fingerprint", "least_id")
-    return firsts.join(moved, "fingerprint", "left").select(
+    moved = linked.join(least.hint("merge"), "root").select("fingerprint", "least_id")
+    return firsts.join(moved.hint("merge"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("least_id", "first_id").alias("component_id"))
 
 
@@ -106,9 +110,9 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance:
     groups = _grouped(prints, max_distance)
     # A group is named by its smallest id; groups without any id are told
     # apart by a fingerprint of their own.
-    named = prints.join(groups, "fingerprint")
+    named = prints.join(groups.hint("merge"), "fingerprint")
     kept = named.where("doc_id = component_id").groupBy("component_id").agg(F.min("row_key").alias("row_key"))
     nameless = named.where("component_id is null").groupBy("fingerprint").agg(F.min("row_key").alias("row_key"))
     keys = kept.select("row_key").unionByName(nameless.select("row_key")).distinct()
     marked = documents.select(F.struct("*").alias("row"), row_key.alias("row_key")).dropDuplicates(["row_key"])
-    return marked.join(keys, "row_key", "left_semi").select("row.*")
+    return marked.join(keys.hint("merge"), "row_key", "left_semi").select("row.*")

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marquee.llm import decontamination, labelled, main_text, near_copies, quality, token_files, toxicity
+from marquee.llm import components, decontamination, labelled, main_text, near_copies, quality, token_files, toxicity
 from marquee.llm.fingerprints import simhash
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint, fingerprint string"
@@ -66,6 +66,31 @@ def test_one_document_of_each_group_stays(spark):
     assert near_copies.drop_near_copies(frame.limit(0)).count() == 0
 
 
+def joined_plans(monkeypatch):
+    """The plans of all tables that near-copies are found with, as they are written."""
+    plans, write = [], near_copies.materialize
+
+    def noted(df, label):
+        plans.append(plan_of(df))
+        return write(df, label)
+
+    for module in (near_copies, components):
+        monkeypatch.setattr(module, "materialize", noted)
+    return plans
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_near_copies_are_broadcast_to_leave_one_of_each(spark, monkeypatch):
+    plans = joined_plans(monkeypatch)
+    text = " ".join(random.Random(1).choices(WORDS, k=200))
+    plans.append(plan_of(near_copies.drop_near_copies(documents(spark, [text, text + " once", "other"]))))
+    assert sum("SortMergeJoin" in p for p in plans) >= 3
+    assert not [p for p in plans if "Broadcast" in p]
+
+
 def test_toxicity_learns_held_out_labels(spark):
     # Insults made up for the test.
     rng = random.Random(5)
