@@ -92,7 +92,7 @@ def near_copy_groups(documents: DataFrame, shingle_words: int = 3, max_distance:
     prints = materialize(documents.select(
         "doc_id", simhash_column(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
     groups = _grouped(prints, max_distance)
-    return prints.join(groups, "fingerprint").select(
+    return prints.join(groups.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

@@ -91,6 +91,14 @@ def test_no_near_copies_are_broadcast_to_leave_one_of_each(spark, monkeypatch):
     assert not [p for p in plans if "Broadcast" in p]
 
 
+def test_no_near_copies_are_broadcast_to_name_their_groups(spark, monkeypatch):
+    plans = joined_plans(monkeypatch)
+    text = " ".join(random.Random(1).choices(WORDS, k=200))
+    plans.append(plan_of(near_copies.near_copy_groups(documents(spark, [text, text + " once", "other"]))))
+    assert sum("SortMergeJoin" in p for p in plans) >= 3
+    assert not [p for p in plans if "Broadcast" in p]
+
+
 def test_toxicity_learns_held_out_labels(spark):
     # Insults made up for the test.
     rng = random.Random(5)
