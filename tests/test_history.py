@@ -44,6 +44,14 @@ def test_similar_films_match_sql_whatever_counts_as_crowded(spark, sf001, crowde
     assert_same_rows(similar.similar_films(*tables, crowded=crowded).collect(), want)
 
 
+def test_films_of_a_star_are_compared_with_few_others(spark):
+    # 300 films with one actor in common, and one more that each shares with four others.
+    casts = spark.range(300).selectExpr("id AS kind", "array(1000 + id div 5, 2000 + id, 1) AS cast")
+    pairs = similar._similar_casts(casts, limit=3, crowded=5)
+    assert pairs.count() <= 300 * (4 + 4)
+    assert pairs.where("shared_actors = 2").count() == 300 * 4
+
+
 def test_no_films_have_no_history_and_nothing_similar(spark, sf001):
     films, actors, links, changes = (read_table(spark, sf001, t).limit(0) for t in ("films", "actors", "film_actors", "source_changes"))
     assert history.film_history(films, changes).count() == 0
