@@ -8,7 +8,7 @@ evaluated directly or published as a named view over catalog tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.scores import rating_category
@@ -53,12 +53,16 @@ def join_link_actors(film_actors: DataFrame, actors: DataFrame) -> DataFrame:
             .select("film_id", "actor_id", "actor_name"))
 
 
-def cast_lists(film_actors: DataFrame, actors: DataFrame) -> DataFrame:
+def cast_lists(film_actors: DataFrame, actors: DataFrame, *also: Column) -> DataFrame:
     """Per film_id, the names of linked actors that exist, joined with ', '
-    in actor_id order (one row per film that has at least one such name)."""
+    in actor_id order (one row per film that has at least one such name).
+    ``also`` holds further aggregates of the same links."""
     named = film_actors.select("film_id", "actor_id").join(actors.select("actor_id", "actor_name"), "actor_id")
+    if also:
+        # Links then travel as plain rows, which are smaller than half-made aggregates.
+        named = named.repartition("film_id")
     return (named.groupBy("film_id")
-                 .agg(ordered_string_agg("actor_name", "actor_id", CAST_SEPARATOR).alias("actors")))
+                 .agg(ordered_string_agg("actor_name", "actor_id", CAST_SEPARATOR).alias("actors"), *also))
 
 
 def cast_string_agg(films: DataFrame, film_actors: DataFrame, actors: DataFrame) -> DataFrame:
@@ -88,12 +92,13 @@ def order_by_key(df: DataFrame, key: str = "film_id") -> DataFrame:
 
 # -- marts ---------------------------------------------------------------
 
-def film_ratings(films: DataFrame, film_actors: DataFrame, actors: DataFrame) -> DataFrame:
+def film_ratings(films: DataFrame, film_actors: DataFrame, actors: DataFrame, *also: Column) -> DataFrame:
     """The flagship mart: six film columns, rating_category and actors,
-    one row per film, sorted by film_id."""
+    one row per film, sorted by film_id.  Further aggregates of each cast,
+    given in ``also``, follow."""
     rated = with_rating_category(films)
-    joined = rated.join(cast_lists(film_actors, actors), "film_id", "left")
-    return order_by_key(joined.select(*FILM_COLUMNS, "rating_category", "actors"))
+    joined = rated.join(cast_lists(film_actors, actors, *also), "film_id", "left")
+    return order_by_key(joined)
 
 
 def film_rating_stats(films: DataFrame, film_actors: DataFrame) -> DataFrame:

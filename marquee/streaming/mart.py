@@ -68,51 +68,65 @@ def _in_ranges(ranges: list[int]) -> Column:
     return reduce(lambda a, b: a | b, spans, F.lit(False))
 
 
+def _cast_digest() -> Column:
+    return F.sum(F.xxhash64("actor_id", "actor_name").cast("decimal(38,0)")).alias("_cast")
+
+
+def _digest() -> Column:
+    return F.xxhash64(*FILM_COLUMNS, "_cast").alias("digest")
+
+
+def _mart_rows(films: DataFrame, links: DataFrame, actors: DataFrame) -> DataFrame:
+    """The film_ratings rows with their digests; links meet the actors' names once for both."""
+    rows = models.film_ratings(films.where("film_id is not null"), links, actors, _cast_digest())
+    return rows.withColumn("digest", _digest()).drop("_cast")
+
+
+def _unlike(digests: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``digests`` that the mart lacks or has otherwise, and the ids of deleted films."""
+    known = known.select("film_id", F.col("digest").alias("_known"), F.lit(True).alias("_stored"))
+    return (digests.join(known, "film_id", "full_outer").where(~F.col("digest").eqNullSafe(F.col("_known")))
+            .withColumn("_stored", F.coalesce("_stored", F.lit(False))).drop("_known"))
+
+
 def refresh_mart(dest: Destination, mart: str = MART) -> None:
     """Bring the stored film_ratings rows up to date.
 
-    With noted changes, only the films they name are read, with their links.
-    With none, or where the mart is new, all films are compared.  Each stored
-    row keeps a digest of its film and cast, so unchanged films are told apart
-    without building any cast list.  New films are appended.  Changed ones are
+    A new mart is written in one pass.  With noted changes, only the films they
+    name are read, with their links.  With none, all films are compared.  Each
+    stored row keeps a digest of its film and cast, so unchanged films are told
+    apart without building any cast list.  New films are appended.  Changed ones are
     rewritten together with the range of film ids they are stored in.  A
     deleted film leaves a row without a digest, which :func:`read_mart` omits.
     """
     films, links, actors = dest.table("films"), dest.table("film_actors"), dest.table("actors")
-    due = _due(dest)
+    due, id_range = _due(dest), F.floor(F.col("film_id") / MART_RANGE).alias("id_range")
     if not dest.exists(mart):
-        row = models.film_ratings(films, links, actors).schema
-        dest.create(mart, T.StructType([*row.fields, T.StructField("digest", T.LongType()),
-                                        T.StructField("id_range", T.LongType())]), partition_by=("id_range",))
-        named = None
+        rows = _mart_rows(films, links, actors).select("*", id_range)
+        dest.create(mart, rows.schema, partition_by=("id_range",))
+        # Compared with the empty mart, as rows that are joined needn't be sorted first.
+        dest.insert(_unlike(rows, dest.table(mart)).drop("_stored"), mart)
     else:
-        named = materialize(_changed_films(dest, due), "changed-films") if due else None
-    id_range = F.floor(F.col("film_id") / MART_RANGE)
-    known = dest.table(mart)
-    if named is not None:
-        ranges = sorted(r[0] for r in named.select(id_range).distinct().collect())
+        if due:
+            named = _changed_films(dest, due)
+        else:
+            casts = links.join(actors, "actor_id").groupBy("film_id").agg(_cast_digest())
+            named = _unlike(films.join(casts, "film_id", "left").select("film_id", _digest()), dest.table(mart)).select("film_id")
+        named = materialize(named, "changed-films")
+        ranges = sorted(r[0] for r in named.select(id_range).distinct().collect() if r[0] is not None)
         films, links = (t.where(_in_ranges(ranges)).join(named, "film_id", "left_semi") for t in (films, links))
-        known = known.where(F.col("id_range").isin(ranges)).join(named, "film_id", "left_semi")
-    casts = (links.join(actors, "actor_id").groupBy("film_id")
-             .agg(F.sum(F.xxhash64("actor_id", "actor_name").cast("decimal(38,0)")).alias("_cast")))
-    digests = films.join(casts, "film_id", "left").select("film_id", F.xxhash64(*FILM_COLUMNS, "_cast").alias("digest"))
-    known = known.select("film_id", F.col("digest").alias("_known"), F.lit(True).alias("_stored"))
-    stale = materialize(digests.join(known, "film_id", "full_outer").where(~F.col("digest").eqNullSafe(F.col("_known")))
-                        .select("film_id", "digest", id_range.alias("id_range"),
-                                F.coalesce("_stored", F.lit(False)).alias("_stored")), "stale-films")
-    ids = stale.select("film_id")
-    rows = (models.film_ratings(films.join(ids, "film_id", "left_semi"), links.join(ids, "film_id", "left_semi"), actors)
-            .join(stale, "film_id").unionByName(stale.where("digest is null"), allowMissingColumns=True))
-    changed = [r[0] for r in stale.where("_stored").select("id_range").distinct().collect()]
-    if changed:
-        touched = dest.table(mart).where(F.col("id_range").isin(changed)).join(ids, "film_id", "left_anti")
-        # A partition can't be overwritten while it is read.
-        rewritten = materialize(touched.unionByName(rows.where(F.col("id_range").isin(changed)).drop("_stored")), "mart-ranges")
-        dest.insert(rewritten, mart, overwrite=True)
-        release(rewritten)
-    dest.insert(rows.where(~F.col("id_range").isin(changed)), mart)
-    release(stale)
-    if named is not None:
+        known = dest.table(mart).where(F.col("id_range").isin(ranges)).join(named, "film_id", "left_semi")
+        stale = materialize(_unlike(_mart_rows(films, links, actors), known).select("*", id_range), "stale-films")
+        changed = [r[0] for r in stale.where("_stored").select("id_range").distinct().collect()]
+        rows = stale.drop("_stored")
+        if changed:
+            touched = dest.table(mart).where(F.col("id_range").isin(changed)).join(stale, "film_id", "left_anti")
+            # A partition can't be overwritten while it is read.
+            kept = materialize(touched, "mart-ranges")
+            dest.insert(kept.unionByName(rows.where(F.col("id_range").isin(changed))), mart, overwrite=True)
+            release(kept)
+        dest.insert(rows.where(~F.col("id_range").isin(changed)), mart)
+        release(stale)
         release(named)
     for note in due:
         dest.write_note(f"{_DUE}-settled", note, "")

@@ -64,6 +64,14 @@ def test_stream_equals_replaying_the_log(spark, sf001):
     assert_same_rows(mart.read_mart(dest).collect(), whole.collect())
 
 
+def test_new_mart_is_written_in_one_pass(spark, sf001, monkeypatch):
+    dest = copied(spark, sf001)
+    monkeypatch.setattr(mart, "materialize", lambda df, label: pytest.fail(f"{label} written besides the mart"))
+    mart.refresh_mart(dest)
+    whole = models.film_ratings(dest.table("films"), dest.table("film_actors"), dest.table("actors"))
+    assert_same_rows(mart.read_mart(dest).collect(), whole.collect())
+
+
 def test_refresh_reads_only_changed_films_and_catches_up(spark, sf001, monkeypatch):
     dest = copied(spark, sf001)
     mart.refresh_mart(dest)
